@@ -7,11 +7,14 @@ except where a job's purpose is to write (loads, streams, exports).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from profitlens.plans import marts, staging
+from profitlens.assumptions import FRESHNESS_AS_OF, HEALTH_WINDOW, STOCK_AS_OF, WEEK_WINDOW, YEAR_WINDOW
+from profitlens.operators import tables
+from profitlens.plans import ads, carts, checks, customers, marts, orders, reports, staging, stock
 from profitlens.plans.model import ShopModel
+from profitlens.sources import catalog
 
 
 def staged_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,3 +57,284 @@ def daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ltv_cac_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     return ShopModel(spark, data_dir).ltv_cac_exact
+
+
+# Orders and customers ------------------------------------------------------------
+
+def refund_rate_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ShopModel(spark, data_dir).refund_rate_daily
+
+
+def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = ShopModel(spark, data_dir)
+    return customers.customer_summary(m.staged_orders, m.source.shop_customers)
+
+
+def first_order_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.first_order_cohorts(ShopModel(spark, data_dir).staged_orders)
+
+
+def new_vs_returning_measured(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.new_vs_returning_measured(ShopModel(spark, data_dir).ranked_orders)
+
+
+def customers_blank_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customers_blank_to_null(ShopModel(spark, data_dir).current_customers)
+
+
+def order_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.order_line_items(ShopModel(spark, data_dir).current_orders)
+
+
+def orders_without_pii(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.orders_without_pii(ShopModel(spark, data_dir).current_orders)
+
+
+def daily_status_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.daily_status_pivot(ShopModel(spark, data_dir).current_orders)
+
+
+def order_value_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.order_value_histogram(ShopModel(spark, data_dir).staged_orders)
+
+
+def shipping_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = ShopModel(spark, data_dir)
+    return orders.shipping_distance(m.current_orders, m.source.inventory_levels)
+
+
+def referrer_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.referrer_hosts(ShopModel(spark, data_dir).staged_orders)
+
+
+def landing_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.landing_paths(ShopModel(spark, data_dir).current_orders)
+
+
+def utm_campaign_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.utm_campaign_revenue(ShopModel(spark, data_dir).staged_orders)
+
+
+# Carts and stock -------------------------------------------------------------------
+
+def cart_abandon_rate_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ShopModel(spark, data_dir).cart_abandon_rate_daily
+
+
+def cart_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return carts.cart_funnel_daily(ShopModel(spark, data_dir).carts)
+
+
+def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = ShopModel(spark, data_dir)
+    return carts.abandoned_carts(carts.cart_states(m.source.cart_events, with_details=True))
+
+
+def velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ShopModel(spark, data_dir).velocity_alerts
+
+
+def stock_cover(spark: SparkSession, data_dir: str, as_of=STOCK_AS_OF) -> DataFrame:
+    m = ShopModel(spark, data_dir)
+    return stock.stock_cover(
+        m.current_orders, m.source.inventory_levels, as_of, m.a.stock_lookback_days, m.a.low_stock_days
+    )
+
+
+# Dashboard reports ------------------------------------------------------------------
+
+def daily_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ShopModel(spark, data_dir).daily_health
+
+
+def target_attainment_daily(spark: SparkSession, data_dir: str, start=HEALTH_WINDOW[0], end=HEALTH_WINDOW[1]) -> DataFrame:
+    return reports.target_attainment_daily(ShopModel(spark, data_dir).daily_health, start, end)
+
+
+def health_check_latest(spark: SparkSession, data_dir: str, start=HEALTH_WINDOW[0], end=HEALTH_WINDOW[1]) -> DataFrame:
+    return reports.health_check_latest(ShopModel(spark, data_dir).daily_health, start, end)
+
+
+def metric_trend(
+    spark: SparkSession, data_dir: str, metric: str = "net_sales", start=HEALTH_WINDOW[0], end=HEALTH_WINDOW[1]
+) -> DataFrame:
+    return reports.metric_trend(ShopModel(spark, data_dir).daily_health, start, end, metric)
+
+
+def period_totals(spark: SparkSession, data_dir: str, start=WEEK_WINDOW[0], end=WEEK_WINDOW[1]) -> DataFrame:
+    return ShopModel(spark, data_dir).period_totals(start, end)
+
+
+def channel_health(spark: SparkSession, data_dir: str, start=WEEK_WINDOW[0], end=WEEK_WINDOW[1]) -> DataFrame:
+    return ShopModel(spark, data_dir).channel_health(start, end)
+
+
+def funnel_totals(spark: SparkSession, data_dir: str, organic=None, paid=None) -> DataFrame:
+    return reports.funnel_totals(ShopModel(spark, data_dir).channel_health(*WEEK_WINDOW), organic, paid)
+
+
+def funnel_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.funnel_steps(funnel_totals(spark, data_dir))
+
+
+def platform_comparison(spark: SparkSession, data_dir: str, start=WEEK_WINDOW[0], end=WEEK_WINDOW[1]) -> DataFrame:
+    return reports.platform_comparison(ShopModel(spark, data_dir).daily_health, start, end)
+
+
+def product_profit_ranking(spark: SparkSession, data_dir: str, start=WEEK_WINDOW[0], end=WEEK_WINDOW[1]) -> DataFrame:
+    return reports.product_profit_ranking(ShopModel(spark, data_dir).daily_product_orders, start, end)
+
+
+def monthly_rollup(spark: SparkSession, data_dir: str, start=YEAR_WINDOW[0], end=YEAR_WINDOW[1]) -> DataFrame:
+    return ShopModel(spark, data_dir).monthly_rollup(start, end)
+
+
+def monthly_pnl(spark: SparkSession, data_dir: str, start=YEAR_WINDOW[0], end=YEAR_WINDOW[1]) -> DataFrame:
+    return reports.monthly_pnl(ShopModel(spark, data_dir).monthly_rollup(start, end))
+
+
+def monthly_unit_economics(spark: SparkSession, data_dir: str, start=YEAR_WINDOW[0], end=YEAR_WINDOW[1]) -> DataFrame:
+    return reports.monthly_unit_economics(ShopModel(spark, data_dir).monthly_rollup(start, end))
+
+
+def daily_kpis_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.daily_kpis_long(ShopModel(spark, data_dir).daily_kpis)
+
+
+def daily_kpis_gap_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.daily_kpis_gap_filled(ShopModel(spark, data_dir).daily_kpis)
+
+
+# Ads --------------------------------------------------------------------------------
+
+def latest_ad_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = ShopModel(spark, data_dir)
+    return ads.latest_ad_versions(m.source.meta_ads, m.source.tiktok_ads)
+
+
+def ad_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = ShopModel(spark, data_dir)
+    return ads.ad_hierarchy(m.current_meta, m.source.meta_ads, m.current_tiktok, m.source.tiktok_ads)
+
+
+def ad_efficiency_by_ad(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ads.ad_efficiency(ShopModel(spark, data_dir).ad_report_rows, "ad_id")
+
+
+def ad_efficiency_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ads.ad_efficiency(ShopModel(spark, data_dir).ad_report_rows, "campaign_id")
+
+
+def campaign_spend_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ads.campaign_spend_daily(ShopModel(spark, data_dir).ad_report_rows)
+
+
+def meta_action_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ads.meta_action_metrics(ShopModel(spark, data_dir).current_meta)
+
+
+def ad_targeting_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = ShopModel(spark, data_dir)
+    return ads.ad_targeting_rows(m.source.meta_adsets, m.source.tiktok_adgroups)
+
+
+def insight_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ads.insight_surrogate_keys(ShopModel(spark, data_dir).current_meta)
+
+
+def publisher_platform_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    current = ShopModel(spark, data_dir).current_meta.where(F.col("publisher_platform").isNotNull())
+    counts = tables.column_values(current, "publisher_platform")
+    w = Window.orderBy(F.col("rows").desc(), F.col("publisher_platform").asc())
+    return counts.withColumn("value_rank", F.row_number().over(w).cast("int"))
+
+
+def meta_insights_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ShopModel(spark, data_dir).current_meta
+
+
+def tiktok_reports_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ShopModel(spark, data_dir).current_tiktok
+
+
+def ad_catalog_union(spark: SparkSession, data_dir: str, pattern: str = "%_ads") -> DataFrame:
+    return catalog.union_matching(spark, data_dir, pattern)
+
+
+# Checks -------------------------------------------------------------------------------
+
+def order_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.order_total_check(ShopModel(spark, data_dir).current_orders)
+
+
+def discount_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.discount_range_check(ShopModel(spark, data_dir).staged_orders)
+
+
+def denied_event_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.denied_event_types(ShopModel(spark, data_dir).source.cart_events)
+
+
+def product_title_not_blank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.product_title_not_blank(ShopModel(spark, data_dir).current_products)
+
+
+def daily_email_presence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.daily_email_presence(ShopModel(spark, data_dir).current_orders)
+
+
+def ad_spend_not_constant(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.ad_spend_not_constant(ShopModel(spark, data_dir).current_meta)
+
+
+def customer_id_fill_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.customer_id_fill_rate(ShopModel(spark, data_dir).current_orders)
+
+
+def insight_grain_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.insight_grain_uniqueness(ShopModel(spark, data_dir).source.meta_insights)
+
+
+def order_freshness(spark: SparkSession, data_dir: str, as_of=FRESHNESS_AS_OF) -> DataFrame:
+    return checks.order_freshness(ShopModel(spark, data_dir).current_orders, as_of)
+
+
+def product_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = ShopModel(spark, data_dir)
+    return checks.product_relationships(m.current_orders, m.source.shop_products)
+
+
+def inventory_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.inventory_range_check(ShopModel(spark, data_dir).source.inventory_levels)
+
+
+def order_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.order_number_gaps(ShopModel(spark, data_dir).current_orders)
+
+
+def purchase_rowcount_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = ShopModel(spark, data_dir)
+    return checks.purchase_rowcount_check(m.current_orders, m.source.cart_events)
+
+
+def purchase_order_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = ShopModel(spark, data_dir)
+    return checks.purchase_order_cardinality(m.current_orders, m.source.cart_events)
+
+
+def aggregate_shrink_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = ShopModel(spark, data_dir)
+    return checks.aggregate_shrink_check(m.daily_kpis, m.staged_orders)
+
+
+def daily_customers_equality(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = ShopModel(spark, data_dir)
+    return checks.daily_customers_equality(m.daily_sales, m.ltv_cac_exact)
+
+
+def margin_logic_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.margin_logic_check(ShopModel(spark, data_dir).daily_kpis)
+
+
+def kpi_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.kpi_quality_suite(ShopModel(spark, data_dir).suite_tables())

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from profitlens.assumptions import DEFAULTS, Assumptions
 from profitlens.operators import versions
-from profitlens.plans import marts, staging
+from profitlens.plans import ads, carts, marts, orders, reports, staging, stock
 from profitlens.sources.tables import Source
 
 ORDER_EXTRAS = ("total_price", "landing_site", "referring_site", "source_name", "created_at")
@@ -81,3 +81,66 @@ class ShopModel:
     @cached_property
     def ltv_cac_exact(self) -> DataFrame:
         return marts.ltv_cac_exact(self.ranked_orders, self.daily_kpis)
+
+    # Other current views -------------------------------------------------------
+    @cached_property
+    def current_customers(self) -> DataFrame:
+        return versions.current_customers(self.source.shop_customers)
+
+    @cached_property
+    def current_products(self) -> DataFrame:
+        return versions.current_products(self.source.shop_products)
+
+    # Carts, refunds and stock ------------------------------------------------------
+    @cached_property
+    def carts(self) -> DataFrame:
+        return carts.cart_states(self.source.cart_events)
+
+    @cached_property
+    def cart_abandon_rate_daily(self) -> DataFrame:
+        return carts.cart_abandon_rate_daily(self.carts)
+
+    @cached_property
+    def refund_rate_daily(self) -> DataFrame:
+        return orders.refund_rate_daily(self.current_orders)
+
+    @cached_property
+    def velocity_alerts(self) -> DataFrame:
+        return stock.velocity_alerts(
+            self.current_orders, self.source.inventory_levels, self.a.stock_lookback_days, self.a.high_velocity_days
+        )
+
+    # Dashboard ---------------------------------------------------------------------
+    @cached_property
+    def daily_health(self) -> DataFrame:
+        return reports.daily_health(
+            self.daily_kpis, self.daily_sales, self.cart_abandon_rate_daily, self.refund_rate_daily,
+            self.velocity_alerts,
+        )
+
+    def period_totals(self, start, end) -> DataFrame:
+        return reports.period_totals(self.daily_health, start, end, self.a)
+
+    def channel_health(self, start, end) -> DataFrame:
+        return reports.channel_health(self.period_totals(start, end), self.a)
+
+    def monthly_rollup(self, start, end) -> DataFrame:
+        return reports.monthly_rollup(self.daily_health, start, end)
+
+    # Ads -------------------------------------------------------------------------
+    @cached_property
+    def ad_report_rows(self) -> DataFrame:
+        meta = ads.meta_report_rows(self.current_meta)
+        tiktok = ads.tiktok_report_rows(self.current_tiktok, self.source.tiktok_ads)
+        return meta.unionByName(tiktok)
+
+    # Quality ---------------------------------------------------------------------
+    def suite_tables(self) -> dict[str, DataFrame]:
+        return {
+            "staged_orders": self.staged_orders,
+            "staged_meta_ads": self.staged_meta_ads,
+            "staged_tiktok_ads": self.staged_tiktok_ads,
+            "daily_product_orders": self.daily_product_orders,
+            "daily_ad_spend": self.daily_ad_spend,
+            "daily_kpis": self.daily_kpis,
+        }
