@@ -37,7 +37,7 @@ def latest_ad_versions(meta_ads: DataFrame, tiktok_ads: DataFrame) -> DataFrame:
 def _action_value(actions_json: Column, action_type: str) -> Column:
     parsed = F.from_json(actions_json, AD_ACTIONS)
     match = F.filter(parsed, lambda x: x["action_type"] == F.lit(action_type))
-    return F.element_at(match, 1)["value"]
+    return F.try_element_at(match, F.lit(1))["value"]
 
 
 def meta_report_rows(current_meta: DataFrame) -> DataFrame:
@@ -126,7 +126,7 @@ def meta_action_metrics(current_meta: DataFrame) -> DataFrame:
     exploded = parsed.select("*", F.explode(types).alias("action_type"))
 
     def pick(arr: str) -> Column:
-        return F.element_at(F.filter(arr, lambda x: x["action_type"] == F.col("action_type")), 1)["value"]
+        return F.try_element_at(F.filter(arr, lambda x: x["action_type"] == F.col("action_type")), F.lit(1))["value"]
 
     return exploded.select(
         "ad_id", "date_start", "publisher_platform", "action_type",
