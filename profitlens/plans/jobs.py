@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from profitlens.assumptions import FRESHNESS_AS_OF, HEALTH_WINDOW, STOCK_AS_OF, WEEK_WINDOW, YEAR_WINDOW
 from profitlens.operators import tables
 from profitlens.plans import ads, carts, checks, customers, marts, orders, reports, staging, stock
+from profitlens.plans import refresh
 from profitlens.plans.model import ShopModel
-from profitlens.sources import catalog
+from profitlens.sources import catalog, ingest
+from profitlens.streaming import jobs as streams
 
 
 def staged_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -338,3 +340,45 @@ def margin_logic_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.kpi_quality_suite(ShopModel(spark, data_dir).suite_tables())
+
+
+# Loads, streams, export and the daily run ---------------------------------------------
+
+def shop_orders_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.shop_orders_load(spark, data_dir)
+
+
+def shop_customers_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.shop_customers_load(spark, data_dir)
+
+
+def shop_products_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.shop_products_load(spark, data_dir)
+
+
+def meta_ads_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.meta_ads_load(spark, data_dir)
+
+
+def tiktok_ads_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.tiktok_ads_load(spark, data_dir)
+
+
+def orders_stream_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.orders_stream_merge(spark, data_dir)
+
+
+def daily_spend_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.daily_spend_stream(spark, data_dir)
+
+
+def cart_abandon_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.cart_abandon_stream(spark, data_dir)
+
+
+def marts_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refresh.marts_csv_export(spark, data_dir)
+
+
+def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refresh.daily_refresh(spark, data_dir)

@@ -3,6 +3,8 @@ storage the cluster mounts (HDFS, object stores, local disk)."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -37,24 +39,16 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def write_text_atomic(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file under a temporary name, then rename it into place."""
+def write_text_new(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file that must not exist yet: written under a temporary
+    name, then renamed into place, so readers see it whole or not at all."""
     fs, p = _fs(spark, path)
     jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(path + ".tmp-" + jvm.java.util.UUID.randomUUID().toString())
-    out = fs.create(tmp, True)
+    tmp = jvm.org.apache.hadoop.fs.Path(p.getParent(), "." + p.getName() + ".tmp-" + uuid.uuid4().hex)
+    out = fs.create(tmp, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    if not fs.rename(tmp, p):
-        raise OSError(f"could not publish {path}")
-
-
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder this process created earlier in the same run."""
-    fs, p = _fs(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
+    if fs.exists(p) or not fs.rename(tmp, p):
+        raise OSError(f"could not publish {path}: it exists already or the rename failed")
