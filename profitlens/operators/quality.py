@@ -159,14 +159,13 @@ def sequential_values(
 ) -> DataFrame:
     """Rows that are not the previous value plus the step; the first row passes, repeats fail."""
     w = Window.partitionBy(*by).orderBy(F.col(column), *[F.col(c) for c in tiebreak])
-    prev = F.lag(F.col(column)).over(w)
+    out = df.withColumn("previous_value", F.lag(F.col(column)).over(w))
+    prev = F.col("previous_value")
     if datepart:
         expected = F.timestamp_add(datepart.upper(), F.lit(interval), prev)
     else:
         expected = prev + F.lit(interval)
-    return df.withColumn("previous_value", prev).where(
-        F.col("previous_value").isNotNull() & (F.col(column) != expected)
-    )
+    return out.where(prev.isNotNull() & (F.col(column) != expected))
 
 
 def _counts(df: DataFrame, by: Sequence[str], name: str) -> DataFrame:

@@ -13,7 +13,9 @@ from profitlens.plans import carts as cart_plans
 from profitlens.plans import marts
 from profitlens.plans.staging import report_day
 from profitlens.schemas import CART_EVENTS, META_INSIGHTS, SHOP_ORDERS, TIKTOK_REPORTS
+from profitlens.sources import fs
 from profitlens.sources.loads import merge_latest
+from profitlens.sources.tables import table_path
 from profitlens.sources.warehouse import Warehouse
 from profitlens.streaming.runner import once_per_batch, run_available
 
@@ -24,13 +26,13 @@ ORDER_STREAM_COLUMNS = [
 
 
 def _read_stream(spark: SparkSession, data_dir: str, name: str, schema, max_files: int = 1) -> DataFrame:
-    """Stream the landed files of table ``name`` in ``data_dir`` (``<name>.parquet``, a file or a folder)."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .parquet(data_dir)
-    )
+    """Stream the landed files of table ``name`` in ``data_dir``: ``<name>.parquet`` is either
+    a folder that receives one file per load or a single file."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    folder = table_path(data_dir, name)
+    if fs.is_dir(spark, folder):
+        return reader.option("recursiveFileLookup", "true").parquet(folder)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
 def orders_stream_merge(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
