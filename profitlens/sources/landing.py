@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType, _parse_datatype_string
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from profitlens.sources.warehouse import Warehouse
 
@@ -32,7 +32,7 @@ def read_seed(spark: SparkSession, path: str, column_types: dict[str, str] | Non
     overrides = column_types or {}
     inferred = spark.read.option("header", True).option("inferSchema", True).csv(path).schema
     fields = [
-        StructField(f.name, _parse_datatype_string(overrides[f.name]) if f.name in overrides else f.dataType, True)
+        StructField(f.name, DataType.fromDDL(overrides[f.name]) if f.name in overrides else f.dataType, True)
         for f in inferred.fields
     ]
     return spark.read.option("header", True).schema(StructType(fields)).csv(path)

@@ -29,9 +29,9 @@ def test_read_pages_one_row_per_record_and_missing_key(spark):
         with open(os.path.join(folder, f"page-{i}.json"), "w") as fh:
             json.dump(page, fh)
     schema = "id long, total_price string, updated_at timestamp"
-    from pyspark.sql.types import _parse_datatype_string
+    from pyspark.sql.types import DataType
 
-    rows = landing.read_pages(spark, folder, "orders", _parse_datatype_string(schema)).orderBy("id").collect()
+    rows = landing.read_pages(spark, folder, "orders", DataType.fromDDL(schema)).orderBy("id").collect()
     assert [(r.id, r.total_price) for r in rows] == [(101, "10.00"), (102, "20.00")]
 
 
