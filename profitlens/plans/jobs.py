@@ -50,11 +50,16 @@ def meta_spend_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_ad_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ShopModel(spark, data_dir).daily_ad_spend
+    """The daily ad spend mart, published (replacing the previous version) and returned."""
+    mart = ShopModel(spark, data_dir).daily_ad_spend
+    return refresh.publish_table(spark, data_dir, "daily_ad_spend", mart, check=True)
 
 
 def daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ShopModel(spark, data_dir).daily_kpis.orderBy(F.col("date_day").desc())
+    """The KPI mart, published after its checks pass on the written table, newest day first."""
+    mart = ShopModel(spark, data_dir).daily_kpis
+    published = refresh.publish_table(spark, data_dir, "daily_kpis", mart, check=True)
+    return published.orderBy(F.col("date_day").desc())
 
 
 def ltv_cac_exact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +151,8 @@ def stock_cover(spark: SparkSession, data_dir: str, as_of=STOCK_AS_OF) -> DataFr
 # Dashboard reports ------------------------------------------------------------------
 
 def daily_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ShopModel(spark, data_dir).daily_health
+    """The dashboard's daily table, published (replacing the previous version) and returned."""
+    return refresh.publish_table(spark, data_dir, "daily_health", ShopModel(spark, data_dir).daily_health)
 
 
 def target_attainment_daily(spark: SparkSession, data_dir: str, start=HEALTH_WINDOW[0], end=HEALTH_WINDOW[1]) -> DataFrame:
@@ -252,11 +258,15 @@ def publisher_platform_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def meta_insights_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ShopModel(spark, data_dir).current_meta
+    """Meta insights at the report grain (newest load per ad, day and platform), published."""
+    merged = ShopModel(spark, data_dir).current_meta
+    return refresh.publish_table(spark, data_dir, "meta_insights_merged", merged)
 
 
 def tiktok_reports_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ShopModel(spark, data_dir).current_tiktok
+    """TikTok reports at the report grain (newest load per ad and day), published."""
+    merged = ShopModel(spark, data_dir).current_tiktok
+    return refresh.publish_table(spark, data_dir, "tiktok_reports_merged", merged)
 
 
 def ad_catalog_union(spark: SparkSession, data_dir: str, pattern: str = "%_ads") -> DataFrame:

@@ -80,6 +80,34 @@ def daily_refresh(
     return wh.read("daily_kpis").orderBy(F.col("date_day").desc())
 
 
+def publish_table(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    df: DataFrame,
+    check: bool = False,
+    blocking: Callable[[str], bool] = is_blocking,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Write ``df`` as the new version of table ``name``, replacing the previous one in full.
+
+    With ``check``, the suite's checks on that table run against the written
+    folder first and their report is published with it; a blocking failure
+    raises and leaves the previous version in place.
+    """
+    wh = warehouse or Warehouse.for_source(spark, data_dir)
+    folder = wh.stage(df, name)
+    written = spark.read.parquet(folder)
+    replace = {name: folder}
+    if check:
+        own = [c for c in checks.kpi_suite_checks() if c.table == name]
+        report_folder = wh.stage(quality.quality_report({name: written}, own), f"{name}_checks")
+        quality.enforce(spark.read.parquet(report_folder).collect(), blocking)
+        replace[f"{name}_checks"] = report_folder
+    wh.commit(replace=replace)
+    return written
+
+
 def marts_csv_export(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Export the three marts built from ``data_dir`` as CSV files with a header row."""
     from profitlens.plans.model import ShopModel

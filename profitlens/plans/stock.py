@@ -30,7 +30,10 @@ def daily_stock(inventory: DataFrame, cal_start: Column, cal_end: Column) -> Dat
     """
     first = F.greatest(F.to_date("valid_from"), cal_start)
     last = F.least(F.coalesce(F.date_sub(F.to_date("valid_to"), 1), cal_end), cal_end)
-    spans = inventory.select(
+    # Hash-partitioning the history by product spreads the day expansion over all
+    # tasks, and every later step (per location and day, per day, the per-product
+    # window) is clustered by product, so none of them shuffles again.
+    spans = inventory.repartition("product_id").select(
         "product_id", "location_id", "valid_from", "level_id", "available", first.alias("d0"), last.alias("d1")
     ).where(F.col("d0") <= F.col("d1"))
     per_day = spans.select(

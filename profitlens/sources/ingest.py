@@ -26,11 +26,37 @@ TIKTOK_REPORT_COLUMNS = [
 ]
 
 
+# Leading columns of each bronze shop table as published; every other landed
+# column follows, flattened, in landed order.
+LEADING_COLUMNS = {
+    "shop_orders": [
+        "id", "created_at", "updated_at", "cancelled_at", "financial_status", "total_price", "total_discounts",
+        "total_line_items_price", "total_shipping_price_set__shop_money__amount", "customer__id", "product_id",
+        "product_title", "product_quantity", "product_price", "landing_site", "loaded_at",
+    ],
+    "shop_customers": [
+        "id", "email", "first_name", "last_name", "state", "tags", "default_address__city",
+        "default_address__country_code", "email_marketing_consent__state",
+        "email_marketing_consent__consent_updated_at", "created_at", "updated_at", "loaded_at",
+    ],
+    "shop_products": [
+        "id", "title", "body_html", "vendor", "product_type", "handle", "status", "tags", "price", "created_at",
+        "published_at", "updated_at", "loaded_at",
+    ],
+}
+
+
+def _leading_first(df: DataFrame, leading: list[str]) -> DataFrame:
+    rest = [c for c in df.columns if c not in leading]
+    return df.select(*[c for c in leading if c in df.columns], *rest)
+
+
 def load_shop_resource(
     spark: SparkSession, data_dir: str, resource: loads.MergeResource, warehouse: Warehouse | None = None
 ) -> DataFrame:
     wh = warehouse or Warehouse.for_source(spark, data_dir)
-    return loads.load_merge(read_table(spark, data_dir, resource.name), wh, resource)
+    bronze = loads.load_merge(read_table(spark, data_dir, resource.name), wh, resource)
+    return _leading_first(bronze, LEADING_COLUMNS.get(resource.name, []))
 
 
 def shop_orders_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
