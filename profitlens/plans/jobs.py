@@ -57,13 +57,13 @@ def daily_ad_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KPI mart, published after its checks pass on the written table, newest day first."""
-    mart = ShopModel(spark, data_dir).daily_kpis
+    mart = ShopModel(spark, data_dir, pin=True).daily_kpis
     published = refresh.publish_table(spark, data_dir, "daily_kpis", mart, check=True)
     return published.orderBy(F.col("date_day").desc())
 
 
 def ltv_cac_exact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ShopModel(spark, data_dir).ltv_cac_exact
+    return ShopModel(spark, data_dir, pin=True).ltv_cac_exact
 
 
 # Orders and customers ------------------------------------------------------------
@@ -138,7 +138,7 @@ def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ShopModel(spark, data_dir).velocity_alerts
+    return ShopModel(spark, data_dir, pin=True).velocity_alerts
 
 
 def stock_cover(spark: SparkSession, data_dir: str, as_of=STOCK_AS_OF) -> DataFrame:
@@ -152,33 +152,33 @@ def stock_cover(spark: SparkSession, data_dir: str, as_of=STOCK_AS_OF) -> DataFr
 
 def daily_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's daily table, published (replacing the previous version) and returned."""
-    return refresh.publish_table(spark, data_dir, "daily_health", ShopModel(spark, data_dir).daily_health)
+    return refresh.publish_table(spark, data_dir, "daily_health", ShopModel(spark, data_dir, pin=True).daily_health)
 
 
 def target_attainment_daily(spark: SparkSession, data_dir: str, start=HEALTH_WINDOW[0], end=HEALTH_WINDOW[1]) -> DataFrame:
-    return reports.target_attainment_daily(ShopModel(spark, data_dir).daily_health, start, end)
+    return reports.target_attainment_daily(ShopModel(spark, data_dir, pin=True).daily_health, start, end)
 
 
 def health_check_latest(spark: SparkSession, data_dir: str, start=HEALTH_WINDOW[0], end=HEALTH_WINDOW[1]) -> DataFrame:
-    return reports.health_check_latest(ShopModel(spark, data_dir).daily_health, start, end)
+    return reports.health_check_latest(ShopModel(spark, data_dir, pin=True).daily_health, start, end)
 
 
 def metric_trend(
     spark: SparkSession, data_dir: str, metric: str = "net_sales", start=HEALTH_WINDOW[0], end=HEALTH_WINDOW[1]
 ) -> DataFrame:
-    return reports.metric_trend(ShopModel(spark, data_dir).daily_health, start, end, metric)
+    return reports.metric_trend(ShopModel(spark, data_dir, pin=True).daily_health, start, end, metric)
 
 
 def period_totals(spark: SparkSession, data_dir: str, start=WEEK_WINDOW[0], end=WEEK_WINDOW[1]) -> DataFrame:
-    return ShopModel(spark, data_dir).period_totals(start, end)
+    return ShopModel(spark, data_dir, pin=True).period_totals(start, end)
 
 
 def channel_health(spark: SparkSession, data_dir: str, start=WEEK_WINDOW[0], end=WEEK_WINDOW[1]) -> DataFrame:
-    return ShopModel(spark, data_dir).channel_health(start, end)
+    return ShopModel(spark, data_dir, pin=True).channel_health(start, end)
 
 
 def funnel_totals(spark: SparkSession, data_dir: str, organic=None, paid=None) -> DataFrame:
-    return reports.funnel_totals(ShopModel(spark, data_dir).channel_health(*WEEK_WINDOW), organic, paid)
+    return reports.funnel_totals(ShopModel(spark, data_dir, pin=True).channel_health(*WEEK_WINDOW), organic, paid)
 
 
 def funnel_steps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,7 +186,7 @@ def funnel_steps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def platform_comparison(spark: SparkSession, data_dir: str, start=WEEK_WINDOW[0], end=WEEK_WINDOW[1]) -> DataFrame:
-    return reports.platform_comparison(ShopModel(spark, data_dir).daily_health, start, end)
+    return reports.platform_comparison(ShopModel(spark, data_dir, pin=True).daily_health, start, end)
 
 
 def product_profit_ranking(spark: SparkSession, data_dir: str, start=WEEK_WINDOW[0], end=WEEK_WINDOW[1]) -> DataFrame:
@@ -194,23 +194,23 @@ def product_profit_ranking(spark: SparkSession, data_dir: str, start=WEEK_WINDOW
 
 
 def monthly_rollup(spark: SparkSession, data_dir: str, start=YEAR_WINDOW[0], end=YEAR_WINDOW[1]) -> DataFrame:
-    return ShopModel(spark, data_dir).monthly_rollup(start, end)
+    return ShopModel(spark, data_dir, pin=True).monthly_rollup(start, end)
 
 
 def monthly_pnl(spark: SparkSession, data_dir: str, start=YEAR_WINDOW[0], end=YEAR_WINDOW[1]) -> DataFrame:
-    return reports.monthly_pnl(ShopModel(spark, data_dir).monthly_rollup(start, end))
+    return reports.monthly_pnl(ShopModel(spark, data_dir, pin=True).monthly_rollup(start, end))
 
 
 def monthly_unit_economics(spark: SparkSession, data_dir: str, start=YEAR_WINDOW[0], end=YEAR_WINDOW[1]) -> DataFrame:
-    return reports.monthly_unit_economics(ShopModel(spark, data_dir).monthly_rollup(start, end))
+    return reports.monthly_unit_economics(ShopModel(spark, data_dir, pin=True).monthly_rollup(start, end))
 
 
 def daily_kpis_long(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.daily_kpis_long(ShopModel(spark, data_dir).daily_kpis)
+    return reports.daily_kpis_long(ShopModel(spark, data_dir, pin=True).daily_kpis)
 
 
 def daily_kpis_gap_filled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.daily_kpis_gap_filled(ShopModel(spark, data_dir).daily_kpis)
+    return reports.daily_kpis_gap_filled(ShopModel(spark, data_dir, pin=True).daily_kpis)
 
 
 # Ads --------------------------------------------------------------------------------
@@ -335,21 +335,21 @@ def purchase_order_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def aggregate_shrink_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = ShopModel(spark, data_dir)
+    m = ShopModel(spark, data_dir, pin=True)
     return checks.aggregate_shrink_check(m.daily_kpis, m.staged_orders)
 
 
 def daily_customers_equality(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = ShopModel(spark, data_dir)
+    m = ShopModel(spark, data_dir, pin=True)
     return checks.daily_customers_equality(m.daily_sales, m.ltv_cac_exact)
 
 
 def margin_logic_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checks.margin_logic_check(ShopModel(spark, data_dir).daily_kpis)
+    return checks.margin_logic_check(ShopModel(spark, data_dir, pin=True).daily_kpis)
 
 
 def kpi_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checks.kpi_quality_suite(ShopModel(spark, data_dir).suite_tables())
+    return checks.kpi_quality_suite(ShopModel(spark, data_dir, pin=True).suite_tables())
 
 
 # Loads, streams, export and the daily run ---------------------------------------------

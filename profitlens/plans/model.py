@@ -14,17 +14,29 @@ from pyspark.sql import DataFrame, SparkSession
 from profitlens.assumptions import DEFAULTS, Assumptions
 from profitlens.operators import versions
 from profitlens.plans import ads, carts, marts, orders, reports, staging, stock
+from profitlens.session import pinned
 from profitlens.sources.tables import Source
 
 ORDER_EXTRAS = ("total_price", "landing_site", "referring_site", "source_name", "created_at")
 
 
 class ShopModel:
-    def __init__(self, spark: SparkSession, data_dir: str, assumptions: Assumptions = DEFAULTS):
+    """Derived tables over one folder of landed tables.
+
+    With ``pin=True`` the staged orders (one slim typed row per current
+    order) are computed once and written as Parquet to the cluster's shared
+    checkpoint folder (``profitlens.session.pinned``).  Jobs that read orders along many branches (the
+    health table, the period reports, the quality suite) then shuffle the
+    landed order versions once instead of once per branch, and every branch
+    restarts from reliable storage.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, assumptions: Assumptions = DEFAULTS, pin: bool = False):
         self.spark = spark
         self.data_dir = data_dir
         self.source = Source(spark, data_dir)
         self.a = assumptions
+        self.pin = pin
 
     # Current versions -------------------------------------------------------
     @cached_property
@@ -43,7 +55,8 @@ class ShopModel:
     @cached_property
     def staged_orders(self) -> DataFrame:
         """Staged orders with decimal money and the raw columns reports need."""
-        return staging.stage_orders(self.current_orders, self.a.cogs_rate, extra=ORDER_EXTRAS)
+        staged = staging.stage_orders(self.current_orders, self.a.cogs_rate, extra=ORDER_EXTRAS)
+        return pinned(staged, "staged-orders") if self.pin else staged
 
     @cached_property
     def ranked_orders(self) -> DataFrame:
@@ -102,12 +115,12 @@ class ShopModel:
 
     @cached_property
     def refund_rate_daily(self) -> DataFrame:
-        return orders.refund_rate_daily(self.current_orders)
+        return orders.refund_rate_daily(self.staged_orders, day="order_date")
 
     @cached_property
     def velocity_alerts(self) -> DataFrame:
         return stock.velocity_alerts(
-            self.current_orders, self.source.inventory_levels, self.a.stock_lookback_days, self.a.high_velocity_days
+            self.staged_orders, self.source.inventory_levels, self.a.stock_lookback_days, self.a.high_velocity_days
         )
 
     # Dashboard ---------------------------------------------------------------------

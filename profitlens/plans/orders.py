@@ -16,10 +16,15 @@ FINANCIAL_STATUSES = ("authorized", "paid", "partially_refunded", "pending", "re
 PII_COLUMNS = ("Customer", "SHIPPING_ADDRESS", "note")
 
 
-def refund_rate_daily(current_orders: DataFrame) -> DataFrame:
-    """Per order day: current orders, refunded (fully or partly) and their share."""
+def refund_rate_daily(orders: DataFrame, day: str | None = None) -> DataFrame:
+    """Per order day: current orders, refunded (fully or partly) and their share.
+
+    ``orders`` are current orders (day from ``created_at``) or staged orders
+    (``day="order_date"``).
+    """
     refunded = F.col("financial_status").isin(*REFUNDED_STATUSES)
-    daily = current_orders.groupBy(F.to_date("created_at").alias("date_day")).agg(
+    day_col = F.col(day) if day else F.to_date("created_at")
+    daily = orders.groupBy(day_col.alias("date_day")).agg(
         F.count(F.lit(1)).alias("orders"),
         F.count_if(refunded).alias("refunded_orders"),
     )

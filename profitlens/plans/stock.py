@@ -46,14 +46,15 @@ def daily_stock(inventory: DataFrame, cal_start: Column, cal_end: Column) -> Dat
     return resolved.groupBy("product_id", "date_day").agg(F.sum("available").alias("stock"))
 
 
-def daily_units(current_orders: DataFrame) -> DataFrame:
+def order_day(orders: DataFrame):
+    """The order day of current orders (``created_at``) or staged orders (``order_date``)."""
+    return F.col("order_date") if "order_date" in orders.columns else F.to_date("created_at")
+
+
+def daily_units(orders: DataFrame) -> DataFrame:
     """Units sold per (product, order day) over current orders that are not voided."""
-    sold = current_orders.where(
-        F.col("product_id").isNotNull() & (F.col("financial_status") != F.lit("voided"))
-    )
-    return sold.groupBy("product_id", F.to_date("created_at").alias("date_day")).agg(
-        F.sum("product_quantity").alias("units")
-    )
+    sold = orders.where(F.col("product_id").isNotNull() & (F.col("financial_status") != F.lit("voided")))
+    return sold.groupBy("product_id", order_day(orders).alias("date_day")).agg(F.sum("product_quantity").alias("units"))
 
 
 def trailing_units(stock: DataFrame, units: DataFrame, days: int) -> DataFrame:
@@ -68,7 +69,7 @@ def velocity_alerts(
 ) -> DataFrame:
     """Per calendar day (first to last order day): products running out within
     ``horizon_days`` and stocked products with no sales in the lookback window."""
-    order_days = current_orders.select(F.to_date("created_at").alias("d"))
+    order_days = current_orders.select(order_day(current_orders).alias("d"))
     cal_start = order_days.select(F.min("d")).scalar()
     cal_end = order_days.select(F.max("d")).scalar()
     stock = daily_stock(inventory, cal_start, cal_end)

@@ -6,7 +6,7 @@ days and cart days are all UTC calendar dates.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -58,3 +58,21 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
         return existing
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback
+
+
+def pinned(df: DataFrame, label: str = "pinned") -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    Cuts the lineage like ``checkpoint()``, but later readers get column
+    pruning and filter pushdown on the written files.  Survives the loss of
+    any executor, since the files live in the cluster's shared folder.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    base = checkpoint_dir(spark)
+    if not base:
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder to pin intermediate results")
+    folder = f"{base.rstrip('/')}/profitlens-pinned/{label}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(folder)
+    return spark.read.parquet(folder)
