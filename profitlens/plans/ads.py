@@ -46,18 +46,20 @@ def meta_report_rows(current_meta: DataFrame) -> DataFrame:
     value = F.coalesce(_action_value(F.col("action_values"), PURCHASE_ACTION).try_cast("double"), F.lit(0.0))
     return current_meta.select(
         F.lit("meta").alias("platform"), "ad_id", F.to_date("date_start").alias("date_day"), "publisher_platform",
-        "campaign_id", "spend", "impressions", "clicks", conversions.alias("conversions"),
-        value.alias("conversion_value"),
+        F.col("adset_id").alias("group_id"), "campaign_id", "spend", "impressions", "clicks",
+        conversions.alias("conversions"), value.alias("conversion_value"),
     )
 
 
 def tiktok_report_rows(current_tiktok: DataFrame, tiktok_ads: DataFrame) -> DataFrame:
-    """Current TikTok rows in the shared report shape, campaign from the ad's latest version."""
-    ads = latest_dimension(tiktok_ads).select(F.col("id").alias("ad_id"), F.col("campaign_id"))
+    """Current TikTok rows in the shared report shape, ad group and campaign from the ad's latest version."""
+    ads = latest_dimension(tiktok_ads).select(
+        F.col("id").alias("ad_id"), F.col("adgroup_id").alias("group_id"), F.col("campaign_id")
+    )
     return current_tiktok.join(ads, "ad_id", "left").select(
         F.lit("tiktok").alias("platform"), "ad_id", report_day(F.col("stat_time_day")).alias("date_day"),
-        F.lit(None).cast("string").alias("publisher_platform"), "campaign_id", "spend", "impressions", "clicks",
-        "conversions", "conversion_value",
+        F.lit(None).cast("string").alias("publisher_platform"), "group_id", "campaign_id", "spend", "impressions",
+        "clicks", "conversions", "conversion_value",
     )
 
 
@@ -99,7 +101,8 @@ def _efficiency(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def ad_efficiency(report_rows: DataFrame, by: str = "ad_id") -> DataFrame:
-    """CPC, CTR (a fraction) and ROAS as ratios of sums per platform and ``by`` (ad or campaign)."""
+    """CPC, CTR (a fraction) and ROAS as ratios of sums per platform and ``by``
+    (``ad_id``, ``group_id`` or ``campaign_id``)."""
     return _efficiency(report_rows, ["platform", by])
 
 

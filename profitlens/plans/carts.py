@@ -62,3 +62,28 @@ def abandoned_carts(carts_with_details: DataFrame) -> DataFrame:
         "cart_token", "customer_id", "cart_day", "first_event_time", "last_event_time", "items_added",
         "checkout_started",
     )
+
+
+def cart_to_order_latency(events: DataFrame, current_orders: DataFrame) -> DataFrame:
+    """Per purchased cart: cart start, first purchase event, the order named by the
+    earliest purchase event that names one, and the minutes from cart start to
+    purchase and to the order's creation (NULL when the order is unknown)."""
+    purchases = events.where(_is("purchase"))
+    per_cart = events.groupBy("cart_token").agg(F.min("event_time").alias("cart_started_at"))
+    bought = purchases.groupBy("cart_token").agg(
+        F.min("event_time").alias("purchased_at"),
+        F.min_by("order_id", F.when(F.col("order_id").isNotNull(), F.struct("event_time", "event_id"))).alias(
+            "order_id"
+        ),
+    )
+    orders = current_orders.select(F.col("id").alias("order_id"), F.col("created_at").alias("order_created_at"))
+    j = per_cart.join(bought, "cart_token").join(orders, "order_id", "left")
+
+    def minutes(later: str, earlier: str):
+        return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(60_000_000.0)
+
+    return j.select(
+        "cart_token", "order_id", "cart_started_at", "purchased_at", "order_created_at",
+        minutes("purchased_at", "cart_started_at").alias("minutes_to_purchase"),
+        minutes("order_created_at", "cart_started_at").alias("minutes_to_order"),
+    )

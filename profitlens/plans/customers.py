@@ -3,7 +3,7 @@ new-versus-returning sales."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from profitlens.operators import tables
@@ -69,3 +69,18 @@ def new_vs_returning_measured(ranked: DataFrame) -> DataFrame:
     )
     total = F.col("new_customer_sales") + F.col("returning_customer_sales") + F.col("guest_sales")
     return monthly.withColumn("new_share", F.try_divide(F.col("new_customer_sales"), total))
+
+
+def cohort_ltv(cohorts: DataFrame) -> DataFrame:
+    """Measured lifetime value per first-order cohort: cumulative net sales by months since
+    the first order, and per cohort customer.
+
+    The running sum is a window per cohort over at most one row per month.
+    """
+    size = cohorts.where(F.col("months_since") == 0).select("cohort_month", F.col("active_customers").alias("cohort_size"))
+    w = Window.partitionBy("cohort_month").orderBy("months_since").rowsBetween(Window.unboundedPreceding, 0)
+    cumulative = cohorts.withColumn("cumulative_net_sales", F.sum(F.coalesce("net_sales", F.lit(0.0))).over(w))
+    return cumulative.join(size, "cohort_month", "left").select(
+        "cohort_month", "months_since", "cohort_size", "cumulative_net_sales",
+        F.try_divide(F.col("cumulative_net_sales"), F.col("cohort_size").cast("double")).alias("ltv_per_customer"),
+    )

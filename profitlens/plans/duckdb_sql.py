@@ -219,16 +219,21 @@ SELECT customer_id, MIN(order_date) AS first_order_date, MAX(order_date) AS last
        customer_id IN (SELECT id FROM shop_customers WHERE id IS NOT NULL) AS known_customer
 FROM staged WHERE customer_id IS NOT NULL GROUP BY customer_id"""
 
-FIRST_ORDER_COHORTS_SQL = "WITH" + RANKED_ORDERS + """,
+COHORTS = RANKED_ORDERS + """,
 cohort AS (
   SELECT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS cohort_month
   FROM ranked WHERE customer_id IS NOT NULL AND customer_order_rank = 1
-)
-SELECT c.cohort_month,
-       CAST(datediff('month', c.cohort_month, CAST(date_trunc('month', r.order_date) AS DATE)) AS INTEGER) AS months_since,
-       COUNT(DISTINCT r.customer_id) AS active_customers, COUNT(*) AS orders,
-       CAST(SUM(r.net_sales) AS DOUBLE) AS net_sales
-FROM ranked r JOIN cohort c USING (customer_id) GROUP BY 1, 2"""
+),
+cohorts AS (
+  SELECT c.cohort_month,
+         CAST(datediff('month', c.cohort_month, CAST(date_trunc('month', r.order_date) AS DATE)) AS INTEGER)
+           AS months_since,
+         COUNT(DISTINCT r.customer_id) AS active_customers, COUNT(*) AS orders,
+         CAST(SUM(r.net_sales) AS DOUBLE) AS net_sales
+  FROM ranked r JOIN cohort c USING (customer_id) GROUP BY 1, 2
+)"""
+
+FIRST_ORDER_COHORTS_SQL = "WITH" + COHORTS + "\nSELECT * FROM cohorts"
 
 NEW_VS_RETURNING_MEASURED_SQL = "WITH" + RANKED_ORDERS + """,
 m AS (
@@ -932,3 +937,58 @@ STATEMENTS.update({
     "margin_logic_check": MARGIN_LOGIC_CHECK_SQL,
     "kpi_quality_suite": KPI_QUALITY_SUITE_SQL,
 })
+
+# Measured views added beyond the dashboard pages ----------------------------------------
+
+AD_EFFICIENCY_BY_ADGROUP_SQL = "WITH" + CURRENT_META + "," + CURRENT_TIKTOK + "," + LATEST_DIMS + f""",
+rows AS (
+  SELECT 'meta' AS platform, adset_id AS group_id, spend, impressions, clicks,
+         COALESCE(TRY_CAST({_purchase_value('actions')} AS BIGINT), 0) AS conversions,
+         COALESCE(TRY_CAST({_purchase_value('action_values')} AS DOUBLE), 0) AS conversion_value
+  FROM current_meta
+  UNION ALL
+  SELECT 'tiktok', a.adgroup_id, r.spend, r.impressions, r.clicks, r.conversions, r.conversion_value
+  FROM current_tiktok r LEFT JOIN latest_tiktok_ads a ON a.id = r.ad_id
+),
+e AS (
+  SELECT platform, group_id, SUM(spend) AS spend, CAST(SUM(impressions) AS BIGINT) AS impressions,
+         CAST(SUM(clicks) AS BIGINT) AS clicks, CAST(SUM(conversions) AS BIGINT) AS conversions,
+         SUM(conversion_value) AS conversion_value
+  FROM rows GROUP BY ALL
+)
+SELECT *, {_div0('spend', 'clicks')} AS cpc, {_div0('clicks', 'impressions')} AS ctr,
+       {_div0('conversion_value', 'spend')} AS roas
+FROM e"""
+
+DAILY_CHANNEL_SALES_SQL = "WITH" + STAGED_ORDERS + """
+SELECT order_date AS date_day,
+       COALESCE(lower(NULLIF(regexp_extract(landing_site, '[?&]utm_source=([^&]*)', 1), '')),
+                CASE WHEN referring_site IS NOT NULL AND referring_site <> '' THEN 'referral' END, 'direct') AS channel,
+       COUNT(*) AS orders, CAST(SUM(net_sales) AS DOUBLE) AS net_sales
+FROM staged GROUP BY 1, 2"""
+
+COHORT_LTV_SQL = "WITH" + COHORTS + """,
+sized AS (SELECT cohort_month, active_customers AS cohort_size FROM cohorts WHERE months_since = 0)
+SELECT cohort_month, months_since, cohort_size,
+       SUM(COALESCE(net_sales, 0)) OVER (PARTITION BY cohort_month ORDER BY months_since) AS cumulative_net_sales,
+       SUM(COALESCE(net_sales, 0)) OVER (PARTITION BY cohort_month ORDER BY months_since) / cohort_size
+         AS ltv_per_customer
+FROM cohorts LEFT JOIN sized USING (cohort_month)"""
+
+CART_TO_ORDER_LATENCY_SQL = "WITH" + CURRENT_ORDERS + """,
+starts AS (SELECT cart_token, MIN(event_time) AS cart_started_at FROM cart_events GROUP BY 1),
+bought AS (
+  SELECT cart_token, MIN(event_time) AS purchased_at, arg_min(order_id, (event_time, event_id)) AS order_id
+  FROM cart_events WHERE lower(trim(event_type)) = 'purchase' GROUP BY 1
+)
+SELECT s.cart_token, b.order_id, s.cart_started_at, b.purchased_at, o.created_at AS order_created_at,
+       (epoch_us(b.purchased_at) - epoch_us(s.cart_started_at)) / 60000000.0 AS minutes_to_purchase,
+       (epoch_us(o.created_at) - epoch_us(s.cart_started_at)) / 60000000.0 AS minutes_to_order
+FROM starts s JOIN bought b USING (cart_token) LEFT JOIN current_orders o ON o.id = b.order_id"""
+
+STATEMENTS.update({
+    "ad_efficiency_by_adgroup": AD_EFFICIENCY_BY_ADGROUP_SQL,
+    "daily_channel_sales": DAILY_CHANNEL_SALES_SQL,
+    "cohort_ltv": COHORT_LTV_SQL,
+    "cart_to_order_latency": CART_TO_ORDER_LATENCY_SQL,
+})

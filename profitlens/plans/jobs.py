@@ -122,6 +122,14 @@ def utm_campaign_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.utm_campaign_revenue(ShopModel(spark, data_dir).staged_orders)
 
 
+def daily_channel_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.daily_channel_sales(ShopModel(spark, data_dir).staged_orders)
+
+
+def cohort_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.cohort_ltv(customers.first_order_cohorts(ShopModel(spark, data_dir).staged_orders))
+
+
 # Carts and stock -------------------------------------------------------------------
 
 def cart_abandon_rate_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,6 +145,11 @@ def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     return carts.abandoned_carts(carts.cart_states(m.source.cart_events, with_details=True))
 
 
+def cart_to_order_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = ShopModel(spark, data_dir)
+    return carts.cart_to_order_latency(m.source.cart_events, m.current_orders)
+
+
 def velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ShopModel(spark, data_dir, pin=True).velocity_alerts
 
@@ -233,6 +246,10 @@ def ad_efficiency_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
     return ads.ad_efficiency(ShopModel(spark, data_dir).ad_report_rows, "campaign_id")
 
 
+def ad_efficiency_by_adgroup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ads.ad_efficiency(ShopModel(spark, data_dir).ad_report_rows, "group_id")
+
+
 def campaign_spend_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return ads.campaign_spend_daily(ShopModel(spark, data_dir).ad_report_rows)
 

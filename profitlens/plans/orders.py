@@ -116,3 +116,15 @@ def utm_campaign_revenue(staged: DataFrame) -> DataFrame:
         url_parameter("landing_site", "utm_source").alias("utm_source"),
         url_parameter("landing_site", "utm_campaign").alias("utm_campaign"),
     ).agg(F.count(F.lit(1)).alias("orders"), F.sum("net_sales").cast("double").alias("net_sales"))
+
+
+def daily_channel_sales(staged: DataFrame) -> DataFrame:
+    """Orders and net sales per order day and acquisition channel, measured from the
+    landing URL: the lower-cased ``utm_source`` tag, else ``referral`` when a referring
+    site is given, else ``direct``."""
+    tag = F.lower(url_parameter("landing_site", "utm_source"))
+    referred = F.col("referring_site").isNotNull() & (F.col("referring_site") != F.lit(""))
+    channel = F.coalesce(tag, F.when(referred, F.lit("referral")), F.lit("direct"))
+    return staged.groupBy(F.col("order_date").alias("date_day"), channel.alias("channel")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("net_sales").cast("double").alias("net_sales")
+    )
