@@ -26,6 +26,7 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 
 from profitlens.assumptions import INITIAL_CURSOR
 from profitlens.operators.versions import latest
+from profitlens.sources import fs
 from profitlens.sources.warehouse import Warehouse
 
 SEP = "__"
@@ -92,6 +93,38 @@ def with_lineage(df: DataFrame, key: Sequence[str], loaded_at: str = "loaded_at"
     return df.withColumn("_load_id", lid).withColumn("_row_id", F.sha2(F.concat_ws("|", *parts, lid), 256))
 
 
+def key_range(key: str, width: int) -> Column:
+    """Partition of a numeric key: ranges of ``width`` consecutive ids.
+
+    Shop ids grow over time, so a day's changes touch few ranges.  Any
+    deterministic function of the key keeps merges correct; this one keeps
+    them small.
+    """
+    return F.floor(F.col(key) / F.lit(width)).cast("bigint")
+
+
+def merge_partitioned(
+    wh: Warehouse, table: str, updates: DataFrame, key: Sequence[str], order: Sequence[str], part: Column
+) -> dict[str, str]:
+    """Upsert ``updates`` into a partitioned table, rewriting only the partitions they touch.
+
+    Returns the new folder of each touched partition, ready for ``wh.commit(parts=...)``.
+    The list of touched partitions is collected to the driver; it holds one
+    small number per partition, not rows.
+    """
+    upd = updates.withColumn("_part", part)
+    touched = sorted(r[0] for r in upd.select("_part").distinct().collect())
+    current = wh.parts(table)
+    old_folders = [current[str(p)] for p in touched if str(p) in current]
+    rows = upd
+    if old_folders:
+        old = wh.spark.read.option("mergeSchema", "true").parquet(*old_folders).withColumn("_part", part)
+        rows = old.unionByName(upd, allowMissingColumns=True)
+    merged = latest(rows, key, order)
+    folder = wh.stage(merged, table, partition_by=["_part"])
+    return {str(p): f"{folder}/_part={p}" for p in touched}
+
+
 def merge_latest(target: DataFrame | None, batch: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Upsert: the newest row per key over the stored table and the batch.
 
@@ -137,6 +170,7 @@ class MergeResource:
     order: tuple[str, ...] = ("updated_at", "loaded_at")
     cursor: str = "updated_at"
     initial_cursor: dt.datetime = INITIAL_CURSOR
+    part_width: int = 1 << 16
 
 
 SHOP_ORDERS = MergeResource("shop_orders", ORDER_HINTS, ("line_items",))
@@ -154,6 +188,8 @@ def _new_loads(wh: Warehouse, ledger: str, landed: DataFrame) -> DataFrame:
 def load_merge(landed: DataFrame, wh: Warehouse, res: MergeResource) -> DataFrame:
     """Upsert the loads of ``landed`` not yet written into the bronze table; return the table.
 
+    The bronze table is partitioned by key range; a run rewrites only the
+    ranges its batch touches, and child tables follow their parent's range.
     The cursor (greatest ``updated_at`` written) is stored after the data; the
     lower bound is inclusive, so rows equal to it are read again and absorbed
     by the merge.
@@ -166,30 +202,37 @@ def load_merge(landed: DataFrame, wh: Warehouse, res: MergeResource) -> DataFram
         if not wh.exists(res.name):
             empty = apply_hints(flatten(landed.drop(*res.child_lists)), res.hints)
             wh.publish(with_lineage(empty, identity).limit(0), res.name)
-        return wh.read(res.name)
-    flat = apply_hints(flatten(batch.drop(*res.child_lists)), res.hints)
-    stamped = with_lineage(flat, identity)
-    target = wh.read(res.name) if wh.exists(res.name) else None
-    merged = merge_latest(target, stamped, [res.key], list(res.order))
-    replace = {res.name: wh.stage(merged, res.name)}
+        return wh.read(res.name).drop("_part")
+    newest = latest(with_lineage(batch, identity), [res.key], list(res.order))
+    flat = apply_hints(flatten(newest.drop(*res.child_lists)), res.hints)
+    parts = {res.name: merge_partitioned(wh, res.name, flat, [res.key], list(res.order), key_range(res.key, res.part_width))}
     if res.child_lists:
-        winners = wh.spark.read.parquet(replace[res.name]).select(res.key, "_row_id")
-        fresh = latest(
-            with_lineage(batch, identity).join(winners, [res.key, "_row_id"], "left_semi"), [res.key], list(res.order)
-        )
+        winners = wh.spark.read.option("mergeSchema", "true").parquet(*parts[res.name].values())
+        fresh = newest.join(winners.select(res.key, "_row_id"), [res.key, "_row_id"], "left_semi")
         for list_col in res.child_lists:
             child_name = f"{res.name}{SEP}{list_col}"
-            new_children = child_table(fresh, res.key, list_col)
-            if wh.exists(child_name):
+            children = child_table(fresh, res.key, list_col).withColumn("_part", key_range("_parent_id", res.part_width))
+            touched = [p for p in parts[res.name]]
+            current = wh.parts(child_name)
+            old_folders = [current[p] for p in touched if p in current]
+            if old_folders:
                 replaced = fresh.select(F.col(res.key).alias("_parent_id"))
-                kept = wh.read(child_name).join(replaced, "_parent_id", "left_anti")
-                new_children = kept.unionByName(new_children, allowMissingColumns=True)
-            replace[child_name] = wh.stage(new_children, child_name)
+                kept = (
+                    wh.spark.read.parquet(*old_folders)
+                    .withColumn("_part", key_range("_parent_id", res.part_width))
+                    .join(replaced, "_parent_id", "left_anti")
+                )
+                children = kept.unionByName(children, allowMissingColumns=True)
+            folder = wh.stage(children, child_name, partition_by=["_part"])
+            written = {p: f"{folder}/_part={p}" for p in touched}
+            parts[child_name] = {p: (f if fs.exists(wh.spark, f) else None) for p, f in written.items()}
     loads_done = wh.stage(batch.select("loaded_at").distinct(), ledger)
-    wh.commit(replace=replace, append={ledger: loads_done})
-    newest = wh.read(res.name).agg(F.max(res.cursor)).first()[0]
-    wh.write_state(res.name, {**state, "cursor": newest.isoformat() if newest else None})
-    return wh.read(res.name)
+    wh.commit(parts=parts)
+    wh.commit(append={ledger: loads_done})
+    bronze = wh.read(res.name).drop("_part")
+    top = bronze.agg(F.max(res.cursor)).first()[0]
+    wh.write_state(res.name, {**state, "cursor": top.isoformat() if top else None})
+    return bronze
 
 
 def load_append(tables: dict[str, DataFrame], wh: Warehouse) -> dict[str, DataFrame]:

@@ -6,7 +6,9 @@ temporary name and renamed into place only after the data is complete, so
 readers always see a whole table and a failed run leaves the previous version
 readable and unchanged.  Nothing is overwritten or deleted: a replaced table
 gets a new folder and a new pointer; an appended table's pointer lists all of
-its folders.  Run state (cursors, last stream batch) is versioned the same way.
+its folders; a partitioned table's pointer maps each partition key to the
+folder holding its current rows, so an update rewrites only the partitions it
+touches.  Run state (cursors, last stream batch) is versioned the same way.
 
 The root folder is taken from the session's ``spark.checkpoint.dir`` (the
 cluster's shared folder) unless one is given.
@@ -55,18 +57,29 @@ class Warehouse:
     def _pointers(self, table: str) -> str:
         return f"{self.root}/{table}/_pointers"
 
-    def folders(self, table: str) -> list[str]:
+    def _lines(self, table: str) -> list[str]:
         _, text = self._latest(self._pointers(table), "p-")
         return [line for line in (text or "").splitlines() if line.strip()]
 
+    def folders(self, table: str) -> list[str]:
+        return [line.split("\t")[-1] for line in self._lines(table)]
+
+    def parts(self, table: str) -> dict[str, str]:
+        """Partition key to folder, for a partitioned table."""
+        return dict(line.split("\t", 1) for line in self._lines(table) if "\t" in line)
+
     def exists(self, table: str) -> bool:
-        return bool(self.folders(table))
+        return bool(self._lines(table))
 
     def read(self, table: str) -> DataFrame:
-        folders = self.folders(table)
-        if not folders:
+        lines = self._lines(table)
+        if not lines:
             raise FileNotFoundError(f"table {table} has not been published in {self.root}")
-        return self.spark.read.parquet(*folders)
+        folders = [line.split("\t")[-1] for line in lines]
+        reader = self.spark.read
+        if any("\t" in line for line in lines):
+            reader = reader.option("mergeSchema", "true")
+        return reader.parquet(*folders)
 
     # Writes ---------------------------------------------------------------------
     def stage(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> str:
@@ -78,8 +91,15 @@ class Warehouse:
         writer.parquet(folder)
         return folder
 
-    def commit(self, replace: dict[str, str] | None = None, append: dict[str, str] | None = None) -> None:
-        """Publish staged folders: ``replace`` makes a folder the whole table, ``append`` adds it.
+    def commit(
+        self,
+        replace: dict[str, str] | None = None,
+        append: dict[str, str] | None = None,
+        parts: dict[str, dict[str, str]] | None = None,
+    ) -> None:
+        """Publish staged folders: ``replace`` makes a folder the whole table, ``append``
+        adds it, ``parts`` points the given partitions of a partitioned table at new folders
+        (``None`` removes a partition that no longer has rows).
 
         Call only after every staged write of the run succeeded.
         """
@@ -87,6 +107,10 @@ class Warehouse:
             self._advance(self._pointers(table), "p-", folder)
         for table, folder in (append or {}).items():
             self._advance(self._pointers(table), "p-", "\n".join([*self.folders(table), folder]))
+        for table, changed in (parts or {}).items():
+            current = {k: v for k, v in {**self.parts(table), **changed}.items() if v is not None}
+            body = "\n".join(f"{key}\t{current[key]}" for key in sorted(current, key=_part_order))
+            self._advance(self._pointers(table), "p-", body)
 
     def publish(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> DataFrame:
         """Replace ``table`` in full with ``df`` and return the published table."""
@@ -104,3 +128,10 @@ class Warehouse:
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
+
+
+def _part_order(key: str):
+    try:
+        return (0, int(key), key)
+    except ValueError:
+        return (1, 0, key)

@@ -14,7 +14,7 @@ from profitlens.plans import marts
 from profitlens.plans.staging import report_day
 from profitlens.schemas import CART_EVENTS, META_INSIGHTS, SHOP_ORDERS, TIKTOK_REPORTS
 from profitlens.sources import fs
-from profitlens.sources.loads import merge_latest
+from profitlens.sources.loads import key_range, merge_partitioned
 from profitlens.sources.tables import table_path
 from profitlens.sources.warehouse import Warehouse
 from profitlens.streaming.runner import once_per_batch, run_available
@@ -36,7 +36,12 @@ def _read_stream(spark: SparkSession, data_dir: str, name: str, schema, max_file
 
 
 def orders_stream_merge(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Upsert landed order versions into a bronze table as they arrive; newest version per id wins."""
+    """Upsert landed order versions into a bronze table as they arrive; newest version per id wins.
+
+    Each micro-batch rewrites only the id ranges it touches; the new ranges are
+    published together by one pointer commit, so readers never see a
+    half-applied batch.
+    """
     wh = warehouse or Warehouse.for_source(spark, data_dir)
     table = "orders_stream"
     landed = _read_stream(spark, data_dir, "shop_orders", SHOP_ORDERS).select(
@@ -45,14 +50,14 @@ def orders_stream_merge(spark: SparkSession, data_dir: str, warehouse: Warehouse
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        current = wh.read(table) if wh.exists(table) else None
-        merged = merge_latest(current, batch, ["id"], ["updated_at", "loaded_at"])
-        wh.publish(merged.select(*ORDER_STREAM_COLUMNS), table)
+        newest = latest(batch, ["id"], ["updated_at", "loaded_at"])
+        parts = merge_partitioned(wh, table, newest, ["id"], ["updated_at", "loaded_at"], key_range("id", 1 << 16))
+        wh.commit(parts={table: parts})
 
     run_available(landed, once_per_batch(wh, table, apply), wh.path("_checkpoints", table), "orders_stream_merge")
     if not wh.exists(table):
         return spark.createDataFrame([], landed.schema)
-    return wh.read(table)
+    return wh.read(table).select(*ORDER_STREAM_COLUMNS)
 
 
 REPORT_LATENESS = dt.timedelta(days=11)
@@ -85,24 +90,24 @@ def daily_spend_stream(spark: SparkSession, data_dir: str, warehouse: Warehouse
     """Keep daily ad spend current as report loads arrive; restated rows replace earlier ones.
 
     Rows landing 11 days or more after their report day are ignored.  Each
-    micro-batch updates the report-grain table and recomputes only the days it
-    touched.
+    micro-batch rewrites only the report weeks it touches in the report-grain
+    table and recomputes only the days it touched.
     """
     wh = warehouse or Warehouse.for_source(spark, data_dir)
     grain_table, daily_table = "spend_grain", "daily_spend_stream"
     keys = ["network", "ad_id", "report_day", "publisher_platform"]
+    # The report grain is partitioned by report week: a load restates recent days only.
+    week = F.floor(F.datediff(F.col("date_day"), F.lit(dt.date(1970, 1, 1))) / 7).cast("bigint")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        old = wh.read(grain_table) if wh.exists(grain_table) else None
-        grain = merge_latest(old, latest(batch, keys, ["loaded_at"]), keys, ["loaded_at"])
-        grain_version = wh.stage(grain, grain_table)
-        grain_now = spark.read.parquet(grain_version)
+        grain_parts = merge_partitioned(wh, grain_table, latest(batch, keys, ["loaded_at"]), keys, ["loaded_at"], week)
+        grain_now = spark.read.option("mergeSchema", "true").parquet(*grain_parts.values())
         touched = batch.select("date_day").distinct()
         fresh = daily_spend_from_grain(grain_now.join(touched, "date_day", "left_semi"))
         if wh.exists(daily_table):
             fresh = wh.read(daily_table).join(touched, "date_day", "left_anti").unionByName(fresh)
         daily_version = wh.stage(fresh, daily_table)
-        wh.commit(replace={grain_table: grain_version, daily_table: daily_version})
+        wh.commit(parts={grain_table: grain_parts}, replace={daily_table: daily_version})
 
     run_available(_spend_rows(spark, data_dir), once_per_batch(wh, daily_table, apply),
                   wh.path("_checkpoints", daily_table), "daily_spend_stream")

@@ -136,3 +136,18 @@ def test_tiktok_ids_stay_text(spark):
     out = ingest.tiktok_ads_load(spark, data_dir, _wh(spark))
     assert out.schema["ad_id"].dataType.typeName() == "string"
     assert out.schema["stat_time_day"].dataType.typeName() == "date"
+
+
+def test_a_run_rewrites_only_the_key_ranges_it_touches(spark):
+    res = loads.MergeResource("narrow", part_width=10)
+    wh = _wh(spark)
+    schema = "id long, updated_at timestamp, loaded_at timestamp, v string"
+    first = spark.createDataFrame([(1, _t(1), _t(1), "a"), (15, _t(1), _t(1), "b")], schema)
+    loads.load_merge(first, wh, res)
+    before = wh.parts("narrow")
+    assert set(before) == {"0", "1"}
+    second = spark.createDataFrame([(17, _t(2), _t(2), "c"), (15, _t(3), _t(2), "b2")], schema)
+    out = {r.id: r.v for r in loads.load_merge(first.unionByName(second), wh, res).collect()}
+    after = wh.parts("narrow")
+    assert after["0"] == before["0"] and after["1"] != before["1"]
+    assert out == {1: "a", 15: "b2", 17: "c"}
