@@ -71,6 +71,13 @@ class Warehouse:
     def exists(self, table: str) -> bool:
         return bool(self._lines(table))
 
+    def tag_of(self, table: str) -> str | None:
+        """The tag of the published version of a replaced table, if it has one."""
+        folders = self.folders(table)
+        if len(folders) != 1 or "-t" not in folders[0].rsplit("/", 1)[-1]:
+            return None
+        return folders[0].rsplit("-t", 1)[-1]
+
     def read(self, table: str) -> DataFrame:
         lines = self._lines(table)
         if not lines:
@@ -82,9 +89,14 @@ class Warehouse:
         return reader.parquet(*folders)
 
     # Writes ---------------------------------------------------------------------
-    def stage(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> str:
-        """Write a new folder for ``table`` without publishing it; returns the folder."""
-        folder = f"{self.root}/{table}/v-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
+    def stage(self, df: DataFrame, table: str, partition_by: list[str] | None = None, tag: str | None = None) -> str:
+        """Write a new folder for ``table`` without publishing it; returns the folder.
+
+        ``tag`` is kept in the folder name (for example the stream batch the
+        version includes) and read back with ``tag_of``.
+        """
+        suffix = f"-t{tag}" if tag is not None else ""
+        folder = f"{self.root}/{table}/v-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}{suffix}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from profitlens.functions.columns import normalized
 from profitlens.operators.versions import latest
-from profitlens.plans import carts as cart_plans
 from profitlens.plans import marts
 from profitlens.plans.staging import report_day
 from profitlens.schemas import CART_EVENTS, META_INSIGHTS, SHOP_ORDERS, TIKTOK_REPORTS
@@ -116,52 +115,79 @@ def daily_spend_stream(spark: SparkSession, data_dir: str, warehouse: Warehouse
 
 CART_LATENESS = dt.timedelta(days=3)
 
+CART_DELTA_SCHEMA = "date_day date, carts long, abandoned_carts long"
+CART_STATE_SCHEMA = "first_event_time timestamp, purchased boolean"
+
+
+def cart_deltas(key, batches, state):
+    """Per cart: fold this micro-batch's events into the cart's state and emit the change
+    of the daily counts (-1 on the cart's old day, +1 on its new day).
+
+    Runs once per cart with new events, on Arrow batches; the cart's state
+    (first event time, purchased) lives in Spark's state store.
+    """
+    import pandas as pd
+
+    first, purchased = None, False
+    for pdf in batches:
+        if len(pdf):
+            t = pdf["event_time"].min()
+            first = t if first is None or t < first else first
+            purchased = purchased or bool(pdf["is_purchase"].fillna(False).any())
+    if first is None:
+        return
+    rows = []
+    if state.exists:
+        old_first, old_purchased = state.get
+        rows.append((old_first.date(), -1, -int(not old_purchased)))
+        first = min(first, old_first)
+        purchased = purchased or bool(old_purchased)
+    state.update((first, purchased))
+    rows.append((first.date(), 1, int(not purchased)))
+    yield pd.DataFrame(rows, columns=["date_day", "carts", "abandoned_carts"])
+
 
 def cart_abandon_stream(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Daily cart abandonment kept current from cart events; events arriving more than three
     days after they happened are ignored.
 
-    Cart state (first event time, purchased) is merged for the carts a batch
-    touches, and only the days those carts belonged to, before or after, are
-    recounted.  Min and "any" are idempotent, so repeated deliveries never
-    double count.
+    Per-cart state sits in Spark's state store (``applyInPandasWithState``),
+    so a micro-batch touches only the carts it has events for.  Each cart
+    emits the change it makes to the daily counts, and the daily table adds
+    the changes of one batch at a time.  The published daily version records
+    the batch it includes, so a batch replayed after a restart is not added
+    twice; repeated deliveries of an event never change a cart's state.
     """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
     wh = warehouse or Warehouse.for_source(spark, data_dir)
-    state_table, daily_table = "cart_state", "cart_abandon_stream"
+    daily_table = "cart_abandon_stream"
     events = _read_stream(spark, data_dir, "cart_events", CART_EVENTS).where(
         F.col("received_at") <= F.col("event_time") + F.expr(f"INTERVAL {CART_LATENESS.days} DAYS")
     ).select("cart_token", "event_time", (normalized("event_type") == F.lit("purchase")).alias("is_purchase"))
+    deltas = events.groupBy("cart_token").applyInPandasWithState(
+        cart_deltas, CART_DELTA_SCHEMA, CART_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        updates = batch.groupBy("cart_token").agg(
-            F.min("event_time").alias("first_event_time"), F.bool_or("is_purchase").alias("purchased")
-        )
-        old = wh.read(state_table) if wh.exists(state_table) else None
-        touched = updates.select("cart_token")
-        if old is not None:
-            prior = old.join(touched, "cart_token", "left_semi")
-            merged = prior.unionByName(updates).groupBy("cart_token").agg(
-                F.min("first_event_time").alias("first_event_time"), F.bool_or("purchased").alias("purchased")
-            )
-            state = old.join(touched, "cart_token", "left_anti").unionByName(merged)
-            old_days = prior.select(F.to_date("first_event_time").alias("date_day"))
-        else:
-            state = updates
-            old_days = None
-        state_version = wh.stage(state, state_table)
-        state_now = spark.read.parquet(state_version).withColumn("cart_day", F.to_date("first_event_time"))
-        days = updates.select(F.to_date("first_event_time").alias("date_day"))
-        if old_days is not None:
-            days = days.unionByName(old_days)
-        days = days.distinct()
-        recount = cart_plans.cart_abandon_rate_daily(
-            state_now.join(days.withColumnRenamed("date_day", "cart_day"), "cart_day", "left_semi")
+        done = wh.tag_of(daily_table)
+        if done is not None and int(done) >= batch_id:
+            return
+        change = batch.groupBy("date_day").agg(
+            F.sum("carts").alias("d_carts"), F.sum("abandoned_carts").alias("d_abandoned")
         )
+        zero = F.lit(0).cast("bigint")
         if wh.exists(daily_table):
-            recount = wh.read(daily_table).join(days, "date_day", "left_anti").unionByName(recount)
-        daily_version = wh.stage(recount, daily_table)
-        wh.commit(replace={state_table: state_version, daily_table: daily_version})
-
-    run_available(events, once_per_batch(wh, daily_table, apply), wh.path("_checkpoints", daily_table),
-                  "cart_abandon_stream")
+            current = wh.read(daily_table).select("date_day", "carts", "abandoned_carts")
+        else:
+            current = spark.createDataFrame([], "date_day date, carts long, abandoned_carts long")
+        merged = current.join(change, "date_day", "full").select(
+            "date_day",
+            (F.coalesce("carts", zero) + F.coalesce("d_carts", zero)).alias("carts"),
+            (F.coalesce("abandoned_carts", zero) + F.coalesce("d_abandoned", zero)).alias("abandoned_carts"),
+        ).where(F.col("carts") > 0)
+        daily = merged.withColumn("cart_abandon_rate", F.col("abandoned_carts") / F.col("carts"))
+        wh.commit(replace={daily_table: wh.stage(daily, daily_table, tag=str(batch_id))})
+
+    run_available(deltas, apply, wh.path("_checkpoints", daily_table), "cart_abandon_stream")
     return wh.read(daily_table)
