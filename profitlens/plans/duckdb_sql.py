@@ -3,7 +3,8 @@
 Tests register each landed table as a view under its own name, run these
 statements and compare the rows with the Spark jobs.  They are a second,
 plainly relational spelling of the same rules, not an execution path.
-The DuckDB session must use ``TimeZone = 'UTC'``.
+Timestamps are turned into UTC calendar dates explicitly, so the statements
+do not depend on the DuckDB session's time zone.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ current_orders AS (
 
 STAGED_ORDERS = CURRENT_ORDERS + """,
 staged AS (
-  SELECT id AS order_id, customer.id AS customer_id, CAST(created_at AS DATE) AS order_date,
+  SELECT id AS order_id, customer.id AS customer_id, CAST(timezone('UTC', created_at) AS DATE) AS order_date,
          financial_status,
          TRY_CAST(total_price AS DECIMAL(18,4)) - TRY_CAST(total_discounts AS DECIMAL(18,4)) AS net_sales,
          0.5 * TRY_CAST(total_line_items_price AS DECIMAL(18,4)) AS cogs,
@@ -203,7 +204,7 @@ STATEMENTS: dict[str, str] = {
 
 REFUNDS_BODY = """,
 refunds AS (
-  SELECT CAST(created_at AS DATE) AS date_day, COUNT(*) AS orders,
+  SELECT CAST(timezone('UTC', created_at) AS DATE) AS date_day, COUNT(*) AS orders,
          COUNT(*) FILTER (WHERE financial_status IN ('refunded', 'partially_refunded')) AS refunded_orders
   FROM current_orders GROUP BY 1
 )"""
@@ -268,7 +269,7 @@ SELECT order_id, line_index, li.id AS line_item_id, li.product_id AS product_id,
 FROM items"""
 
 DAILY_STATUS_PIVOT_SQL = "WITH" + CURRENT_ORDERS + """
-SELECT CAST(created_at AS DATE) AS date_day,
+SELECT CAST(timezone('UTC', created_at) AS DATE) AS date_day,
   COUNT(*) FILTER (WHERE financial_status = 'authorized') AS authorized,
   COUNT(*) FILTER (WHERE financial_status = 'paid') AS paid,
   COUNT(*) FILTER (WHERE financial_status = 'partially_refunded') AS partially_refunded,
@@ -325,7 +326,7 @@ FROM staged GROUP BY 1, 2"""
 CARTS = """
 carts AS (
   SELECT cart_token, MIN(event_time) AS first_event_time, MAX(event_time) AS last_event_time,
-         CAST(MIN(event_time) AS DATE) AS cart_day,
+         CAST(timezone('UTC', MIN(event_time)) AS DATE) AS cart_day,
          bool_or(lower(trim(event_type)) = 'purchase') AS purchased,
          bool_or(lower(trim(event_type)) = 'item_added') AS has_item,
          bool_or(lower(trim(event_type)) = 'checkout_started') AS checkout_started,
@@ -354,7 +355,7 @@ FROM carts WHERE NOT purchased"""
 
 VELOCITY_BODY = """,
 cal AS (
-  SELECT CAST(unnest(generate_series(MIN(CAST(created_at AS DATE)), MAX(CAST(created_at AS DATE)), INTERVAL 1 DAY))
+  SELECT CAST(unnest(generate_series(MIN(CAST(timezone('UTC', created_at) AS DATE)), MAX(CAST(timezone('UTC', created_at) AS DATE)), INTERVAL 1 DAY))
               AS DATE) AS d
   FROM current_orders
 ),
@@ -362,12 +363,12 @@ covering AS (
   SELECT c.d, i.product_id, i.location_id, i.available,
          row_number() OVER (PARTITION BY c.d, i.product_id, i.location_id ORDER BY i.valid_from DESC, i.level_id DESC) AS rn
   FROM cal c JOIN inventory_levels i
-    ON i.valid_from <= CAST(c.d AS TIMESTAMPTZ) + INTERVAL 1 DAY - INTERVAL 1 MICROSECOND
-   AND (i.valid_to IS NULL OR i.valid_to > CAST(c.d AS TIMESTAMPTZ) + INTERVAL 1 DAY - INTERVAL 1 MICROSECOND)
+    ON i.valid_from <= timezone('UTC', CAST(c.d AS TIMESTAMP)) + INTERVAL 1 DAY - INTERVAL 1 MICROSECOND
+   AND (i.valid_to IS NULL OR i.valid_to > timezone('UTC', CAST(c.d AS TIMESTAMP)) + INTERVAL 1 DAY - INTERVAL 1 MICROSECOND)
 ),
 stock AS (SELECT d, product_id, SUM(available) AS stock FROM covering WHERE rn = 1 GROUP BY 1, 2),
 sold AS (
-  SELECT product_id, CAST(created_at AS DATE) AS od, SUM(product_quantity) AS q
+  SELECT product_id, CAST(timezone('UTC', created_at) AS DATE) AS od, SUM(product_quantity) AS q
   FROM current_orders WHERE financial_status <> 'voided' AND product_id IS NOT NULL GROUP BY 1, 2
 ),
 stock_units AS (
@@ -398,7 +399,7 @@ covering AS (
 stock AS (SELECT product_id, SUM(available) AS stock FROM covering WHERE rn = 1 GROUP BY 1),
 sold AS (
   SELECT product_id, SUM(product_quantity) AS units FROM current_orders
-  WHERE financial_status <> 'voided' AND CAST(created_at AS DATE) BETWEEN DATE '2025-12-02' AND DATE '2025-12-31'
+  WHERE financial_status <> 'voided' AND CAST(timezone('UTC', created_at) AS DATE) BETWEEN DATE '2025-12-02' AND DATE '2025-12-31'
   GROUP BY 1
 ),
 p AS (SELECT DISTINCT product_id FROM inventory_levels)
@@ -744,7 +745,7 @@ PRODUCT_TITLE_NOT_BLANK_SQL = """WITH cur AS (
 SELECT id, title FROM cur WHERE trim(title, ' ') = ''"""
 
 DAILY_EMAIL_PRESENCE_SQL = "WITH" + CURRENT_ORDERS + """
-SELECT CAST(created_at AS DATE) AS date_day, COUNT(*) AS orders FROM current_orders GROUP BY 1
+SELECT CAST(timezone('UTC', created_at) AS DATE) AS date_day, COUNT(*) AS orders FROM current_orders GROUP BY 1
 HAVING COUNT(customer.email) = 0"""
 
 AD_SPEND_NOT_CONSTANT_SQL = "WITH" + CURRENT_META + """
@@ -752,7 +753,7 @@ SELECT ad_id, MAX(spend) AS spend, COUNT(*) AS report_rows FROM current_meta GRO
 HAVING COUNT(DISTINCT spend) = 1"""
 
 CUSTOMER_ID_FILL_RATE_SQL = "WITH" + CURRENT_ORDERS + """,
-f AS (SELECT CAST(created_at AS DATE) AS date_day, CAST(COUNT(customer.id) AS DOUBLE) / COUNT(*) AS filled_share
+f AS (SELECT CAST(timezone('UTC', created_at) AS DATE) AS date_day, CAST(COUNT(customer.id) AS DOUBLE) / COUNT(*) AS filled_share
       FROM current_orders GROUP BY 1)
 SELECT * FROM f WHERE filled_share < 0.95 OR filled_share > 1"""
 
@@ -789,9 +790,9 @@ PURCHASES = """
 purchases AS (SELECT * FROM cart_events WHERE lower(trim(event_type)) = 'purchase')"""
 
 PURCHASE_ROWCOUNT_CHECK_SQL = "WITH" + CURRENT_ORDERS + "," + PURCHASES + """,
-a AS (SELECT CAST(created_at AS DATE) AS date_day, COUNT(*) AS rows_a FROM current_orders WHERE source_name = 'web'
+a AS (SELECT CAST(timezone('UTC', created_at) AS DATE) AS date_day, COUNT(*) AS rows_a FROM current_orders WHERE source_name = 'web'
       GROUP BY 1),
-b AS (SELECT CAST(event_time AS DATE) AS date_day, COUNT(DISTINCT order_id) AS rows_b FROM purchases
+b AS (SELECT CAST(timezone('UTC', event_time) AS DATE) AS date_day, COUNT(DISTINCT order_id) AS rows_b FROM purchases
       WHERE order_id IS NOT NULL GROUP BY 1),
 j AS (SELECT COALESCE(a.date_day, b.date_day) AS date_day, COALESCE(rows_a, 0) AS rows_a, COALESCE(rows_b, 0) AS rows_b
       FROM a FULL OUTER JOIN b ON a.date_day = b.date_day)
