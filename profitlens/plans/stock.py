@@ -33,15 +33,20 @@ def daily_stock(inventory: DataFrame, cal_start: Column, cal_end: Column) -> Dat
     # Hash-partitioning the history by product spreads the day expansion over all
     # tasks, and every later step (per location and day, per day, the per-product
     # window) is clustered by product, so none of them shuffles again.
-    spans = inventory.repartition("product_id").select(
-        "product_id", "location_id", "valid_from", "level_id", "available", first.alias("d0"), last.alias("d1")
-    ).where(F.col("d0") <= F.col("d1"))
+    # Rows of one product and location are numbered by (valid_from, level_id), so
+    # overlaps resolve with a max over a plain number, which Spark aggregates by hash.
+    newest_last = Window.partitionBy("product_id", "location_id").orderBy("valid_from", "level_id")
+    spans = (
+        inventory.repartition("product_id")
+        .withColumn("_version", F.row_number().over(newest_last))
+        .select("product_id", "location_id", "_version", "available", first.alias("d0"), last.alias("d1"))
+        .where(F.col("d0") <= F.col("d1"))
+    )
     per_day = spans.select(
-        "product_id", "location_id", "valid_from", "level_id", "available",
-        F.explode(F.sequence("d0", "d1")).alias("date_day"),
+        "product_id", "location_id", "_version", "available", F.explode(F.sequence("d0", "d1")).alias("date_day")
     )
     resolved = per_day.groupBy("product_id", "location_id", "date_day").agg(
-        F.max_by("available", F.struct("valid_from", "level_id")).alias("available")
+        F.max_by("available", "_version").alias("available")
     )
     return resolved.groupBy("product_id", "date_day").agg(F.sum("available").alias("stock"))
 
