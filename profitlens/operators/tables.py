@@ -120,14 +120,27 @@ def union_tables(
 
 
 def column_values(
-    df: DataFrame, column: str, order_by: str = "count", descending: bool = True, max_records: int | None = None
+    df: DataFrame,
+    column: str,
+    order_by: str = "count",
+    descending: bool = True,
+    max_records: int | None = None,
+    where: Column | str | None = None,
+    default: Sequence[object] | None = None,
 ) -> DataFrame:
     """Distinct values with their row counts, most frequent first (ties by value).
 
     The ordering happens on the aggregated values only: one row per distinct
-    value, not per input row.
+    value, not per input row.  ``default`` values (with a count of 0) stand in
+    when the table has no rows.
     """
-    counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
+    source = df if where is None else df.where(where)
+    counts = source.groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
+    if default is not None:
+        fallback = source.sparkSession.createDataFrame([(v,) for v in default], [column]).select(
+            F.col(column).cast(df.schema[column].dataType), F.lit(0).cast("bigint").alias("rows")
+        )
+        counts = counts.unionByName(fallback.where(F.lit(source.isEmpty())))
     key = F.col("rows") if order_by == "count" else F.col(column)
     ordered = counts.orderBy(key.desc() if descending else key.asc(), F.col(column).asc())
     return ordered.limit(max_records) if max_records else ordered

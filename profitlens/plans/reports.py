@@ -270,6 +270,22 @@ def monthly_rollup(health: DataFrame, start: dt.date, end: dt.date) -> DataFrame
     )
 
 
+def period_growth(df: DataFrame, period: str, column: str) -> DataFrame:
+    """Add the previous period's ``column`` and the growth ``(cur - prev) / prev`` (NULL for the
+    first period or a zero previous value).  The window orders one row per period."""
+    w = Window.orderBy(period)
+    prev = F.lag(column).over(w)
+    return df.withColumn(f"prev_{column}", prev).withColumn(
+        f"{column}_growth", safe_divide(F.col(column) - F.col(f"prev_{column}"), F.col(f"prev_{column}"))
+    )
+
+
+def rank_products(df: DataFrame, measure: str, direction: str = "desc") -> DataFrame:
+    """Order products by a measure; anything but ``asc`` sorts descending (NULLs last)."""
+    key = F.col(measure).asc_nulls_last() if direction == "asc" else F.col(measure).desc_nulls_last()
+    return df.orderBy(key)
+
+
 def monthly_pnl(rollup: DataFrame, a: Assumptions = DEFAULTS) -> DataFrame:
     """Monthly P&L from the rollup, with month-over-month profit growth.
 
@@ -289,16 +305,12 @@ def monthly_pnl(rollup: DataFrame, a: Assumptions = DEFAULTS) -> DataFrame:
         (F.lit(a.opex_share) * s).alias("fixed_opex_val"),
         net_profit.alias("net_profit_val"),
     )
-    w = Window.orderBy("month_date")
-    prev = F.lag("net_profit_val").over(w)
-    return (
-        base.withColumn("cm_pct", safe_divide("contribution_margin_val", "gross_sales"))
-        .withColumn("net_margin_pct", safe_divide("net_profit_val", "gross_sales"))
-        .withColumn("prev_month_profit", prev)
-        .withColumn(
-            "profit_growth_mom",
-            safe_divide(F.col("net_profit_val") - F.col("prev_month_profit"), F.col("prev_month_profit")),
-        )
+    margins = base.withColumn("cm_pct", safe_divide("contribution_margin_val", "gross_sales")).withColumn(
+        "net_margin_pct", safe_divide("net_profit_val", "gross_sales")
+    )
+    grown = period_growth(margins, "month_date", "net_profit_val")
+    return grown.withColumnsRenamed(
+        {"prev_net_profit_val": "prev_month_profit", "net_profit_val_growth": "profit_growth_mom"}
     )
 
 

@@ -93,6 +93,12 @@ def with_lineage(df: DataFrame, key: Sequence[str], loaded_at: str = "loaded_at"
     return df.withColumn("_load_id", lid).withColumn("_row_id", F.sha2(F.concat_ws("|", *parts, lid), 256))
 
 
+def incremental(df: DataFrame, cursor: str, last_value) -> DataFrame:
+    """Rows at or after the stored cursor value (inclusive, so boundary rows are read
+    again and absorbed by the merge).  A plain column filter, pushed into the scan."""
+    return df.where(F.col(cursor) >= F.lit(last_value))
+
+
 def key_range(key: str, width: int) -> Column:
     """Partition of a numeric key: ranges of ``width`` consecutive ids.
 
@@ -196,7 +202,7 @@ def load_merge(landed: DataFrame, wh: Warehouse, res: MergeResource) -> DataFram
     """
     ledger = f"_loads_{res.name}"
     state = wh.read_state(res.name)
-    batch = _new_loads(wh, ledger, landed).where(F.col(res.cursor) >= F.lit(res.initial_cursor))
+    batch = incremental(_new_loads(wh, ledger, landed), res.cursor, res.initial_cursor)
     identity = [res.key, *res.order]
     if batch.isEmpty():
         if not wh.exists(res.name):

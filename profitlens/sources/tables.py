@@ -31,6 +31,13 @@ class Source:
         self.spark = spark
         self.data_dir = data_dir
 
+    @classmethod
+    def for_environment(cls, spark: SparkSession, locations: dict[str, str], env: str) -> "Source":
+        """The source of one environment (for example ``dev`` or ``prod``) from a name-to-folder map."""
+        if env not in locations:
+            raise KeyError(f"no location configured for environment {env!r}")
+        return cls(spark, locations[env])
+
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 

@@ -178,3 +178,21 @@ def test_quality_report_fuses_row_checks(spark):
     with pytest.raises(Q.QualityGateError):
         Q.enforce([{"check_name": "a", "failures": 1, "should_error": True}])
     Q.enforce([{"check_name": "a", "failures": 1, "should_error": True}], blocking=lambda n: False)
+
+
+def test_column_values_default_for_an_empty_table(spark):
+    empty = spark.createDataFrame([], "v string")
+    assert [(r.v, r.rows) for r in T.column_values(empty, "v", default=["x", "y"]).collect()] == [("x", 0), ("y", 0)]
+    full = spark.createDataFrame([("a",)], "v string")
+    assert [r.v for r in T.column_values(full, "v", default=["x"]).collect()] == ["a"]
+
+
+def test_rank_products_and_period_growth(spark):
+    from profitlens.plans.reports import period_growth, rank_products
+
+    df = spark.createDataFrame([("a", 1.0), ("b", None), ("c", 3.0)], "p string, v double")
+    assert [r.p for r in rank_products(df, "v").collect()] == ["c", "a", "b"]
+    assert [r.p for r in rank_products(df, "v", "asc").collect()] == ["a", "c", "b"]
+    m = spark.createDataFrame([(1, 10.0), (2, 15.0), (3, 0.0), (4, 5.0)], "m int, x double")
+    out = [r.x_growth for r in period_growth(m, "m", "x").orderBy("m").collect()]
+    assert out == [None, 0.5, -1.0, None]
