@@ -32,12 +32,14 @@ def daily_stock(inventory: DataFrame, cal_start: Column, cal_end: Column) -> Dat
     last = F.least(F.coalesce(F.date_sub(F.to_date("valid_to"), 1), cal_end), cal_end)
     # Hash-partitioning the history by product spreads the day expansion over all
     # tasks, and every later step (per location and day, per day, the per-product
-    # window) is clustered by product, so none of them shuffles again.
+    # window) is clustered by product, so none of them shuffles again.  The
+    # partition count is explicit: adaptive execution would otherwise merge the
+    # small history into one task before the expansion multiplies it by the days.
     # Rows of one product and location are numbered by (valid_from, level_id), so
     # overlaps resolve with a max over a plain number, which Spark aggregates by hash.
     newest_last = Window.partitionBy("product_id", "location_id").orderBy("valid_from", "level_id")
     spans = (
-        inventory.repartition("product_id")
+        inventory.repartition(int(inventory.sparkSession.conf.get("spark.sql.shuffle.partitions")), "product_id")
         .withColumn("_version", F.row_number().over(newest_last))
         .select("product_id", "location_id", "_version", "available", first.alias("d0"), last.alias("d1"))
         .where(F.col("d0") <= F.col("d1"))
