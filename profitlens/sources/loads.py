@@ -8,10 +8,12 @@ Two dispositions, as the sources need them:
   replaces a newer one and replaying a batch changes nothing.
 * append (ad sets, ads and daily reports): each landed load is appended once.
 
-A load is the set of landed rows sharing ``loaded_at``.  For merges a ledger
-table records the loads already written and is committed after the data, so a
-run that stops half-way is simply repeated (merges are idempotent); appended
-tables know their loads from their own ``loaded_at`` values.
+A load is the set of landed rows sharing ``loaded_at``, and loads land in
+``loaded_at`` order.  Each written folder is tagged with the newest load it
+holds; the next run reads only later loads, with a filter pushed into the
+scan.  For merges the tag sits on a ledger committed after the data, so a run
+that stops half-way is simply repeated (merges are idempotent); appended
+tables carry the tag on their own folders, committed with the data.
 """
 
 from __future__ import annotations
@@ -184,11 +186,33 @@ SHOP_CUSTOMERS = MergeResource("shop_customers", CUSTOMER_HINTS)
 SHOP_PRODUCTS = MergeResource("shop_products", PRODUCT_HINTS)
 
 
-def _new_loads(wh: Warehouse, ledger: str, landed: DataFrame) -> DataFrame:
-    """Landed rows whose load is not in ``ledger`` (a table of written ``loaded_at`` values)."""
-    if wh.exists(ledger):
-        return landed.join(wh.read(ledger).select("loaded_at").distinct(), "loaded_at", "left_anti")
-    return landed
+def _written_until(wh: Warehouse, table: str) -> int | None:
+    """Landing time (epoch microseconds) of the newest load written to ``table``, from its
+    folder tags.
+
+    Every appended folder is tagged with the newest ``loaded_at`` it holds, in
+    the same commit as the data, so the mark can never run ahead of the data.
+    """
+    tags = [int(t) for t in wh.tags(table) if t.isdigit()]
+    return max(tags) if tags else None
+
+
+def _new_loads(wh: Warehouse, table: str, landed: DataFrame) -> DataFrame:
+    """Landed rows of loads not yet written to ``table``.
+
+    Loads land in ``loaded_at`` order, so the new ones are those after the
+    newest written load: a plain filter that Parquet pushes into the scan and
+    uses to skip row groups of older loads, instead of a join against every
+    load ever written.
+    """
+    mark = _written_until(wh, table)
+    return landed if mark is None else landed.where(F.col("loaded_at") > F.timestamp_micros(F.lit(mark)))
+
+
+def _stage_loads(wh: Warehouse, table: str, df: DataFrame, batch: DataFrame) -> str:
+    """Stage ``df`` for ``table`` tagged with the newest ``loaded_at`` of ``batch``."""
+    micros = batch.agg(F.max(F.unix_micros("loaded_at"))).first()[0]
+    return wh.stage(df, table, tag=str(micros))
 
 
 def load_merge(landed: DataFrame, wh: Warehouse, res: MergeResource) -> DataFrame:
@@ -232,13 +256,13 @@ def load_merge(landed: DataFrame, wh: Warehouse, res: MergeResource) -> DataFram
             folder = wh.stage(children, child_name, partition_by=["_part"])
             written = {p: f"{folder}/_part={p}" for p in touched}
             parts[child_name] = {p: (f if fs.exists(wh.spark, f) else None) for p, f in written.items()}
-    loads_done = wh.stage(batch.select("loaded_at").distinct(), ledger)
+    loads_done = _stage_loads(wh, ledger, batch.select("loaded_at").distinct(), batch)
     wh.commit(parts=parts)
     wh.commit(append={ledger: loads_done})
-    bronze = wh.read(res.name).drop("_part")
-    top = bronze.agg(F.max(res.cursor)).first()[0]
-    wh.write_state(res.name, {**state, "cursor": top.isoformat() if top else None})
-    return bronze
+    top = batch.agg(F.date_format(F.max(res.cursor), "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")).first()[0]
+    previous = state.get("cursor")
+    wh.write_state(res.name, {**state, "cursor": max(top, previous) if previous else top})
+    return wh.read(res.name).drop("_part")
 
 
 def load_append(tables: dict[str, DataFrame], wh: Warehouse) -> dict[str, DataFrame]:
@@ -253,6 +277,6 @@ def load_append(tables: dict[str, DataFrame], wh: Warehouse) -> dict[str, DataFr
         batch = _new_loads(wh, bronze, landed)
         if not batch.isEmpty():
             stamped = with_lineage(batch, [c for c in batch.columns if c != "loaded_at"])
-            wh.commit(append={bronze: wh.stage(stamped, bronze)})
+            wh.commit(append={bronze: _stage_loads(wh, bronze, stamped, batch)})
         out[name] = wh.read(bronze) if wh.exists(bronze) else with_lineage(landed, ["loaded_at"]).limit(0)
     return out

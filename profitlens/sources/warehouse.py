@@ -71,6 +71,11 @@ class Warehouse:
     def exists(self, table: str) -> bool:
         return bool(self._lines(table))
 
+    def tags(self, table: str) -> list[str]:
+        """Tags of all folders of a table (see ``stage``)."""
+        names = [f.rsplit("/", 1)[-1] for f in self.folders(table)]
+        return [n.rsplit("-t", 1)[-1] for n in names if "-t" in n]
+
     def tag_of(self, table: str) -> str | None:
         """The tag of the published version of a replaced table, if it has one."""
         folders = self.folders(table)
