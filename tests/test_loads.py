@@ -151,3 +151,15 @@ def test_a_run_rewrites_only_the_key_ranges_it_touches(spark):
     after = wh.parts("narrow")
     assert after["0"] == before["0"] and after["1"] != before["1"]
     assert out == {1: "a", 15: "b2", 17: "c"}
+
+
+def test_new_loads_are_found_by_a_filter_pushed_into_the_scan(spark):
+    data_dir = os.path.join(data_root(), "sf0.001")
+    wh = _wh(spark)
+    landed = read_table(spark, data_dir, "meta_insights")
+    first = sorted(r.loaded_at for r in landed.select("loaded_at").distinct().collect())
+    loads.load_append({"meta_insights": landed.where(F.col("loaded_at") <= F.lit(first[3]))}, wh)
+    pending = loads._new_loads(wh, "bronze_meta_insights", read_table(spark, data_dir, "meta_insights"))
+    plan = pending._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThan(loaded_at" in plan
+    assert pending.count() == landed.where(F.col("loaded_at") > F.lit(first[3])).count()
