@@ -163,3 +163,23 @@ def insight_surrogate_keys(current_meta: DataFrame) -> DataFrame:
         "ad_id", "date_start", "publisher_platform",
         surrogate_key("ad_id", "date_start", "publisher_platform").alias("insight_key"),
     )
+
+
+def ad_spend_pacing(report_rows: DataFrame, meta_adsets: DataFrame, tiktok_adgroups: DataFrame) -> DataFrame:
+    """Per ad set or ad group and day: spend against the daily budget of the group's latest
+    version (Meta budgets are cents as text, TikTok budgets are currency units), and the
+    pacing ratio (NULL without a budget)."""
+    budgets = latest_dimension(meta_adsets).select(
+        F.lit("meta").alias("platform"), F.col("id").alias("group_id"),
+        (F.col("daily_budget").try_cast("double") / F.lit(100.0)).alias("daily_budget"),
+    ).unionByName(
+        latest_dimension(tiktok_adgroups).select(
+            F.lit("tiktok").alias("platform"), F.col("id").alias("group_id"), F.col("budget").alias("daily_budget")
+        )
+    )
+    spend = report_rows.groupBy("platform", "group_id", "date_day").agg(F.sum("spend").alias("spend"))
+    j = spend.join(budgets, ["platform", "group_id"], "left")
+    return j.select(
+        "platform", "group_id", "date_day", "spend", "daily_budget",
+        F.try_divide(F.col("spend"), F.nullif(F.col("daily_budget"), F.lit(0.0))).alias("pacing"),
+    )

@@ -612,12 +612,13 @@ def _purchase_value(col: str) -> str:
 
 REPORT_ROWS = CURRENT_META + "," + CURRENT_TIKTOK + "," + LATEST_DIMS + f""",
 report_rows AS (
-  SELECT 'meta' AS platform, ad_id, CAST(date_start AS DATE) AS date_day, publisher_platform, campaign_id, spend,
-         impressions, clicks, COALESCE(TRY_CAST({_purchase_value('actions')} AS BIGINT), 0) AS conversions,
+  SELECT 'meta' AS platform, adset_id AS group_id, ad_id, CAST(date_start AS DATE) AS date_day, publisher_platform,
+         campaign_id, spend, impressions, clicks,
+         COALESCE(TRY_CAST({_purchase_value('actions')} AS BIGINT), 0) AS conversions,
          COALESCE(TRY_CAST({_purchase_value('action_values')} AS DOUBLE), 0) AS conversion_value
   FROM current_meta
   UNION ALL
-  SELECT 'tiktok', r.ad_id, CAST(substr(r.stat_time_day, 1, 10) AS DATE), NULL, a.campaign_id, r.spend,
+  SELECT 'tiktok', a.adgroup_id, r.ad_id, CAST(substr(r.stat_time_day, 1, 10) AS DATE), NULL, a.campaign_id, r.spend,
          r.impressions, r.clicks, r.conversions, r.conversion_value
   FROM current_tiktok r LEFT JOIN latest_tiktok_ads a ON a.id = r.ad_id
 )"""
@@ -941,25 +942,7 @@ STATEMENTS.update({
 
 # Measured views added beyond the dashboard pages ----------------------------------------
 
-AD_EFFICIENCY_BY_ADGROUP_SQL = "WITH" + CURRENT_META + "," + CURRENT_TIKTOK + "," + LATEST_DIMS + f""",
-rows AS (
-  SELECT 'meta' AS platform, adset_id AS group_id, spend, impressions, clicks,
-         COALESCE(TRY_CAST({_purchase_value('actions')} AS BIGINT), 0) AS conversions,
-         COALESCE(TRY_CAST({_purchase_value('action_values')} AS DOUBLE), 0) AS conversion_value
-  FROM current_meta
-  UNION ALL
-  SELECT 'tiktok', a.adgroup_id, r.spend, r.impressions, r.clicks, r.conversions, r.conversion_value
-  FROM current_tiktok r LEFT JOIN latest_tiktok_ads a ON a.id = r.ad_id
-),
-e AS (
-  SELECT platform, group_id, SUM(spend) AS spend, CAST(SUM(impressions) AS BIGINT) AS impressions,
-         CAST(SUM(clicks) AS BIGINT) AS clicks, CAST(SUM(conversions) AS BIGINT) AS conversions,
-         SUM(conversion_value) AS conversion_value
-  FROM rows GROUP BY ALL
-)
-SELECT *, {_div0('spend', 'clicks')} AS cpc, {_div0('clicks', 'impressions')} AS ctr,
-       {_div0('conversion_value', 'spend')} AS roas
-FROM e"""
+AD_EFFICIENCY_BY_ADGROUP_SQL = _efficiency_sql("group_id")
 
 DAILY_CHANNEL_SALES_SQL = "WITH" + STAGED_ORDERS + """
 SELECT order_date AS date_day,
@@ -993,3 +976,40 @@ STATEMENTS.update({
     "cohort_ltv": COHORT_LTV_SQL,
     "cart_to_order_latency": CART_TO_ORDER_LATENCY_SQL,
 })
+
+REFUND_AMOUNTS_DAILY_SQL = """WITH v AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT id, updated_at, loaded_at, financial_status, TRY_CAST(total_discounts AS DECIMAL(18,4)) AS discounts,
+           row_number() OVER (PARTITION BY id, updated_at ORDER BY loaded_at DESC) AS rn
+    FROM shop_orders) WHERE rn = 1 AND discounts IS NOT NULL
+),
+r AS (
+  SELECT *, discounts - lag(discounts) OVER (PARTITION BY id ORDER BY updated_at) AS rise FROM v
+)
+SELECT CAST(timezone('UTC', updated_at) AS DATE) AS date_day, COUNT(*) AS refunds,
+       CAST(SUM(rise) AS DOUBLE) AS refunded_amount
+FROM r WHERE financial_status IN ('refunded', 'partially_refunded') AND rise > 0 GROUP BY 1"""
+
+AD_SPEND_PACING_SQL = "WITH" + REPORT_ROWS + """,
+latest_sets AS (
+  SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY loaded_at DESC) AS rn
+                              FROM meta_adsets) WHERE rn = 1
+),
+latest_groups AS (
+  SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY loaded_at DESC) AS rn
+                              FROM tiktok_adgroups) WHERE rn = 1
+),
+budgets AS (
+  SELECT 'meta' AS platform, id AS group_id, TRY_CAST(daily_budget AS DOUBLE) / 100.0 AS daily_budget FROM latest_sets
+  UNION ALL
+  SELECT 'tiktok', id, budget FROM latest_groups
+),
+spend AS (SELECT platform, group_id, date_day, SUM(spend) AS spend FROM report_rows GROUP BY ALL)
+SELECT s.platform, s.group_id, s.date_day, s.spend, b.daily_budget,
+       CASE WHEN b.daily_budget = 0 THEN NULL ELSE s.spend / b.daily_budget END AS pacing
+FROM spend s LEFT JOIN budgets b ON b.platform = s.platform AND b.group_id = s.group_id"""
+
+STATEMENTS.update({
+    "refund_amounts_daily": REFUND_AMOUNTS_DAILY_SQL,
+    "ad_spend_pacing": AD_SPEND_PACING_SQL,
+})

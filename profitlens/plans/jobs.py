@@ -81,6 +81,11 @@ def refund_rate_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return ShopModel(spark, data_dir).refund_rate_daily
 
 
+def refund_amounts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refunded money per day, measured from the rise of discounts between order versions."""
+    return orders.refund_amounts_daily(ShopModel(spark, data_dir).source.shop_orders)
+
+
 def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer with orders: first and last order day, orders, net sales, refunds, known to the customer table."""
     m = ShopModel(spark, data_dir)
@@ -298,6 +303,12 @@ def ad_efficiency_by_adgroup(spark: SparkSession, data_dir: str) -> DataFrame:
     return ads.ad_efficiency(ShopModel(spark, data_dir).ad_report_rows, "group_id")
 
 
+def ad_spend_pacing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend against the daily budget per ad set or ad group and day."""
+    m = ShopModel(spark, data_dir)
+    return ads.ad_spend_pacing(m.ad_report_rows, m.source.meta_adsets, m.source.tiktok_adgroups)
+
+
 def campaign_spend_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend per platform, campaign and day."""
     return ads.campaign_spend_daily(ShopModel(spark, data_dir).ad_report_rows)

@@ -8,7 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from profitlens.functions.columns import equal_width_bucket, haversine_distance, url_host, url_parameter, url_path
+from profitlens.functions.columns import equal_width_bucket, haversine_distance, money, url_host, url_parameter, url_path
+from profitlens.operators.versions import latest
 from profitlens.operators import tables
 
 REFUNDED_STATUSES = ("refunded", "partially_refunded")
@@ -128,3 +129,26 @@ def daily_channel_sales(staged: DataFrame) -> DataFrame:
     return staged.groupBy(F.col("order_date").alias("date_day"), channel.alias("channel")).agg(
         F.count(F.lit(1)).alias("orders"), F.sum("net_sales").cast("double").alias("net_sales")
     )
+
+
+def refund_amounts_daily(orders: DataFrame) -> DataFrame:
+    """Refunded money per day, measured from order versions.
+
+    Refunds raise ``total_discounts``; each landed version whose status is
+    refunded or partially refunded contributes its rise over the order's
+    previous distinct version, on the UTC day of its ``updated_at``.  Re-landed
+    copies and stale re-landings collapse to one row per (order, ``updated_at``)
+    first; the per-order window then sees only that order's few versions.
+    Versions with blank discounts are skipped.
+    """
+    versions = latest(
+        orders.select("id", "updated_at", "loaded_at", "financial_status", money("total_discounts").alias("discounts")),
+        ["id", "updated_at"],
+        ["loaded_at"],
+    ).where(F.col("discounts").isNotNull())
+    w = Window.partitionBy("id").orderBy("updated_at")
+    rises = versions.withColumn("rise", F.col("discounts") - F.lag("discounts").over(w))
+    refunds = rises.where(F.col("financial_status").isin(*REFUNDED_STATUSES) & (F.col("rise") > 0))
+    return refunds.groupBy(F.to_date("updated_at").alias("date_day")).agg(
+        F.count(F.lit(1)).alias("refunds"), F.sum("rise").cast("double").alias("refunded_amount")
+    )
