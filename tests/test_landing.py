@@ -95,3 +95,20 @@ def test_daily_refresh_fails_loudly_and_keeps_published_tables(spark):
     assert raised
     assert wh.folders("daily_kpis") == before
     assert wh.read("daily_kpis").count() == first.count()
+
+
+def test_union_of_sharded_tables_by_pattern(spark):
+    from profitlens.sources import catalog
+
+    folder = tempfile.mkdtemp(prefix="profitlens-shards-")
+    for i in range(3):
+        spark.createDataFrame([(i * 2 + 1, "a"), (i * 2 + 2, "b")], "user_id int, event string").write.parquet(
+            os.path.join(folder, f"events_shard_{i}.parquet")
+        )
+    spark.createDataFrame([(99, "x")], "user_id int, event string").write.parquet(os.path.join(folder, "other.parquet"))
+    out = catalog.union_matching(spark, folder, "EVENTS_%")
+    assert out.count() == 6 and out.columns[0] == "source_table"
+    assert {r.source_table for r in out.collect()} == {"events_shard_0", "events_shard_1", "events_shard_2"}
+    assert catalog.tables_matching(spark, folder, "%", exclude="other") == [
+        "events_shard_0", "events_shard_1", "events_shard_2"
+    ]

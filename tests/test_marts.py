@@ -157,3 +157,25 @@ def test_period_reports_on_an_empty_range(spark):
     assert len(channels) == 6 and all(r.cpm == 0 for r in channels)
     funnel = {r.type: r for r in reports.funnel_totals(reports.channel_health(reports.period_totals(health, *empty))).collect()}
     assert funnel["Paid"].spend == 0 and funnel["Organic"].spend is None
+
+
+def test_golden_day_kpis(spark):
+    """One exported day worked through by hand: three products, three platforms."""
+    day = dt.date(2026, 1, 5)
+    sales = spark.createDataFrame(
+        [(day, 5440.73, 2825.0, 490.73, 0.0, 40, 12, 40)],
+        "date_day date, total_net_sales double, total_cogs double, total_shipping_cost double, "
+        "total_transaction_fee double, total_orders long, first_time_orders long, total_customers long",
+    )
+    spend = spark.createDataFrame(
+        [(day, 675.20, 243.71, 256.05, 175.44)],
+        "date_day date, total_ad_spend double, facebook_spend double, instagram_spend double, tiktok_spend double",
+    )
+    row = marts.daily_kpis(sales, spend).first()
+    assert row.contribution_margin == pytest.approx(1449.80)
+    assert row.mer_total_paid_ads == pytest.approx(8.057953, rel=1e-6)
+    assert row.mer_facebook == pytest.approx(22.324607, rel=1e-6)
+    assert row.mer_instagram == pytest.approx(21.248701, rel=1e-6)
+    assert row.nc_cpa == pytest.approx(56.266667, rel=1e-6)
+    assert row.npoas == pytest.approx(2.147216, rel=1e-6)
+    assert row.ltv_cac_ratio == pytest.approx(2.417386, rel=1e-6)
