@@ -40,6 +40,12 @@ def build_session(
     return spark
 
 
+def use_utc(spark: SparkSession) -> None:
+    """Make reporting days UTC calendar dates: every job reads through this."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared folder the cluster names for checkpoints, if any."""
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from profitlens.schemas import RAW_TABLES
+from profitlens.session import use_utc
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -17,6 +18,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     Parquet pushes filters and column pruning down to the scan, so callers may
     select only what they need.
     """
+    use_utc(spark)
     schema = RAW_TABLES.get(name)
     reader = spark.read
     if schema is not None:

@@ -12,6 +12,7 @@ from profitlens.operators.versions import latest
 from profitlens.plans import marts
 from profitlens.plans.staging import report_day
 from profitlens.schemas import CART_EVENTS, META_INSIGHTS, SHOP_ORDERS, TIKTOK_REPORTS
+from profitlens.session import use_utc
 from profitlens.sources import fs
 from profitlens.sources.loads import key_range, merge_partitioned
 from profitlens.sources.tables import table_path
@@ -27,6 +28,7 @@ ORDER_STREAM_COLUMNS = [
 def _read_stream(spark: SparkSession, data_dir: str, name: str, schema, max_files: int = 1) -> DataFrame:
     """Stream the landed files of table ``name`` in ``data_dir``: ``<name>.parquet`` is either
     a folder that receives one file per load or a single file."""
+    use_utc(spark)
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
     folder = table_path(data_dir, name)
     if fs.is_dir(spark, folder):
