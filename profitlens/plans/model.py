@@ -1,8 +1,9 @@
 """The model graph over one folder of landed tables.
 
-``ShopModel`` builds each derived table once per instance and hands the same
-DataFrame to every consumer, so a report that needs the KPI mart and the
-daily sales twice still plans one scan and lets Spark reuse exchanges.
+``ShopModel`` defines each derived table once per instance and hands the same
+DataFrame to every consumer.  Spark still plans each consumer's branch on its
+own (column pruning makes the branches differ), which is why jobs with many
+order branches pin the staged orders once.
 """
 
 from __future__ import annotations
@@ -25,10 +26,10 @@ class ShopModel:
 
     With ``pin=True`` the staged orders (one slim typed row per current
     order) are computed once and written as Parquet to the cluster's shared
-    checkpoint folder (``profitlens.session.pinned``).  Jobs that read orders along many branches (the
-    health table, the period reports, the quality suite) then shuffle the
-    landed order versions once instead of once per branch, and every branch
-    restarts from reliable storage.
+    checkpoint folder (``profitlens.session.pinned``).  Jobs that read orders
+    along many branches (the health table, the period reports, the quality
+    suite) then shuffle the landed order versions once instead of once per
+    branch, and every branch restarts from reliable storage.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, assumptions: Assumptions = DEFAULTS, pin: bool = False):
