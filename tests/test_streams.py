@@ -77,3 +77,18 @@ def test_cart_stream_equals_batch_on_timely_events_across_restart(spark):
     ok, why = rows_match([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()])
     assert ok, why
     assert dt is not None
+
+
+def test_daily_spend_stream_ignores_a_replayed_load(spark):
+    data_dir = os.path.join(data_root(), "sf0.001")
+    landing = tempfile.mkdtemp(prefix="profitlens-landing-")
+    for name in ("meta_insights", "tiktok_reports"):
+        read_table(spark, data_dir, name).coalesce(1).write.parquet(f"{landing}/{name}.parquet/load1")
+    wh = _wh(spark)
+    first = [tuple(r) for r in streams.daily_spend_stream(spark, landing, wh).collect()]
+    # The same loads land a second time under new file names.
+    for name in ("meta_insights", "tiktok_reports"):
+        read_table(spark, data_dir, name).coalesce(1).write.parquet(f"{landing}/{name}.parquet/load1-again")
+    again = [tuple(r) for r in streams.daily_spend_stream(spark, landing, wh).collect()]
+    ok, why = rows_match(first, again)
+    assert ok, why
