@@ -2,8 +2,8 @@
 export them and publish them together.
 
 Nothing becomes visible until every step succeeded: marts are written to new
-folders, checked and exported from those folders, and only then published by
-one pointer commit.  Any failing step raises, leaving the tables of the last
+folders, checked and exported from those folders, and only then published
+(one pointer file per table).  Any failing step raises, leaving the tables of the last
 successful run readable and unchanged.
 """
 
