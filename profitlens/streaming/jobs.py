@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -118,38 +119,49 @@ def daily_spend_stream(spark: SparkSession, data_dir: str, warehouse: Warehouse
 CART_LATENESS = dt.timedelta(days=3)
 
 CART_DELTA_SCHEMA = "date_day date, carts long, abandoned_carts long"
-CART_STATE_SCHEMA = "first_event_time timestamp, purchased boolean"
+CART_STATE_SCHEMA = "first_event_time timestamp, last_event_time timestamp, purchased boolean"
 
 
-def cart_deltas(key, batches, state):
+def cart_deltas(key, batches, state, ttl_ms: int | None = None):
     """Per cart: fold this micro-batch's events into the cart's state and emit the change
     of the daily counts (-1 on the cart's old day, +1 on its new day).
 
     Runs once per cart with new events, on Arrow batches; the cart's state
-    (first event time, purchased) lives in Spark's state store.
+    (first and last event time, purchased) lives in Spark's state store.  With
+    ``ttl_ms`` the state of a cart is dropped once the event-time watermark
+    passes its last event plus the TTL; its counts stay in the daily table.
     """
     import pandas as pd
 
-    first, purchased = None, False
+    if state.hasTimedOut:
+        state.remove()
+        return
+    first = last = None
+    purchased = False
     for pdf in batches:
         if len(pdf):
-            t = pdf["event_time"].min()
-            first = t if first is None or t < first else first
+            lo, hi = pdf["event_time"].min(), pdf["event_time"].max()
+            first = lo if first is None or lo < first else first
+            last = hi if last is None or hi > last else last
             purchased = purchased or bool(pdf["is_purchase"].fillna(False).any())
     if first is None:
         return
     rows = []
     if state.exists:
-        old_first, old_purchased = state.get
+        old_first, old_last, old_purchased = state.get
         rows.append((old_first.date(), -1, -int(not old_purchased)))
-        first = min(first, old_first)
+        first, last = min(first, old_first), max(last, old_last)
         purchased = purchased or bool(old_purchased)
-    state.update((first, purchased))
+    state.update((first, last, purchased))
+    if ttl_ms is not None:
+        state.setTimeoutTimestamp(int(pd.Timestamp(last).value // 1_000_000) + ttl_ms)
     rows.append((first.date(), 1, int(not purchased)))
     yield pd.DataFrame(rows, columns=["date_day", "carts", "abandoned_carts"])
 
 
-def cart_abandon_stream(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def cart_abandon_stream(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, state_ttl_days: int | None = None
+) -> DataFrame:
     """Daily cart abandonment kept current from cart events; events arriving more than three
     days after they happened are ignored.
 
@@ -159,6 +171,11 @@ def cart_abandon_stream(spark: SparkSession, data_dir: str, warehouse: Warehouse
     the changes of one batch at a time.  The published daily version records
     the batch it includes, so a batch replayed after a restart is not added
     twice; repeated deliveries of an event never change a cart's state.
+
+    By default every cart keeps its state, which is exact whatever the data.
+    ``state_ttl_days`` bounds the state: an event-time watermark (three days,
+    the lateness allowed) drives timeouts, and a cart silent for that many
+    days is forgotten; an event for it after that would count as a new cart.
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -167,8 +184,14 @@ def cart_abandon_stream(spark: SparkSession, data_dir: str, warehouse: Warehouse
     events = _read_stream(spark, data_dir, "cart_events", CART_EVENTS).where(
         F.col("received_at") <= F.col("event_time") + F.expr(f"INTERVAL {CART_LATENESS.days} DAYS")
     ).select("cart_token", "event_time", (normalized("event_type") == F.lit("purchase")).alias("is_purchase"))
+    if state_ttl_days is None:
+        fold, timeout = cart_deltas, GroupStateTimeout.NoTimeout
+    else:
+        ttl_ms = state_ttl_days * 86_400_000
+        events = events.withWatermark("event_time", f"{CART_LATENESS.days} days")
+        fold, timeout = functools.partial(cart_deltas, ttl_ms=ttl_ms), GroupStateTimeout.EventTimeTimeout
     deltas = events.groupBy("cart_token").applyInPandasWithState(
-        cart_deltas, CART_DELTA_SCHEMA, CART_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+        fold, CART_DELTA_SCHEMA, CART_STATE_SCHEMA, "append", timeout
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
