@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from profitlens.functions import columns as C
 
@@ -123,4 +122,3 @@ def test_no_python_udfs_in_expressions(spark):
     df = spark.createDataFrame([("https://a.test/x?utm_source=s",)], "u string")
     plan = df.select(C.url_host("u"), C.url_path("u"), C.url_parameter("u", "utm_source"))._jdf.queryExecution().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
-    assert F is not None

@@ -6,7 +6,6 @@ import datetime as dt
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from profitlens.plans import carts, staging
 from profitlens.operators.versions import latest
@@ -83,4 +82,3 @@ def test_cart_rates_match_brute_force(spark, rows):
         cell[0] += 1
         cell[1] += 0 if bought else 1
     assert got == {d: tuple(v) for d, v in expected.items()}
-    assert F is not None

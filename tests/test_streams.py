@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 import tempfile
 
@@ -76,7 +75,6 @@ def test_cart_stream_equals_batch_on_timely_events_across_restart(spark):
     expected = carts.cart_abandon_rate_daily(carts.cart_states(timely))
     ok, why = rows_match([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()])
     assert ok, why
-    assert dt is not None
 
 
 def test_daily_spend_stream_ignores_a_replayed_load(spark):
