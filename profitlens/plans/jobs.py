@@ -71,7 +71,7 @@ def daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ltv_cac_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily LTV:CAC with exact distinct daily customers instead of summed per-product counts."""
-    return ShopModel(spark, data_dir, pin=True).ltv_cac_exact
+    return ShopModel(spark, data_dir, pin="auto").ltv_cac_exact
 
 
 # Orders and customers ------------------------------------------------------------
@@ -184,7 +184,7 @@ def cart_to_order_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per calendar day: products running out within a week and stocked products with no recent sales."""
-    return ShopModel(spark, data_dir, pin=True).velocity_alerts
+    return ShopModel(spark, data_dir, pin="auto").velocity_alerts
 
 
 def stock_cover(spark: SparkSession, data_dir: str, as_of=STOCK_AS_OF) -> DataFrame:
@@ -199,39 +199,39 @@ def stock_cover(spark: SparkSession, data_dir: str, as_of=STOCK_AS_OF) -> DataFr
 
 def daily_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's daily table, published (replacing the previous version) and returned."""
-    return refresh.publish_table(spark, data_dir, "daily_health", ShopModel(spark, data_dir, pin=True).daily_health)
+    return refresh.publish_table(spark, data_dir, "daily_health", ShopModel(spark, data_dir, pin="auto").daily_health)
 
 
 def target_attainment_daily(spark: SparkSession, data_dir: str, start=HEALTH_WINDOW[0], end=HEALTH_WINDOW[1]) -> DataFrame:
     """Each health metric over its target per day in range, and whether all targets are met."""
-    return reports.target_attainment_daily(ShopModel(spark, data_dir, pin=True).daily_health, start, end)
+    return reports.target_attainment_daily(ShopModel(spark, data_dir, pin="auto").daily_health, start, end)
 
 
 def health_check_latest(spark: SparkSession, data_dir: str, start=HEALTH_WINDOW[0], end=HEALTH_WINDOW[1]) -> DataFrame:
     """The latest day in range with headline metrics and attainment."""
-    return reports.health_check_latest(ShopModel(spark, data_dir, pin=True).daily_health, start, end)
+    return reports.health_check_latest(ShopModel(spark, data_dir, pin="auto").daily_health, start, end)
 
 
 def metric_trend(
     spark: SparkSession, data_dir: str, metric: str = "net_sales", start=HEALTH_WINDOW[0], end=HEALTH_WINDOW[1]
 ) -> DataFrame:
     """Least-squares trend of a daily health metric over a range, with slope and direction."""
-    return reports.metric_trend(ShopModel(spark, data_dir, pin=True).daily_health, start, end, metric)
+    return reports.metric_trend(ShopModel(spark, data_dir, pin="auto").daily_health, start, end, metric)
 
 
 def period_totals(spark: SparkSession, data_dir: str, start=WEEK_WINDOW[0], end=WEEK_WINDOW[1]) -> DataFrame:
     """Sales, ad spend and implied orders over a reporting period."""
-    return ShopModel(spark, data_dir, pin=True).period_totals(start, end)
+    return ShopModel(spark, data_dir, pin="auto").period_totals(start, end)
 
 
 def channel_health(spark: SparkSession, data_dir: str, start=WEEK_WINDOW[0], end=WEEK_WINDOW[1]) -> DataFrame:
     """Assumed split of period sales, orders and spend over six channels, with funnel counts and unit costs."""
-    return ShopModel(spark, data_dir, pin=True).channel_health(start, end)
+    return ShopModel(spark, data_dir, pin="auto").channel_health(start, end)
 
 
 def funnel_totals(spark: SparkSession, data_dir: str, organic=None, paid=None) -> DataFrame:
     """Funnel sums per channel type over the selected channels."""
-    return reports.funnel_totals(ShopModel(spark, data_dir, pin=True).channel_health(*WEEK_WINDOW), organic, paid)
+    return reports.funnel_totals(ShopModel(spark, data_dir, pin="auto").channel_health(*WEEK_WINDOW), organic, paid)
 
 
 def funnel_steps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,7 +241,7 @@ def funnel_steps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def platform_comparison(spark: SparkSession, data_dir: str, start=WEEK_WINDOW[0], end=WEEK_WINDOW[1]) -> DataFrame:
     """Meta versus TikTok spend, ROAS, POAS, conversion rate and CAC for a period."""
-    return reports.platform_comparison(ShopModel(spark, data_dir, pin=True).daily_health, start, end)
+    return reports.platform_comparison(ShopModel(spark, data_dir, pin="auto").daily_health, start, end)
 
 
 def product_profit_ranking(spark: SparkSession, data_dir: str, start=WEEK_WINDOW[0], end=WEEK_WINDOW[1]) -> DataFrame:
@@ -251,17 +251,17 @@ def product_profit_ranking(spark: SparkSession, data_dir: str, start=WEEK_WINDOW
 
 def monthly_rollup(spark: SparkSession, data_dir: str, start=YEAR_WINDOW[0], end=YEAR_WINDOW[1]) -> DataFrame:
     """Monthly sums of sales, gross margin and spend, and the mean daily refund rate."""
-    return ShopModel(spark, data_dir, pin=True).monthly_rollup(start, end)
+    return ShopModel(spark, data_dir, pin="auto").monthly_rollup(start, end)
 
 
 def monthly_pnl(spark: SparkSession, data_dir: str, start=YEAR_WINDOW[0], end=YEAR_WINDOW[1]) -> DataFrame:
     """Monthly P&L from the rollup with month-over-month profit growth."""
-    return reports.monthly_pnl(ShopModel(spark, data_dir, pin=True).monthly_rollup(start, end))
+    return reports.monthly_pnl(ShopModel(spark, data_dir, pin="auto").monthly_rollup(start, end))
 
 
 def monthly_unit_economics(spark: SparkSession, data_dir: str, start=YEAR_WINDOW[0], end=YEAR_WINDOW[1]) -> DataFrame:
     """Monthly simulated CAC and LTV, their ratio and the assumed new/returning split."""
-    return reports.monthly_unit_economics(ShopModel(spark, data_dir, pin=True).monthly_rollup(start, end))
+    return reports.monthly_unit_economics(ShopModel(spark, data_dir, pin="auto").monthly_rollup(start, end))
 
 
 def daily_kpis_long(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,7 +271,7 @@ def daily_kpis_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_kpis_gap_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KPI mart over every calendar day between its ends, missing days as zeros."""
-    return reports.daily_kpis_gap_filled(ShopModel(spark, data_dir, pin=True).daily_kpis)
+    return reports.daily_kpis_gap_filled(ShopModel(spark, data_dir, pin="auto").daily_kpis)
 
 
 # Ads --------------------------------------------------------------------------------
@@ -432,13 +432,13 @@ def purchase_order_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def aggregate_shrink_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the KPI mart and staged orders; fails unless the mart is smaller."""
-    m = ShopModel(spark, data_dir, pin=True)
+    m = ShopModel(spark, data_dir, pin="auto")
     return checks.aggregate_shrink_check(m.daily_kpis, m.staged_orders)
 
 
 def daily_customers_equality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day rows where summed per-product customers differ from exact distinct customers."""
-    m = ShopModel(spark, data_dir, pin=True)
+    m = ShopModel(spark, data_dir, pin="auto")
     return checks.daily_customers_equality(m.daily_sales, m.ltv_cac_exact)
 
 
@@ -449,7 +449,7 @@ def margin_logic_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 32 data checks over staged tables and marts with failures and warn/error flags."""
-    return checks.kpi_quality_suite(ShopModel(spark, data_dir, pin=True).suite_tables())
+    return checks.kpi_quality_suite(ShopModel(spark, data_dir, pin="auto").suite_tables())
 
 
 # Loads, streams, export and the daily run ---------------------------------------------
