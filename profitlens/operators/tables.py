@@ -171,3 +171,14 @@ def number_series(spark: SparkSession, upper_bound: int) -> DataFrame:
     if upper_bound < 1:
         raise ValueError("upper_bound must be positive")
     return spark.range(1, upper_bound + 1).select(F.col("id").alias("generated_number"))
+
+
+def scalars(df: DataFrame, **named: Column) -> Column:
+    """Several single values of ``df`` (aggregates, or columns of a one-row frame) packed in
+    one struct by one scalar subquery.
+
+    Attach the result once with ``withColumn`` and read its fields from that
+    column: every separate use of a subquery expression is planned as its own
+    job, while one attached column is computed once.
+    """
+    return df.select(F.struct(*[c.alias(n) for n, c in named.items()]).alias("v")).scalar()

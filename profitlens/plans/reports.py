@@ -105,12 +105,14 @@ def metric_trend(health: DataFrame, start: dt.date, end: dt.date, metric: str =
         "date_day", F.col(chosen).cast("double").alias("metric_value"),
         utc_midnight_seconds("date_day").cast("double").alias("x"),
     )
-    slope = rows.select(F.regr_slope("metric_value", "x")).scalar()
-    intercept = rows.select(F.regr_intercept("metric_value", "x")).scalar()
+    fit = tables.scalars(
+        rows, slope=F.regr_slope("metric_value", "x"), intercept=F.regr_intercept("metric_value", "x")
+    )
     good = (F.col("slope") <= 0) if chosen in LOWER_IS_BETTER else (F.col("slope") >= 0)
     return (
-        rows.withColumn("slope", slope)
-        .withColumn("trend_line", F.col("slope") * F.col("x") + intercept)
+        rows.withColumn("_fit", fit)
+        .withColumn("slope", F.col("_fit.slope"))
+        .withColumn("trend_line", F.col("slope") * F.col("x") + F.col("_fit.intercept"))
         .withColumn("slope_good", F.when(F.col("slope").isNotNull(), good))
         .select("date_day", "metric_value", "trend_line", "slope", "slope_good")
     )
@@ -137,10 +139,10 @@ def _channels_frame(spark: SparkSession, a: Assumptions) -> DataFrame:
 def channel_health(totals: DataFrame, a: Assumptions = DEFAULTS) -> DataFrame:
     """Assumed split of period sales, orders and spend over the channels, with funnel
     counts and unit costs (0 without spend)."""
-    s = totals.select("total_net_sales").scalar()
-    spend_total = totals.select("total_ad_spend").scalar()
+    period = tables.scalars(totals, s=F.col("total_net_sales"), a=F.col("total_ad_spend"))
+    s, spend_total = F.col("_period.s"), F.col("_period.a")
     paid = F.col("type") == F.lit("Paid")
-    ch = _channels_frame(totals.sparkSession, a)
+    ch = _channels_frame(totals.sparkSession, a).withColumn("_period", period)
     n = s / F.lit(a.assumed_aov)
     base = ch.select(
         "channel", "type", "poas_margin",
@@ -217,13 +219,12 @@ def funnel_steps(totals: DataFrame) -> DataFrame:
 
 def platform_comparison(health: DataFrame, start: dt.date, end: dt.date, a: Assumptions = DEFAULTS) -> DataFrame:
     """Meta versus TikTok for a period under the assumed spend and sales shares."""
-    period = in_period(health, start, end)
-    s = period.select(F.sum("net_sales")).scalar()
-    spend_total = period.select(F.sum("ad_spend")).scalar()
+    sums = tables.scalars(in_period(health, start, end), s=F.sum("net_sales"), a=F.sum("ad_spend"))
+    s, spend_total = F.col("_period.s"), F.col("_period.a")
     rows = [(p.name, p.spend_share, p.sales_share, p.margin, p.cvr, p.aov) for p in a.platforms]
     plat = health.sparkSession.createDataFrame(
         rows, "platform string, spend_share double, sales_share double, margin double, cvr double, aov double"
-    )
+    ).withColumn("_period", sums)
     spend = spend_total * F.col("spend_share")
     sales = s * F.col("sales_share")
     return plat.select(
@@ -338,9 +339,12 @@ def daily_kpis_long(kpis: DataFrame) -> DataFrame:
 
 def daily_kpis_gap_filled(kpis: DataFrame) -> DataFrame:
     """The KPI mart over every day between its first and last day, missing days as zeros."""
-    start = kpis.select(F.min("date_day")).scalar()
-    end = kpis.select(F.max("date_day")).scalar()
-    calendar = kpis.sparkSession.range(1).select(F.explode(F.sequence(start, end)).alias("date_day"))
+    ends = tables.scalars(kpis, lo=F.min("date_day"), hi=F.max("date_day"))
+    calendar = (
+        kpis.sparkSession.range(1)
+        .withColumn("_ends", ends)
+        .select(F.explode(F.sequence("_ends.lo", "_ends.hi")).alias("date_day"))
+    )
     j = calendar.join(kpis, "date_day", "left")
     return j.select("date_day", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in KPI_MEASURES])
 

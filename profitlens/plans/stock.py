@@ -17,17 +17,18 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from profitlens.operators import tables
+
 
 
 def _day_number(c: Column) -> Column:
     return F.datediff(c, F.lit(dt.date(1970, 1, 1)))
 
 
-def daily_stock(inventory: DataFrame, cal_start: Column, cal_end: Column) -> DataFrame:
-    """Stock per (product, day) at the end of each day from ``cal_start`` to ``cal_end``.
-
-    The calendar ends may be literals or scalar subqueries.
-    """
+def daily_stock(inventory: DataFrame, calendar: Column) -> DataFrame:
+    """Stock per (product, day) at the end of each day of ``calendar``, a struct of the
+    first (``lo``) and last (``hi``) day: literals or one scalar subquery."""
+    cal_start, cal_end = F.col("_cal.lo"), F.col("_cal.hi")
     first = F.greatest(F.to_date("valid_from"), cal_start)
     last = F.least(F.coalesce(F.date_sub(F.to_date("valid_to"), 1), cal_end), cal_end)
     # Hash-partitioning the history by product spreads the day expansion over all
@@ -40,6 +41,7 @@ def daily_stock(inventory: DataFrame, cal_start: Column, cal_end: Column) -> Dat
     newest_last = Window.partitionBy("product_id", "location_id").orderBy("valid_from", "level_id")
     spans = (
         inventory.repartition(int(inventory.sparkSession.conf.get("spark.sql.shuffle.partitions")), "product_id")
+        .withColumn("_cal", calendar)
         .withColumn("_version", F.row_number().over(newest_last))
         .select("product_id", "location_id", "_version", "available", first.alias("d0"), last.alias("d1"))
         .where(F.col("d0") <= F.col("d1"))
@@ -77,9 +79,8 @@ def velocity_alerts(
     """Per calendar day (first to last order day): products running out within
     ``horizon_days`` and stocked products with no sales in the lookback window."""
     order_days = current_orders.select(order_day(current_orders).alias("d"))
-    cal_start = order_days.select(F.min("d")).scalar()
-    cal_end = order_days.select(F.max("d")).scalar()
-    stock = daily_stock(inventory, cal_start, cal_end)
+    ends = tables.scalars(order_days, lo=F.min("d"), hi=F.max("d"))
+    stock = daily_stock(inventory, ends)
     units = daily_units(current_orders)
     series = trailing_units(stock, units, lookback_days).where(F.col("stock").isNotNull())
     rate = F.col("units_window") / F.lit(float(lookback_days))
@@ -89,7 +90,9 @@ def velocity_alerts(
         F.count_if(high).alias("high_velocity_alerts"), F.count_if(low).alias("low_velocity_alerts")
     )
     spark = current_orders.sparkSession
-    calendar = spark.range(1).select(F.explode(F.sequence(cal_start, cal_end)).alias("date_day"))
+    calendar = spark.range(1).withColumn("_cal", ends).select(
+        F.explode(F.sequence("_cal.lo", "_cal.hi")).alias("date_day")
+    )
     return calendar.join(counts, "date_day", "left").select(
         "date_day",
         F.coalesce("high_velocity_alerts", F.lit(0)).cast("bigint").alias("high_velocity_alerts"),
@@ -102,7 +105,8 @@ def stock_cover(
     low_days: float = 5.0,
 ) -> DataFrame:
     """Days of stock cover per stocked product as of a day; low-stock flag at ``low_days`` or fewer."""
-    stock = daily_stock(inventory, F.lit(as_of), F.lit(as_of)).select("product_id", "stock")
+    day = F.struct(F.lit(as_of).alias("lo"), F.lit(as_of).alias("hi"))
+    stock = daily_stock(inventory, day).select("product_id", "stock")
     start = as_of - dt.timedelta(days=lookback_days - 1)
     units = (
         daily_units(current_orders)
