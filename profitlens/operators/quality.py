@@ -229,6 +229,16 @@ class RowCheck:
     where: Column | None = None
 
 
+@dataclass(frozen=True)
+class AggCheck:
+    """A check whose failures are one aggregate over a table (for example a distinct
+    count of unexpected values); fused with the table's row checks."""
+
+    name: str
+    table: str
+    failures: Column
+
+
 @dataclass(frozen=True)
 class TableCheck:
     """A check whose failures come from its own violations DataFrame (uniqueness, ranges...)."""
@@ -241,24 +251,28 @@ class TableCheck:
 
 def quality_report(
     tables: dict[str, DataFrame],
-    checks: Sequence[RowCheck | TableCheck],
+    checks: Sequence[RowCheck | AggCheck | TableCheck],
     warn_if: Callable[[Column], Column] = lambda f: f != 0,
     error_if: Callable[[Column], Column] = lambda f: f != 0,
     thresholds: dict[str, tuple[Callable[[Column], Column], Callable[[Column], Column]]] | None = None,
 ) -> DataFrame:
     """One row per check: ``check_name, failures, should_warn, should_error``.
 
-    Row checks of one table are fused into one ``agg(count_if(...))``.  A check
-    may carry its own (warn_if, error_if) pair in ``thresholds``.
+    Row and aggregate checks of one table are fused into one ``agg(...)``, so
+    the table is read once for all of them.  A check may carry its own
+    (warn_if, error_if) pair in ``thresholds``.
     """
     parts: list[DataFrame] = []
-    by_table: dict[str, list[RowCheck]] = {}
+    by_table: dict[str, list[RowCheck | AggCheck]] = {}
     for chk in checks:
-        if isinstance(chk, RowCheck):
+        if isinstance(chk, (RowCheck, AggCheck)):
             by_table.setdefault(chk.table, []).append(chk)
     for tname, row_checks in by_table.items():
         aggs = []
         for chk in row_checks:
+            if isinstance(chk, AggCheck):
+                aggs.append(chk.failures.cast("bigint").alias(chk.name))
+                continue
             cond = chk.failing if chk.where is None else (chk.where & chk.failing)
             aggs.append(F.count_if(F.coalesce(cond, F.lit(False))).alias(chk.name))
         wide = tables[tname].agg(*aggs)

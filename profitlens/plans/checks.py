@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from profitlens.functions.columns import money, normalized
 from profitlens.operators import quality
 from profitlens.operators.ordering import previous_value
-from profitlens.operators.quality import RowCheck, TableCheck
+from profitlens.operators.quality import AggCheck, RowCheck, TableCheck
 
 DENIED_EVENT_TYPES = ("heartbeat", "test", "debug")
 OPEN_RANGE_END = dt.datetime(9999, 12, 31, tzinfo=dt.timezone.utc)
@@ -172,9 +172,12 @@ def margin_logic_check(kpis: DataFrame) -> DataFrame:
 ACCEPTED_PLATFORMS = ("facebook", "instagram")
 
 
-def kpi_suite_checks() -> list[RowCheck | TableCheck]:
-    """The 32 checks over staged tables and marts, named test_table_column."""
-    checks: list[RowCheck | TableCheck] = []
+def kpi_suite_checks() -> list[RowCheck | AggCheck | TableCheck]:
+    """The 32 checks over staged tables and marts, named test_table_column.
+
+    Everything but the uniqueness checks is fused into one aggregate per table.
+    """
+    checks: list[RowCheck | AggCheck | TableCheck] = []
 
     def nn(t: str, c: str):
         checks.append(RowCheck(f"not_null_{t}_{c}", t, F.col(c).isNull()))
@@ -193,9 +196,10 @@ def kpi_suite_checks() -> list[RowCheck | TableCheck]:
     for c in ("date_day", "publisher_platform"):
         nn("staged_meta_ads", c)
     neg("staged_meta_ads", "spend")
-    checks.append(TableCheck(
+    platform = F.col("publisher_platform")
+    checks.append(AggCheck(
         "accepted_values_staged_meta_ads_publisher_platform", "staged_meta_ads",
-        lambda df: quality.accepted_values(df, "publisher_platform", ACCEPTED_PLATFORMS),
+        F.count_distinct(F.when(platform.isNotNull() & ~platform.isin(*ACCEPTED_PLATFORMS), platform)),
     ))
     nn("staged_tiktok_ads", "date_day")
     neg("staged_tiktok_ads", "spend")
@@ -209,7 +213,10 @@ def kpi_suite_checks() -> list[RowCheck | TableCheck]:
     for c in ("total_net_sales", "total_ad_spend", "facebook_spend", "instagram_spend", "tiktok_spend",
               "mer_total_paid_ads", "mer_facebook", "mer_instagram", "nc_cpa", "ltv_cac_ratio"):
         neg("daily_kpis", c)
-    checks.append(TableCheck("assert_contribution_margin_logic", "daily_kpis", margin_logic_check))
+    checks.append(RowCheck(
+        "assert_contribution_margin_logic", "daily_kpis",
+        (F.col("total_net_sales") <= 0) & (F.col("contribution_margin") > 0),
+    ))
     return checks
 
 
