@@ -189,3 +189,14 @@ def test_pinned_staged_orders_give_the_same_health_table(spark):
     assert "profitlens-pinned" in pinned_model.staged_orders.inputFiles()[0]
     assert plain.exceptAll(pinned).count() == 0 and pinned.exceptAll(plain).count() == 0
     assert ShopModel(spark, data_dir, pin="auto").pin is False  # small landed orders are recomputed
+
+
+def test_orders_without_pii_drops_only_personal_columns(spark):
+    from profitlens.sources.tables import read_table
+
+    data_dir = os.path.join(data_root(), "sf0.001")
+    out = jobs.orders_without_pii(spark, data_dir)
+    landed = read_table(spark, data_dir, "shop_orders")
+    assert out.columns == [c for c in landed.columns if c not in ("customer", "shipping_address", "note")]
+    assert out.count() == landed.select("id").distinct().count()
+    assert out.select("id").distinct().count() == out.count()
