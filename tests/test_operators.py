@@ -196,3 +196,17 @@ def test_rank_products_and_period_growth(spark):
     m = spark.createDataFrame([(1, 10.0), (2, 15.0), (3, 0.0), (4, 5.0)], "m int, x double")
     out = [r.x_growth for r in period_growth(m, "m", "x").orderBy("m").collect()]
     assert out == [None, 0.5, -1.0, None]
+
+
+def test_daily_run_blocks_on_mart_and_key_checks_only():
+    from profitlens.plans.checks import kpi_suite_checks
+    from profitlens.plans.refresh import is_blocking
+
+    names = [c.name for c in kpi_suite_checks()]
+    assert len(names) == 32 and len(set(names)) == 32
+    blocking = {n for n in names if is_blocking(n)}
+    assert "not_null_staged_orders_customer_id" not in blocking  # guest checkout is legitimate
+    assert "accepted_values_staged_meta_ads_publisher_platform" not in blocking
+    assert "not_negative_staged_orders_net_sales" not in blocking
+    assert {"unique_daily_kpis_date_day", "assert_contribution_margin_logic",
+            "not_negative_daily_ad_spend_total_ad_spend", "unique_staged_orders_order_id"} <= blocking
