@@ -198,7 +198,7 @@ def test_rank_products_and_period_growth(spark):
     assert out == [None, 0.5, -1.0, None]
 
 
-def test_daily_run_blocks_on_mart_and_key_checks_only():
+def test_daily_run_blocks_on_mart_and_key_checks_only(spark):
     from profitlens.plans.checks import kpi_suite_checks
     from profitlens.plans.refresh import is_blocking
 
