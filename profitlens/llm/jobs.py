@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profitlens.llm import quality_rules
+from profitlens.llm import mixing, quality_rules
 from profitlens.session import pinned
 
 
@@ -25,3 +25,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = quality_rules.judged(rows, quality_rules.thresholds(quality_rules.sketches(rows)))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.select("doc_id", *(F.col(f"measures.{name}") for name in counts), "base_failed", "kept", "broken_rules")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document go into a mix of sources at weights 1, 2, 3 in turn."""
+    docs = table(spark, data_dir, "documents")
+    rows = docs.select("doc_id", F.col("doc_id").alias("key"), "source", mixing.n_words(F.col("text")).alias("size"))
+    taken = (F.col("copies") * F.col("size")).alias("taken")
+    return mixing.copies(rows).select("doc_id", "size", "source_size", "target", taken, "copies")
