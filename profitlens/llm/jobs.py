@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profitlens.llm import mixing, quality_rules
+from profitlens.llm import decontamination, mixing, quality_rules
 from profitlens.session import pinned
 
 
@@ -33,3 +33,15 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = docs.select("doc_id", F.col("doc_id").alias("key"), "source", mixing.n_words(F.col("text")).alias("size"))
     taken = (F.col("copies") * F.col("size")).alias("taken")
     return mixing.copies(rows).select("doc_id", "size", "source_size", "target", taken, "copies")
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's words inside benchmark passages, the items they come from, and the verdict."""
+    docs = table(spark, data_dir, "documents").select(F.col("doc_id").alias("key"), "text")
+    index = decontamination.build_index(docs)
+    found = decontamination.contamination(index, table(spark, data_dir, "benchmark"))
+    return found.select(
+        F.col("key").alias("doc_id"), "n_words", "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated",
+    )
