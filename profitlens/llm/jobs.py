@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profitlens.llm import decontamination, mixing, quality_rules
+from profitlens.llm import decontamination, mixing, quality_rules, simhash
 from profitlens.session import pinned
 
 
@@ -45,3 +45,11 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated",
     )
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash and the smallest doc_id of its group of near-duplicates."""
+    docs = table(spark, data_dir, "documents")
+    prints = pinned(docs.select(F.col("doc_id").alias("key"), simhash.fingerprints(F.col("text")).alias("print")), "prints")
+    return simhash.near_duplicates(prints).select(
+        F.col("key").alias("doc_id"), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), F.col("component").alias("component_id"))
