@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profitlens.llm import decontamination, mixing, quality_rules, simhash
+from profitlens.llm import decontamination, line_dedup, mixing, quality_rules, simhash
 from profitlens.session import pinned
 
 
@@ -53,3 +53,14 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     prints = pinned(docs.select(F.col("doc_id").alias("key"), simhash.fingerprints(F.col("text")).alias("print")), "prints")
     return simhash.near_duplicates(prints).select(
         F.col("key").alias("doc_id"), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), F.col("component").alias("component_id"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its text after line deduplication, and how many lines went."""
+    docs = table(spark, data_dir, "documents").select(F.col("doc_id").alias("key"), "text")
+    removed = line_dedup.repeated_lines(docs)
+    return docs.join(removed, "key", "left").select(
+        F.col("key").alias("doc_id"),
+        F.coalesce(F.size("removed"), F.lit(0)).cast("long").alias("n_removed"),
+        line_dedup.without(F.col("text"), F.col("removed")).alias("text"),
+    )
