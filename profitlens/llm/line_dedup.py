@@ -20,23 +20,28 @@ from profitlens.session import pinned
 
 #: Lines of fewer words are removed only if they repeat exactly: one word is too much of them.
 NEAR_WORDS = 8
-_HALF = NEAR_WORDS // 2
 
 
 def _lines(rows: DataFrame) -> DataFrame:
-    """Every line with a word: ``key``, ``pos`` (from 0), a 128-bit ``line`` id, and hashes of both its ends."""
-    long_enough = F.substring_index("text", " ", NEAR_WORDS - 1) != F.col("text")
+    """Every line with a word: ``key``, ``pos`` (from 0), a 128-bit ``line`` id and its ``halves``.
+
+    Of two lines that differ in one word, at most one word longer than the other, either
+    the first or the last halves are equal.  What counts as half follows from the number
+    of words of the longer line, which is a line's own or one more; hence four hashes.
+    """
     trimmed = F.btrim("text", F.lit(SPACES))
     single = F.when(F.col("text").rlike(r"[\x09-\x0D]|\x20\x20"), F.regexp_replace("text", r"[\x20\x09-\x0D]+", " ")).otherwise(F.col("text"))
+    halves = [
+        F.expr(f"xxhash64({sign}1, n + {more}, substring_index(text, ' ', {sign}int((n + {more} - 1) / 2)))")
+        for sign in ("", "-") for more in (0, 1)
+    ]
     return (
         rows.select("key", F.posexplode(F.split("text", "\n")).alias("pos", "text"))
         .withColumn("text", trimmed).where("text != ''").withColumn("text", single)
+        .withColumn("n", F.length("text") - F.length(F.replace("text", F.lit(" "), F.lit(""))) + 1)
         .select(
             "key", "pos", F.struct(F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b")).alias("line"),
-            F.when(long_enough, F.array(
-                F.xxhash64(F.lit("first"), F.substring_index("text", " ", _HALF)),
-                F.xxhash64(F.lit("last"), F.substring_index("text", " ", -_HALF)),
-            )).alias("ends"),
+            F.when(F.col("n") >= NEAR_WORDS, F.array(*halves)).alias("halves"),
         )
     )
 
@@ -45,7 +50,8 @@ def _deletions(words: Column) -> Column:
     """Keys of the line (``whole``) and of its variants with one word deleted.
 
     ``s`` keys hold the deleted word's place and everyone else's: lines with equal ones
-    differ in that word only.  ``d`` keys ignore places, as those after a deleted word shift.
+    differ in that word only.  ``d`` keys hold which words follow each other instead, as
+    the places after a deleted word shift.
     """
     small = lambda h: F.pmod(h, F.lit(2**40))  # sums of millions of them fit a long
     total = lambda xs: F.aggregate(xs, F.lit(0).cast("long"), lambda a, x: a + x)
@@ -53,12 +59,14 @@ def _deletions(words: Column) -> Column:
     def keys(w: Column) -> Column:
         n = F.size(w)
         placed = F.transform(w, lambda x, i: small(F.xxhash64(i, x)))
-        plain = F.transform(w, lambda x: small(F.xxhash64(x)))
+        follows = lambda x, y: small(F.xxhash64(F.coalesce(x, F.lit("")), F.coalesce(y, F.lit(""))))
+        plain = F.transform(w, lambda x, i: follows(x, F.get(w, i + 1)))
         key = lambda kind, *parts: F.xxhash64(F.lit(kind), *parts)
         row = lambda whole, k: F.struct(F.lit(whole).alias("whole"), k.alias("variant"))
         replaced = let(placed, lambda xs: let(total(xs), lambda t: F.transform(xs, lambda x, i: row(False, key("s", n, i, t - x)))))
+        bridged = lambda xs, t, x, i: t - x + F.when(i == 0, 0).otherwise(follows(F.get(w, i - 1), F.get(w, i + 1)) - F.get(xs, i - 1))
         removed = let(plain, lambda xs: let(total(xs), lambda t: F.concat(
-            F.array(row(True, key("d", n, t))), F.array_distinct(F.transform(xs, lambda x: row(False, key("d", n - 1, t - x)))))))
+            F.array(row(True, key("d", n, t))), F.transform(xs, lambda x, i: row(False, key("d", n - 1, bridged(xs, t, x, i)))))))
         return F.concat(replaced, removed)
 
     return let(words, keys)
@@ -81,10 +89,10 @@ def within_one_word(left: Column, right: Column) -> Column:
 
 def _near_repeats(rows: DataFrame, distinct: DataFrame) -> DataFrame:
     """Ids of lines that differ by one word from a line that appears earlier."""
-    # one edit leaves the first or the last words alone, so other lines can't have a partner
-    ends = distinct.where("ends is not null").select("line", "first", F.explode("ends").alias("end"))
-    shared = pinned(ends.groupBy("end").count().where("count > 1").select("end"), "line-ends")
-    possible = ends.join(shared, "end", "left_semi").groupBy("line", "first").agg(F.lit(1)).select("line", "first")
+    # lines that share no half with another can't have a partner
+    halves = distinct.where("halves is not null").select("line", "first", F.explode("halves").alias("half"))
+    shared = pinned(halves.groupBy("half").count().where("count > 1").select("half"), "line-halves")
+    possible = halves.join(shared, "half", "left_semi").groupBy("line", "first").agg(F.lit(1)).select("line", "first")
     wanted = possible.groupBy("first.key").agg(F.collect_list(F.struct("first.pos", "line")).alias("wanted"))
     text = let(F.split("text", "\n"), lambda lines: F.transform("wanted", lambda x: F.struct(
         x["line"].alias("line"), x["pos"].alias("pos"), words_of(F.get(lines, x["pos"])).alias("words"))))
@@ -119,7 +127,7 @@ def repeated_lines(rows: DataFrame) -> DataFrame:
     rows = rows.select("key", "text")
     lines = pinned(_lines(rows), "lines")
     distinct = pinned(lines.groupBy("line").agg(
-        F.min(F.struct("key", "pos")).alias("first"), F.count("*").alias("n"), F.first("ends").alias("ends")), "distinct-lines")
+        F.min(F.struct("key", "pos")).alias("first"), F.count("*").alias("n"), F.first("halves").alias("halves")), "distinct-lines")
     near = _near_repeats(rows, distinct).withColumn("near", F.lit(True))
     marked = pinned(
         distinct.select("line", "first", "n").join(near, "line", "left").where("n > 1 or near").select("line", "first", "near"), "marked-lines")
