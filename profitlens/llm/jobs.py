@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profitlens.llm import decontamination, line_dedup, mixing, quality_rules, simhash
+from profitlens.llm import decontamination, language_id, line_dedup, mixing, quality_rules, secret_scan, simhash
 from profitlens.session import pinned
 
 
@@ -64,3 +64,22 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
         F.coalesce(F.size("removed"), F.lit(0)).cast("long").alias("n_removed"),
         line_dedup.without(F.col("text"), F.col("removed")).alias("text"),
     )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    docs = table(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    dictionaries = language_id.samples(docs.where(~held_out))
+    return docs.select("doc_id", held_out.alias("held_out"), language_id.identified(F.col("text"), dictionaries).alias("found")).select(
+        "doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score", "found.sure")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds passwords, keys and tokens, with a digest of the base kinds."""
+    docs = table(spark, data_dir, "documents").select("doc_id", secret_scan.spans(F.col("text")).alias("found"))
+    counts = [
+        F.size(secret_scan.of_kinds(F.col("found"), [rule])).cast("long").alias(f"n_{rule.kind}") for rule in secret_scan.BASE_RULES
+    ]
+    base = secret_scan.listed(secret_scan.of_kinds(F.col("found"), secret_scan.BASE_RULES))
+    return docs.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), secret_scan.listed(F.col("found")).alias("spans"))
