@@ -6,11 +6,13 @@ Every job takes ``(spark, data_dir)`` and covers the whole ``documents`` (or
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profitlens.llm import decontamination, language_id, line_dedup, mixing, quality_rules, secret_scan, simhash
-from profitlens.session import pinned
+from profitlens.llm import decontamination, language_id, line_dedup, mixing, quality_rules, secret_scan, simhash, web_archive
+from profitlens.session import checkpoint_dir, pinned
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -83,3 +85,20 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     base = secret_scan.listed(secret_scan.of_kinds(F.col("found"), secret_scan.BASE_RULES))
     return docs.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), secret_scan.listed(F.col("found")).alias("spans"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str, date: str = "2025-01-01T00:00:00Z") -> DataFrame:
+    """Archive all pages as WARC files in the shared folder, and list what the archives hold.
+
+    A page whose payload appears again on a later page becomes a revisit of the last such page.
+    """
+    uri = lambda key: F.concat(F.lit("urn:page:"), key)
+    page_id = lambda uri: F.substring_index(uri, ":", -1).try_cast("long")
+    pages = table(spark, data_dir, "pages").select(F.col("page_id").alias("key"), "url", F.col("html").cast("binary").alias("payload"))
+    folder = f"{checkpoint_dir(spark).rstrip('/')}/profitlens-archives/{uuid.uuid4().hex}"
+    rows = web_archive.with_revisits(pages)
+    web_archive.write_archives(
+        rows.select(uri(F.col("key")).alias("id"), F.col("url").alias("uri"), "payload", uri(F.col("refers_to")).alias("refers_to")), folder, date)
+    return web_archive.read_archives(spark, folder, payloads=False).select(
+        page_id(F.col("id")).alias("page_id"), "payload_bytes", "payload_digest", F.col("type").alias("record_type"),
+        page_id(F.col("refers_to")).alias("refers_to"), "intact")
