@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profitlens.llm import decontamination, language_id, line_dedup, mixing, quality_rules, secret_scan, simhash, web_archive
+from profitlens.llm import decontamination, language_id, language_model, line_dedup, mixing, quality_rules, secret_scan, simhash, web_archive
 from profitlens.session import checkpoint_dir, pinned
 
 
@@ -102,3 +102,9 @@ def archived_pages(spark: SparkSession, data_dir: str, date: str = "2025-01-01T0
     return web_archive.read_archives(spark, folder, payloads=False).select(
         page_id(F.col("id")).alias("page_id"), "payload_bytes", "payload_digest", F.col("type").alias("record_type"),
         page_id(F.col("refers_to")).alias("refers_to"), "intact")
+
+
+def document_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How usual each document's wording is, by the word pairs of all other documents."""
+    docs = table(spark, data_dir, "documents").select(F.col("doc_id").alias("key"), "text")
+    return language_model.score_documents(docs).withColumnRenamed("key", "doc_id")
