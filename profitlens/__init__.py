@@ -6,4 +6,4 @@ dashboard reports and data-quality checks.  Everything is expressed as
 DataFrame transformations so that Catalyst plans and distributes the work.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

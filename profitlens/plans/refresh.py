@@ -24,11 +24,14 @@ MART_TABLES = ("daily_product_orders", "daily_ad_spend", "daily_kpis")
 
 
 def is_blocking(check_name: str) -> bool:
-    """Checks that stop the run: anything about the marts, the business rule, and the keys
-    of the staged tables.  Findings about raw data (guest orders without a customer,
+    """Checks that stop the run: the keys and rows of the marts, the business rule, and the
+    keys of the staged tables.  Negative amounts are real (refunds can exceed a day's sales,
+    ad networks give credits) and only reported.  Findings about raw data (guest orders without a customer,
     over-discounted orders, unexpected ad platforms) are reported but do not block."""
     if check_name == "assert_contribution_margin_logic":
         return True
+    if check_name.startswith("not_negative_"):
+        return False
     if any(f"_{t}_" in check_name for t in MART_TABLES):
         return True
     return check_name.startswith("unique_") or check_name.endswith(("_order_id", "_order_date", "_date_day"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from profitlens.plans.staging import report_day
 from profitlens.sources import loads
-from profitlens.sources.tables import read_table
+from profitlens.sources.tables import read_landed
 from profitlens.sources.warehouse import Warehouse
 
 META_INSIGHT_COLUMNS = [
@@ -55,7 +55,7 @@ def load_shop_resource(
     spark: SparkSession, data_dir: str, resource: loads.MergeResource, warehouse: Warehouse | None = None
 ) -> DataFrame:
     wh = warehouse or Warehouse.for_source(spark, data_dir)
-    bronze = loads.load_merge(read_table(spark, data_dir, resource.name), wh, resource)
+    bronze = loads.load_merge(read_landed(spark, data_dir, resource.name), wh, resource)
     return _leading_first(bronze, LEADING_COLUMNS.get(resource.name, []))
 
 
@@ -77,18 +77,18 @@ def shop_products_load(spark: SparkSession, data_dir: str, warehouse: Warehouse
 def meta_ads_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Append each Meta load (ad sets, ads, insights) once; return the bronze insights."""
     wh = warehouse or Warehouse.for_source(spark, data_dir)
-    insights = read_table(spark, data_dir, "meta_insights").withColumn(
+    insights = read_landed(spark, data_dir, "meta_insights").withColumn(
         "date_start", F.to_date("date_start")
     ).withColumn("date_stop", F.to_date("date_stop"))
     out = loads.load_append(
         {
-            "meta_adsets": read_table(spark, data_dir, "meta_adsets"),
-            "meta_ads": read_table(spark, data_dir, "meta_ads"),
+            "meta_adsets": read_landed(spark, data_dir, "meta_adsets"),
+            "meta_ads": read_landed(spark, data_dir, "meta_ads"),
             "meta_insights": insights,
         },
         wh,
     )
-    return out["meta_insights"].select(*META_INSIGHT_COLUMNS, "_load_id", "_row_id")
+    return out["meta_insights"].select(*META_INSIGHT_COLUMNS)
 
 
 def tiktok_ads_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -97,15 +97,15 @@ def tiktok_ads_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
     Ad ids stay text: 19-digit ids can exceed the 64-bit range.
     """
     wh = warehouse or Warehouse.for_source(spark, data_dir)
-    reports = read_table(spark, data_dir, "tiktok_reports").withColumn(
+    reports = read_landed(spark, data_dir, "tiktok_reports").withColumn(
         "stat_time_day", report_day(F.col("stat_time_day"))
     )
     out = loads.load_append(
         {
-            "tiktok_adgroups": read_table(spark, data_dir, "tiktok_adgroups"),
-            "tiktok_ads": read_table(spark, data_dir, "tiktok_ads"),
+            "tiktok_adgroups": read_landed(spark, data_dir, "tiktok_adgroups"),
+            "tiktok_ads": read_landed(spark, data_dir, "tiktok_ads"),
             "tiktok_reports": reports,
         },
         wh,
     )
-    return out["tiktok_reports"].select(*TIKTOK_REPORT_COLUMNS, "_load_id", "_row_id")
+    return out["tiktok_reports"].select(*TIKTOK_REPORT_COLUMNS)

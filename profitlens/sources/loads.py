@@ -186,33 +186,26 @@ SHOP_CUSTOMERS = MergeResource("shop_customers", CUSTOMER_HINTS)
 SHOP_PRODUCTS = MergeResource("shop_products", PRODUCT_HINTS)
 
 
-def _written_until(wh: Warehouse, table: str) -> int | None:
-    """Landing time (epoch microseconds) of the newest load written to ``table``, from its
-    folder tags.
-
-    Every appended folder is tagged with the newest ``loaded_at`` it holds, in
-    the same commit as the data, so the mark can never run ahead of the data.
-    """
-    tags = [int(t) for t in wh.tags(table) if t.isdigit()]
-    return max(tags) if tags else None
+def _load_sizes(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("loaded_at").agg(F.count("*").alias("n"))
 
 
-def _new_loads(wh: Warehouse, table: str, landed: DataFrame) -> DataFrame:
-    """Landed rows of loads not yet written to ``table``.
+def _new_loads(landed: DataFrame, written: DataFrame | None) -> DataFrame:
+    """Landed rows of the loads that are new, or have grown since they were written.
 
-    Loads land in ``loaded_at`` order, so the new ones are those after the
-    newest written load: a plain filter that Parquet pushes into the scan and
-    uses to skip row groups of older loads, instead of a join against every
-    load ever written.
+    ``written`` has ``loaded_at`` and the number of rows ``n`` of each written load.
+    Loads are compared one by one, so one that lands late, or in two parts, isn't
+    missed.  The oldest of them bounds the scan, which skips the row groups before it.
     """
-    mark = _written_until(wh, table)
-    return landed if mark is None else landed.where(F.col("loaded_at") > F.timestamp_micros(F.lit(mark)))
-
-
-def _stage_loads(wh: Warehouse, table: str, df: DataFrame, batch: DataFrame) -> str:
-    """Stage ``df`` for ``table`` tagged with the newest ``loaded_at`` of ``batch``."""
-    micros = batch.agg(F.max(F.unix_micros("loaded_at"))).first()[0]
-    return wh.stage(df, table, tag=str(micros))
+    if written is None:
+        return landed
+    known = written.groupBy(F.col("loaded_at").alias("known")).agg(F.max("n").alias("had"))
+    new = _load_sizes(landed).join(known, F.col("loaded_at") == F.col("known"), "left").where(F.col("n") > F.coalesce("had", F.lit(0)))
+    oldest = new.agg(F.min("loaded_at").alias("t"), F.unix_micros(F.min("loaded_at")).alias("micros")).first()
+    if oldest.t is None:
+        return landed.limit(0)
+    late = landed.where(F.col("loaded_at") >= F.timestamp_micros(F.lit(oldest.micros)))
+    return late.join(new.select("loaded_at"), "loaded_at", "left_semi")
 
 
 def load_merge(landed: DataFrame, wh: Warehouse, res: MergeResource) -> DataFrame:
@@ -226,7 +219,8 @@ def load_merge(landed: DataFrame, wh: Warehouse, res: MergeResource) -> DataFram
     """
     ledger = f"_loads_{res.name}"
     state = wh.read_state(res.name)
-    batch = incremental(_new_loads(wh, ledger, landed), res.cursor, res.initial_cursor)
+    fresh_loads = _new_loads(landed, wh.read(ledger) if wh.exists(ledger) else None)
+    batch = incremental(fresh_loads, res.cursor, res.initial_cursor)
     identity = [res.key, *res.order]
     if batch.isEmpty():
         if not wh.exists(res.name):
@@ -256,7 +250,7 @@ def load_merge(landed: DataFrame, wh: Warehouse, res: MergeResource) -> DataFram
             folder = wh.stage(children, child_name, partition_by=["_part"])
             written = {p: f"{folder}/_part={p}" for p in touched}
             parts[child_name] = {p: (f if fs.exists(wh.spark, f) else None) for p, f in written.items()}
-    loads_done = _stage_loads(wh, ledger, batch.select("loaded_at").distinct(), batch)
+    loads_done = wh.stage(_load_sizes(fresh_loads), ledger)
     wh.commit(parts=parts)
     wh.commit(append={ledger: loads_done})
     top = batch.agg(F.date_format(F.max(res.cursor), "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")).first()[0]
@@ -268,15 +262,21 @@ def load_merge(landed: DataFrame, wh: Warehouse, res: MergeResource) -> DataFram
 def load_append(tables: dict[str, DataFrame], wh: Warehouse) -> dict[str, DataFrame]:
     """Append each landed load of every table exactly once; return the bronze tables.
 
-    A table's own ``loaded_at`` values say which loads it holds, so each table
-    is committed on its own and a repeated run appends only what is missing.
+    A table's own rows say which loads it holds, so each table is committed on its
+    own and a repeated run appends only what is missing.  Of a load that has grown,
+    the rows that the table doesn't have yet are appended, repeats counted.
     """
     out = {}
     for name, landed in tables.items():
         bronze = f"bronze_{name}"
-        batch = _new_loads(wh, bronze, landed)
+        held = wh.read(bronze) if wh.exists(bronze) else None
+        batch = _new_loads(landed, None if held is None else _load_sizes(held))
+        if held is not None:
+            same = [F.col(c) if c in held.columns else F.lit(None).cast(landed.schema[c].dataType).alias(c) for c in landed.columns]
+            batch = batch.select(landed.columns).exceptAll(
+                held.join(batch.select("loaded_at").distinct(), "loaded_at", "left_semi").select(*same))
         if not batch.isEmpty():
             stamped = with_lineage(batch, [c for c in batch.columns if c != "loaded_at"])
-            wh.commit(append={bronze: _stage_loads(wh, bronze, stamped, batch)})
+            wh.commit(append={bronze: wh.stage(stamped, bronze)})
         out[name] = wh.read(bronze) if wh.exists(bronze) else with_lineage(landed, ["loaded_at"]).limit(0)
     return out

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from profitlens.schemas import RAW_TABLES
 from profitlens.session import use_utc
@@ -26,6 +27,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one landed table with its explicit types, and any column that later loads have added.
+
+    Rows of earlier loads have NULL there.
+    """
+    use_utc(spark)
+    known = read_table(spark, data_dir, name).schema
+    landed = spark.read.option("mergeSchema", True).parquet(table_path(data_dir, name)).schema
+    added = [field for field in landed.fields if field.name not in known.names]
+    return spark.read.schema(StructType(known.fields + added)).parquet(table_path(data_dir, name))
+
+
 class Source:
     """Lazy access to the landed tables of one folder: ``Source(spark, dir).shop_orders``."""
 

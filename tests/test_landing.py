@@ -112,3 +112,12 @@ def test_union_of_sharded_tables_by_pattern(spark):
     assert catalog.tables_matching(spark, folder, "%", exclude="other") == [
         "events_shard_0", "events_shard_1", "events_shard_2"
     ]
+
+
+def test_csv_export_keeps_every_text(spark, tmp_path):
+    titles = [None, "", " outer ", "two\nlines", "a\r\nb", 'q"uo"te', "back\\slash\\", ",", "\\\"", "null"]
+    df = spark.createDataFrame(list(enumerate(titles)), "id int, title string")
+    out = export.export_csv(spark, {"titles": df}, str(tmp_path))
+    folder = out.schema["table_name"].metadata["export_folder"]
+    back = export.read_csv_export(spark, f"{folder}/titles", df.schema)
+    assert sorted((r.id, r.title) for r in back.collect()) == list(enumerate(titles))

@@ -159,7 +159,35 @@ def test_new_loads_are_found_by_a_filter_pushed_into_the_scan(spark):
     landed = read_table(spark, data_dir, "meta_insights")
     first = sorted(r.loaded_at for r in landed.select("loaded_at").distinct().collect())
     loads.load_append({"meta_insights": landed.where(F.col("loaded_at") <= F.lit(first[3]))}, wh)
-    pending = loads._new_loads(wh, "bronze_meta_insights", read_table(spark, data_dir, "meta_insights"))
+    pending = loads._new_loads(read_table(spark, data_dir, "meta_insights"), loads._load_sizes(wh.read("bronze_meta_insights")))
     plan = pending._jdf.queryExecution().executedPlan().toString()
-    assert "GreaterThan(loaded_at" in plan
+    assert "GreaterThanOrEqual(loaded_at" in plan
     assert pending.count() == landed.where(F.col("loaded_at") > F.lit(first[3])).count()
+
+
+def test_split_and_late_loads_equal_one_full_load(spark):
+    """A load that arrives in two parts, and one that arrives after newer ones, lose no rows."""
+    schema = "id long, updated_at timestamp, loaded_at timestamp, v string"
+    rows = [(1, _t(1), _t(1), "a"), (1, _t(1), _t(1), "a"), (2, _t(1), _t(1), "b"), (3, _t(2), _t(2), "c"), (4, _t(3), _t(3), "d"), (2, _t(3), _t(3), "e")]
+    steps = [[0, 4], [0, 1, 4, 5], [0, 1, 2, 4, 5], [0, 1, 2, 3, 4, 5], [0, 1, 2, 3, 4, 5]]
+    merged, appended, full = _wh(spark), _wh(spark), spark.createDataFrame(rows, schema)
+    res = loads.MergeResource("late")
+    for step in steps:
+        landed = spark.createDataFrame([rows[i] for i in step], schema)
+        bronze = loads.load_merge(landed, merged, res)
+        history = loads.load_append({"late": landed}, appended)["late"]
+    assert {r.id: r.v for r in bronze.collect()} == {1: "a", 2: "e", 3: "c", 4: "d"}
+    same = history.select(full.columns)
+    assert same.exceptAll(full).count() == 0 and full.exceptAll(same).count() == 0
+
+
+def test_a_column_added_by_a_later_load_reaches_the_customers_table(spark, tmp_path):
+    landed = read_table(spark, os.path.join(data_root(), "sf0.001"), "shop_customers").where('id is not null')
+    folder = tmp_path / "shop_customers.parquet"
+    landed.where("id % 2 = 0").write.parquet(str(folder / "load1"))
+    landed.where("id % 2 = 1").withColumn("tier", F.lit("gold")).write.parquet(str(folder / "load2"))
+    for load in ("load1", "load2"):  # one folder of files, as loads land
+        for file in (folder / load).glob("part-*"):
+            file.rename(folder / f"{load}-{file.name}")
+    out = ingest.shop_customers_load(spark, str(tmp_path), _wh(spark))
+    assert {(r.id % 2, r.tier) for r in out.select("id", "tier").collect()} == {(0, None), (1, "gold")}

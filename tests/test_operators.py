@@ -208,5 +208,5 @@ def test_daily_run_blocks_on_mart_and_key_checks_only(spark):
     assert "not_null_staged_orders_customer_id" not in blocking  # guest checkout is legitimate
     assert "accepted_values_staged_meta_ads_publisher_platform" not in blocking
     assert "not_negative_staged_orders_net_sales" not in blocking
-    assert {"unique_daily_kpis_date_day", "assert_contribution_margin_logic",
-            "not_negative_daily_ad_spend_total_ad_spend", "unique_staged_orders_order_id"} <= blocking
+    assert "not_negative_daily_ad_spend_total_ad_spend" not in blocking  # ad networks give credits
+    assert {"unique_daily_kpis_date_day", "assert_contribution_margin_logic", "unique_staged_orders_order_id"} <= blocking
