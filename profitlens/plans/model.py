@@ -20,10 +20,6 @@ from profitlens.sources.tables import Source
 
 ORDER_EXTRAS = ("total_price", "landing_site", "referring_site", "source_name", "created_at")
 
-# Landed orders above this size are worth writing once as slim staged rows
-# rather than deduplicating them again in every branch of a job.
-PIN_THRESHOLD_BYTES = 256 * 1024 * 1024
-
 
 class ShopModel:
     """Derived tables over one folder of landed tables.
@@ -33,21 +29,17 @@ class ShopModel:
     folder (``profitlens.session.pinned``).  Jobs that read orders along many
     branches (the health table, the period reports, the quality suite) then
     shuffle the landed order versions once instead of once per branch, and
-    every branch restarts from reliable storage.  ``pin="auto"`` pins only when
-    the landed orders are at least ``PIN_THRESHOLD_BYTES``: below that a second
-    deduplication costs less than the extra write.
+    every branch restarts from reliable storage.
     """
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, assumptions: Assumptions = DEFAULTS, pin: bool | str = False
+        self, spark: SparkSession, data_dir: str, assumptions: Assumptions = DEFAULTS, pin: bool = False
     ):
         self.spark = spark
         self.data_dir = data_dir
         self.source = Source(spark, data_dir)
         self.a = assumptions
-        if pin == "auto":
-            pin = self.source.size_bytes("shop_orders") >= PIN_THRESHOLD_BYTES
-        self.pin = bool(pin)
+        self.pin = pin
 
     # Current versions -------------------------------------------------------
     @cached_property

@@ -19,14 +19,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def size_bytes(spark: SparkSession, path: str) -> int:
-    """Total bytes of the files under ``path`` (0 when it does not exist)."""
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return 0
-    return int(fs.getContentSummary(p).getLength())
-
-
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())

@@ -53,12 +53,6 @@ class Source:
             raise KeyError(f"no location configured for environment {env!r}")
         return cls(spark, locations[env])
 
-    def size_bytes(self, name: str) -> int:
-        """Bytes of a landed table on storage."""
-        from profitlens.sources import fs
-
-        return fs.size_bytes(self.spark, table_path(self.data_dir, name))
-
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 

@@ -26,9 +26,10 @@ ORDER_STREAM_COLUMNS = [
 ]
 
 
-def _read_stream(spark: SparkSession, data_dir: str, name: str, schema, max_files: int = 1) -> DataFrame:
+def _read_stream(spark: SparkSession, data_dir: str, name: str, schema, max_files: int = 1000) -> DataFrame:
     """Stream the landed files of table ``name`` in ``data_dir``: ``<name>.parquet`` is either
-    a folder that receives one file per load or a single file."""
+    a folder that receives files per load or a single file.  A backlog is read ``max_files``
+    files at a time."""
     use_utc(spark)
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
     folder = table_path(data_dir, name)

@@ -188,7 +188,6 @@ def test_pinned_staged_orders_give_the_same_health_table(spark):
     pinned = pinned_model.daily_health
     assert "profitlens-pinned" in pinned_model.staged_orders.inputFiles()[0]
     assert plain.exceptAll(pinned).count() == 0 and pinned.exceptAll(plain).count() == 0
-    assert ShopModel(spark, data_dir, pin="auto").pin is False  # small landed orders are recomputed
 
 
 def test_orders_without_pii_drops_only_personal_columns(spark):
