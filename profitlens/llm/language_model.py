@@ -22,9 +22,21 @@ from pyspark.sql import functions as F
 from profitlens.session import pinned
 
 DISCOUNT = 0.4
-ASKED = "block long, part int, grams binary, counts binary"
-ANSWERED = "block long, part int, places binary, totals binary"
-_LOW = np.uint64((1 << 48) - 1)
+ASKED = "block long, part int, n int, grams binary, counts binary"
+ANSWERED = "block long, part int, n int, places binary, totals binary"
+
+
+def pack(numbers: np.ndarray) -> bytes:
+    """Non-negative numbers in as few bytes each as the largest needs."""
+    width = max(1, (int(numbers.max(initial=0)).bit_length() + 7) // 8)
+    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
+
+
+def unpack(data: bytes, n: int) -> np.ndarray:
+    wide = np.zeros((n, 8), np.uint8)
+    if n:
+        wide[:, :len(data) // n] = np.frombuffer(data, np.uint8).reshape(n, -1)
+    return wide.view("<u8").ravel()
 
 
 class Block:
@@ -49,7 +61,7 @@ class Block:
         self.grams, self.number = np.unique(np.concatenate([g[at] for g, at in zip(grams, self.at)]), return_inverse=True)
 
     def parts(self, n_parts: int) -> np.ndarray:
-        return ((self.grams >> np.uint64(48)) % np.uint64(n_parts)).astype(np.int64)
+        return (self.grams % np.uint64(n_parts)).astype(np.int64)
 
     def scores(self, totals: np.ndarray, n_words: int) -> np.ndarray:
         """The mean log10 score of each document's words; NaN without words."""
@@ -74,7 +86,7 @@ class Block:
             return np.bincount(self.doc, score, len(self.lengths)) / self.lengths
 
 
-def score_documents(docs: DataFrame, order: int = 2, block_texts: int = 256, part_words: int = 2_000_000) -> DataFrame:
+def score_documents(docs: DataFrame, order: int = 2, block_texts: int = 1024, part_words: int = 2_000_000) -> DataFrame:
     """``key``, ``n_words`` and ``score`` for rows of (``key`` long, ``text``).
 
     ``score`` is the mean log10 score of a word, higher for more usual text; null
@@ -91,9 +103,9 @@ def score_documents(docs: DataFrame, order: int = 2, block_texts: int = 256, par
         found = []
         for part in np.unique(parts):
             mine = parts == part
-            short = block.grams[mine].view(np.uint8).reshape(-1, 8)[:, :6]  # the part and 48 bits tell n-grams apart
-            found.append((rows["block"].iloc[0], part, short.tobytes(), counts[mine].astype(np.int32).tobytes()))
-        return pd.DataFrame(found, columns=["block", "part", "grams", "counts"])
+            short = np.diff(block.grams[mine] >> np.uint64(16), prepend=np.uint64(0))  # the part and 48 bits tell n-grams apart
+            found.append((rows["block"].iloc[0], part, len(short), pack(short), pack(counts[mine])))
+        return pd.DataFrame(found, columns=["block", "part", "n", "grams", "counts"])
 
     def ask_all(batches):
         left = None
@@ -107,24 +119,23 @@ def score_documents(docs: DataFrame, order: int = 2, block_texts: int = 256, par
             yield ask(left)
 
     def answer(asked: pd.DataFrame) -> pd.DataFrame:
-        lists = [np.frombuffer(g, np.uint8).reshape(-1, 6) for g in asked["grams"]]
-        wide = np.zeros((sum(map(len, lists)), 8), np.uint8)
-        wide[:, :6] = np.concatenate(lists)
-        _, number = np.unique(wide.view(np.uint64).ravel(), return_inverse=True)
-        totals = np.bincount(number, np.concatenate([np.frombuffer(c, np.int32) for c in asked["counts"]]))[number].astype(np.int64)
+        lists = [np.cumsum(unpack(g, n)) for g, n in zip(asked["grams"], asked["n"])]
+        _, number = np.unique(np.concatenate(lists), return_inverse=True)
+        counts = np.concatenate([unpack(c, n) for c, n in zip(asked["counts"], asked["n"])])
+        totals = np.bincount(number, counts)[number].astype(np.int64)
         found, begin = [], 0
-        for block, part, grams in zip(asked["block"], asked["part"], lists):
-            mine = totals[begin:begin + len(grams)]
-            begin += len(grams)
+        for block, part, n in zip(asked["block"], asked["part"], asked["n"]):
+            mine = totals[begin:begin + n]
+            begin += n
             places = np.flatnonzero(mine > 1)
-            found.append((block, part, places.astype(np.int32).tobytes(), mine[places].tobytes()))
-        return pd.DataFrame(found, columns=["block", "part", "places", "totals"])
+            found.append((block, part, len(places), pack(np.diff(places, prepend=0)), pack(mine[places])))
+        return pd.DataFrame(found, columns=["block", "part", "n", "places", "totals"])
 
     def score(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         block = Block(list(rows["text"]), order)
         totals, parts = np.ones(len(block.grams), np.int64), block.parts(n_parts)
-        for part, places, counts in zip(answers["part"], answers["places"], answers["totals"]):
-            totals[np.flatnonzero(parts == part)[np.frombuffer(places, np.int32)]] = np.frombuffer(counts, np.int64)
+        for part, n, places, counts in zip(answers["part"], answers["n"], answers["places"], answers["totals"]):
+            totals[np.flatnonzero(parts == part)[np.cumsum(unpack(places, n)).astype(np.int64)]] = unpack(counts, n)
         return pd.DataFrame({"key": rows["key"].astype("Int64"), "n_words": block.lengths, "score": block.scores(totals, n_words)})
 
     answers = blocks.mapInPandas(ask_all, ASKED).groupBy("part").applyInPandas(answer, ANSWERED)
