@@ -88,31 +88,28 @@ def within_one_word(left: Column, right: Column) -> Column:
 
 
 def _near_repeats(rows: DataFrame, distinct: DataFrame) -> DataFrame:
-    """Ids of lines that differ by one word from a line that appears earlier."""
+    """First places of lines that differ by one word from a line that appears earlier."""
     # lines that share no half with another can't have a partner
-    halves = distinct.where("halves is not null").select("line", "first", F.explode("halves").alias("half"))
+    halves = distinct.where("halves is not null").select("first", F.explode("halves").alias("half"))
     shared = pinned(halves.groupBy("half").count().where("count > 1").select("half"), "line-halves")
-    possible = halves.join(shared, "half", "left_semi").groupBy("line", "first").agg(F.lit(1)).select("line", "first")
-    wanted = possible.groupBy("first.key").agg(F.collect_list(F.struct("first.pos", "line")).alias("wanted"))
-    text = let(F.split("text", "\n"), lambda lines: F.transform("wanted", lambda x: F.struct(
-        x["line"].alias("line"), x["pos"].alias("pos"), words_of(F.get(lines, x["pos"])).alias("words"))))
+    possible = halves.join(shared, "half", "left_semi").select("first").distinct()
+    wanted = possible.groupBy("first.key").agg(F.collect_list("first.pos").alias("wanted"))
+    text = let(F.split("text", "\n"), lambda lines: F.transform("wanted", lambda pos: F.struct(
+        pos.alias("pos"), words_of(F.get(lines, pos)).alias("words"))))
     lines = pinned(
-        rows.join(wanted, "key").select("key", F.explode(text).alias("x"))
-        .select("x.line", F.struct("key", "x.pos").alias("first"), "x.words"), "near-lines")
+        rows.join(wanted, "key").select("key", F.explode(text).alias("x")).select(F.struct("key", "x.pos").alias("first"), "x.words"),
+        "near-lines")
 
-    variants = lines.select("line", "first", F.explode(_deletions(F.col("words"))).alias("v")).select("line", "first", "v.*")
+    variants = lines.select("first", F.explode(_deletions(F.col("words"))).alias("v")).select("first", "v.*")
     # of lines that are variants of each other's, the earliest; of a whole line, the line itself
     groups = variants.groupBy("variant").agg(
-        F.min(F.struct("first", "line")).alias("low"), F.max("first").alias("high"),
-        F.min(F.when(F.col("whole"), F.struct("first", "line"))).alias("whole_low"),
-    ).where(F.col("low.first") != F.col("high"))
-    met = variants.join(pinned(groups, "line-groups"), "variant")
-    pairs = met.select("line", "first", F.explode(F.array_distinct(F.array("low", "whole_low"))).alias("other")).where(
-        F.col("other.first") < F.col("first")).select("line", F.col("other.line").alias("earlier")).distinct()
-    words = lines.select("line", "words")
+        F.min("first").alias("low"), F.max("first").alias("high"), F.min(F.when(F.col("whole"), F.col("first"))).alias("whole_low"),
+    ).where("low != high").drop("high")
+    met = variants.select("variant", "first").join(pinned(groups, "line-groups"), "variant")
+    pairs = met.select("first", F.explode(F.array_distinct(F.array("low", "whole_low"))).alias("earlier")).where("earlier < first").distinct()
     return (
-        pairs.join(words, "line").join(words.select(F.col("line").alias("earlier"), F.col("words").alias("other")), "earlier")
-        .where(within_one_word(F.col("words"), F.col("other"))).select("line").distinct()
+        pairs.join(lines, "first").join(lines.select(F.col("first").alias("earlier"), F.col("words").alias("other")), "earlier")
+        .where(within_one_word(F.col("words"), F.col("other"))).select("first").distinct()
     )
 
 
@@ -130,7 +127,7 @@ def repeated_lines(rows: DataFrame) -> DataFrame:
         F.min(F.struct("key", "pos")).alias("first"), F.count("*").alias("n"), F.first("halves").alias("halves")), "distinct-lines")
     near = _near_repeats(rows, distinct).withColumn("near", F.lit(True))
     marked = pinned(
-        distinct.select("line", "first", "n").join(near, "line", "left").where("n > 1 or near").select("line", "first", "near"), "marked-lines")
+        distinct.select("line", "first", "n").join(near, "first", "left").where("n > 1 or near").select("line", "first", "near"), "marked-lines")
     again = F.col("near").isNotNull() | (F.struct("key", "pos") != F.col("first"))
     return lines.select("key", "pos", "line").join(marked, "line").where(again).groupBy("key").agg(F.collect_list("pos").alias("removed"))
 
