@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from profitlens.llm.rows import SPACES, let, words_of
+from profitlens.session import pinned
 
 WINDOW = 8
 GROUP = ("lang", "source")
@@ -179,5 +180,5 @@ def filter_documents(docs: DataFrame) -> DataFrame:
     judged alike.  An empty table stays empty.
     """
     packed = docs.select(F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("row"), "text", "lang", "source")
-    limits = thresholds(sketches(measured(packed.drop("row"))))
-    return judged(measured(packed), limits).where("kept").select("row.*")
+    rows = pinned(measured(packed).drop("text"), "measured-documents")  # each text is measured once
+    return judged(rows, thresholds(sketches(rows))).where("kept").select("row.*")
