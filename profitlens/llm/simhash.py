@@ -118,7 +118,8 @@ def linked(prints: DataFrame, radius: int = 4, bucket_size: int = 1000) -> DataF
         "buckets",
     )
     small = buckets.where(F.size("members") <= bucket_size).select(F.explode(_links_within(radius)("members")).alias("link")).select("link.*")
-    crowded = buckets.where(F.size("members") > bucket_size).select("table", "bits")
+    # few or none: written by themselves, so that their true size decides how they are joined
+    crowded = pinned(buckets.where(F.size("members") > bucket_size).select("table", "bits"), "crowded-buckets")
     members = prints.select("print", tables.alias("t")).select("print", "t.*").join(crowded, ["table", "bits"], "left_semi")
     return small.unionAll(_links_of_crowded(members.select("print").distinct(), radius))
 
