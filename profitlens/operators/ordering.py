@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from profitlens.session import checkpoint_dir
+
 
 def previous_value(
     df: DataFrame, order: Sequence[str], value: str, name: str = "previous_value", partitions: int | None = None
@@ -22,6 +24,7 @@ def previous_value(
     """Add ``name``: ``value`` of the preceding row in the global order ``order`` (NULL for the first)."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_dir(df.sparkSession)  # on one machine this sets a folder if there is none
     ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
     within = Window.partitionBy("_range").orderBy(*order)
     last_per_range = ranged.groupBy("_range").agg(F.max_by(value, F.struct(*order)).alias("_last"))

@@ -6,6 +6,8 @@ days and cart days are all UTC calendar dates.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
@@ -46,18 +48,24 @@ def use_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared folder the cluster names for checkpoints, if any."""
+def _named_checkpoint_dir(spark: SparkSession) -> str | None:
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        return configured
-    current = spark.sparkContext.getCheckpointDir()
-    return current or None
+    return configured or spark.sparkContext.getCheckpointDir() or None
+
+
+def checkpoint_dir(spark: SparkSession) -> str | None:
+    """The shared folder the cluster names for checkpoints, if any.
+
+    Where Spark runs in this process alone, a new temporary folder serves instead.
+    """
+    if _named_checkpoint_dir(spark) is None and spark.sparkContext.master.split("[")[0] == "local":
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="profitlens-"))
+    return _named_checkpoint_dir(spark)
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Return the session's checkpoint folder, setting ``fallback`` only when none is set."""
-    existing = checkpoint_dir(spark)
+    existing = _named_checkpoint_dir(spark)
     if existing:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(existing)
