@@ -19,15 +19,15 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from profitlens.llm.rows import with_row_ids
+from profitlens.llm.rows import packed, text_id
 from profitlens.session import pinned
 
 #: Lower-cases A-Z and turns every ASCII character that is no letter or digit into a space.
 WORD_BYTES = bytes(
     b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in bytes(range(256)).lower()
 )
-INDEX = "keys array<long>, starts binary, terms binary, offsets binary, places binary"
-MATCHES = "key long, item_id long, kind string, first long, last long"
+INDEX = "keys array<{key}>, starts binary, terms binary, offsets binary, places binary"
+MATCHES = "key {key}, item_id long, kind string, first long, last long"
 
 
 def words(text: str | None) -> list[bytes]:
@@ -58,14 +58,14 @@ def _segment(keys: list[int], texts: list[list[bytes]]) -> dict:
 
 
 def build_index(rows: DataFrame, segment_words: int = 1_000_000) -> DataFrame:
-    """The stored index of ``rows`` with columns ``key`` (long, may be null) and ``text``.
+    """The stored index of ``rows`` with columns ``key`` (of any type, may be null) and ``text``.
 
     A segment ends once it has ``segment_words`` words; a longer text has one of its own.
     """
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("keys", pa.list_(pa.int64())), *((n, pa.binary()) for n in ("starts", "terms", "offsets", "places"))])
         keys, texts, size = [], [], 0
         for batch in batches:
+            schema = pa.schema([("keys", pa.list_(batch.schema.field(0).type)), *((n, pa.binary()) for n in ("starts", "terms", "offsets", "places"))])
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 keys.append(key)
                 texts.append(words(text.as_py()))
@@ -76,7 +76,11 @@ def build_index(rows: DataFrame, segment_words: int = 1_000_000) -> DataFrame:
         if keys:
             yield pa.RecordBatch.from_pylist([_segment(keys, texts)], schema=schema)
 
-    return pinned(rows.select("key", "text").mapInArrow(build, INDEX), "word-index")
+    return pinned(rows.select("key", "text").mapInArrow(build, INDEX.format(key=rows.schema["key"].dataType.simpleString())), "word-index")
+
+
+def _key_type(index: DataFrame) -> str:
+    return index.schema["keys"].dataType.elementType.simpleString()
 
 
 class Segment:
@@ -157,8 +161,9 @@ def _searcher(block: list[tuple[int | None, list[bytes]]], window: int, near_ter
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         phrases = [(item, _windows(w, window)) for item, w in block]
         rare = [(item, hashes(sorted(set(w), key=lambda t: (-len(t), t))[:near_terms])) for item, w in block]
-        schema = pa.schema([("key", pa.int64()), ("item_id", pa.int64()), ("kind", pa.string()), ("first", pa.int64()), ("last", pa.int64())])
         for batch in batches:
+            schema = pa.schema([
+                ("key", batch.schema.field("keys").type.value_type), ("item_id", pa.int64()), ("kind", pa.string()), ("first", pa.int64()), ("last", pa.int64())])
             for row in batch.to_pylist():
                 segment, out = Segment(row), []
                 for item, grid in phrases:
@@ -193,8 +198,9 @@ def matches(index: DataFrame, items: DataFrame, window: int = 13, near_terms: in
     words match nothing.  The items go to the executors in blocks of ``block_words``
     words, so their memory is bounded however many there are.
     """
-    found = [index.mapInArrow(_searcher(block, window, near_terms, span), MATCHES) for block in _blocks(items, block_words)]
-    out = index.sparkSession.createDataFrame([], MATCHES)
+    schema = MATCHES.format(key=_key_type(index))
+    found = [index.mapInArrow(_searcher(block, window, near_terms, span), schema) for block in _blocks(items, block_words)]
+    out = index.sparkSession.createDataFrame([], schema)
     for part in found:
         out = out.unionAll(part)
     return out
@@ -204,11 +210,12 @@ def sizes(index: DataFrame) -> DataFrame:
     """``key`` and ``n_words`` of every indexed document."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            key = batch.schema.field("keys").type.value_type
             for row in batch.to_pylist():
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(row["keys"], pa.int64()), pa.array(np.diff(np.frombuffer(row["starts"], np.int32)).astype(np.int64) - 1)], ["key", "n_words"])
+                    [pa.array(row["keys"], key), pa.array(np.diff(np.frombuffer(row["starts"], np.int32)).astype(np.int64) - 1)], ["key", "n_words"])
 
-    return index.select("keys", "starts").mapInArrow(read, "key long, n_words long")
+    return index.select("keys", "starts").mapInArrow(read, f"key {_key_type(index)}, n_words long")
 
 
 def covered(spans: Column) -> Column:
@@ -224,7 +231,7 @@ def contamination(index: DataFrame, items: DataFrame, one_in: int = 20) -> DataF
     """For every indexed document: key, n_words, n_hit, items (ids, sorted as strings) and contaminated.
 
     A document is contaminated if at least one in ``one_in`` of its words lies inside
-    a benchmark passage.  Keys must be unique.  An item without an id
+    a benchmark passage.  Documents may share a key if their texts are equal.  An item without an id
     counts towards ``n_hit`` but isn't listed.
     """
     found = matches(index, items).groupBy("key").agg(
@@ -246,7 +253,7 @@ def remove_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     Needs column ``text``.  Null and empty texts stay; repeated rows are judged alike;
     without items or documents nothing goes.
     """
-    rows = with_row_ids(docs, "documents")
-    index = build_index(rows.select(F.col("row_id").alias("key"), F.col("row.text").alias("text")))
-    bad = contamination(index, items).where("contaminated").select(F.col("key").alias("row_id"))
-    return rows.join(bad, "row_id", "left_anti").select("row.*")
+    rows = packed(docs).withColumn("id", text_id(F.col("row.text")))
+    index = build_index(rows.select(F.col("id").alias("key"), F.col("row.text").alias("text")))
+    bad = contamination(index, items).where("contaminated").select(F.col("key").alias("id")).distinct()
+    return rows.join(pinned(bad, "contaminated-texts"), "id", "left_anti").select("row.*")

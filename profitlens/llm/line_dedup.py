@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from profitlens.llm.rows import SPACES, let, with_row_ids, words_of
+from profitlens.llm.rows import SPACES, let, one_of_each, words_of
 from profitlens.session import pinned
 
 #: Lines of fewer words are removed only if they repeat exactly: one word is too much of them.
@@ -143,11 +143,10 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """Documents without their repeated lines; the columns stay, and ``n_chars`` follows the text.
 
     Needs ``doc_id`` and ``text``.  The earliest line is that of the smallest ``doc_id``
-    (null first; repeated rows in any order).  A document whose lines with words all
-    went is left out; one that never had any stays as it is.
+    (null first).  A document whose lines with words all went is left out; one that
+    never had any stays as it is.  Of rows with equal ``doc_id`` and text one stays.
     """
-    rows = with_row_ids(docs, "documents")
-    keyed = rows.select("row", F.struct(F.col("row.doc_id").alias("doc_id"), "row_id").alias("key"))
+    keyed = one_of_each(docs).withColumnRenamed("id", "key")
     removed = repeated_lines(keyed.select("key", F.col("row.text").alias("text")))
     text = F.col("text")
     joined = keyed.join(removed, "key", "left").withColumn("text", without(F.col("row.text"), F.col("removed")))

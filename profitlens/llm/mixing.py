@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from profitlens.llm.rows import with_row_ids
+from profitlens.llm.rows import one_of_each, with_ids
 from profitlens.session import pinned
 
 
@@ -90,12 +90,12 @@ def mix_documents(docs: DataFrame, seed: int = 42) -> DataFrame:
 
     Needs ``doc_id``, ``text`` and ``source``.  Null sources form one source; null and
     empty texts have size 0 and are taken at their source's rate like others.  Repeated
-    rows are separate documents.  An empty table gives an empty mix.
+    rows are separate documents, of which one stands for all in the mix.  An empty table gives an empty mix.
     """
-    rows = with_row_ids(docs, "mix-documents")
-    slim = rows.select("row_id", F.col("row.source").alias("source"), n_words(F.col("row.text")).alias("size"), F.col("row.doc_id").alias("key"))
-    taken = copies(slim, seed).where("copies > 0").select(F.col("row_id").alias("taken_id"), "copies")
+    slim = with_ids(docs, "source").select(
+        "id", F.col("row.source").alias("source"), n_words(F.col("row.text")).alias("size"), F.col("id.doc_id").alias("key"))
+    taken = copies(slim, seed).where("copies > 0").groupBy("id").agg(F.sum("copies").alias("copies"))
     return (
-        rows.join(taken, F.col("row_id") == F.col("taken_id"))
-        .select("row", F.explode(F.sequence(F.lit(1), "copies")).alias("copy")).select("row.*")
+        one_of_each(docs, "source").join(pinned(taken, "taken-copies"), "id")
+        .select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")).select("row.*")
     )

@@ -28,15 +28,28 @@ def words_of(text: Column) -> Column:
     return let(split, lambda w: F.when(F.element_at(w, 1) == "", F.slice(w, 1, 0)).otherwise(w))
 
 
-def with_row_ids(rows: DataFrame, label: str) -> DataFrame:
-    """Columns ``row`` (each input row as a struct) and ``row_id`` (unique), written once.
+def packed(rows: DataFrame) -> DataFrame:
+    """Each input row as a struct ``row``, apart from the columns that an operator adds, whatever their names."""
+    return rows.select(F.struct(*(F.col(f"`{name}`") for name in rows.columns)).alias("row"))
 
-    Packing the row keeps its columns apart from those an operator adds, whatever
-    their names.  The written ids stay the same when a later read is repeated on
-    another executor, and they tell repeated rows apart.
+
+def text_id(text: Column) -> Column:
+    """128 bits that tell texts apart, never null.  Deciding by them spares an operator a copy of the texts."""
+    return F.struct(F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b"))
+
+
+def with_ids(docs: DataFrame, *more: str) -> DataFrame:
+    """``packed`` rows and their ``id``: ``doc_id``, the text's id and the columns ``more``."""
+    own = [F.col(f"row.`{name}`").alias(name) for name in more]
+    return packed(docs).withColumn("id", F.struct(F.col("row.doc_id").alias("doc_id"), text_id(F.col("row.text")).alias("text"), *own))
+
+
+def one_of_each(docs: DataFrame, *more: str) -> DataFrame:
+    """``with_ids``, with one row of those that share an id.
+
+    Only rows that repeat are moved between tasks; there are few or none as a rule.
     """
-    return pinned(
-        rows.select(F.struct(*(F.col(f"`{name}`") for name in rows.columns)).alias("row"))
-        .withColumn("row_id", F.monotonically_increasing_id()),
-        label,
-    )
+    rows = with_ids(docs, *more)
+    repeated = pinned(rows.groupBy("id").count().where("count > 1").select("id"), "repeated-ids")
+    first = rows.join(repeated, "id", "left_semi").groupBy("id").agg(F.first("row").alias("row"))
+    return rows.join(repeated, "id", "left_anti").unionByName(first)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from profitlens.llm.components import components
-from profitlens.llm.rows import with_row_ids
+from profitlens.llm.rows import one_of_each
 from profitlens.session import pinned
 
 SEED = 42
@@ -127,7 +127,7 @@ def linked(prints: DataFrame, radius: int = 4, bucket_size: int = 1000) -> DataF
 def near_duplicates(rows: DataFrame, radius: int = 4) -> DataFrame:
     """``key``, ``print`` and ``component`` (the smallest key reachable) for rows of (``key``, ``print``).
 
-    Keys are longs.  Equal fingerprints are one node, however many rows share them.
+    Keys can have any type with an order.  Equal fingerprints are one node, however many rows share them.
     """
     prints = pinned(rows.groupBy("print").agg(F.min("key").alias("first")), "fingerprints")
     roots = pinned(components(linked(prints.select("print"), radius)), "components")
@@ -143,9 +143,8 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) ->
     Needs ``doc_id`` and ``text``.  The smallest ``doc_id`` stays (a null one only if
     there is no other); of repeated rows, one.  Texts without words form one group.
     """
-    rows = with_row_ids(docs, "documents")
-    slim = pinned(rows.select("row_id", F.col("row.doc_id").alias("doc_id"), fingerprints(F.col("row.text"), shingle).alias("print")), "prints")
-    named = near_duplicates(slim.select(F.col("row_id").alias("key"), "print"), radius)
-    best = named.join(slim.select("row_id", "doc_id"), F.col("key") == F.col("row_id")).groupBy("component").agg(
-        F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row_id")).alias("stays"))
-    return rows.join(best.select("stays.row_id"), "row_id", "left_semi").select("row.*")
+    rows = one_of_each(docs)
+    key = F.struct(F.col("id.doc_id").isNull().alias("none"), "id").alias("key")
+    prints = pinned(rows.select(key, fingerprints(F.col("row.text"), shingle).alias("print")), "prints")
+    gone = pinned(near_duplicates(prints, radius).where("key != component").select("key.id"), "near-duplicates")
+    return rows.join(gone, "id", "left_anti").select("row.*")
