@@ -15,6 +15,7 @@ from profitlens.functions.columns import money, normalized
 from profitlens.operators import quality
 from profitlens.operators.ordering import previous_value
 from profitlens.operators.quality import AggCheck, RowCheck, TableCheck
+from profitlens.plans.staging import report_day
 
 DENIED_EVENT_TYPES = ("heartbeat", "test", "debug")
 OPEN_RANGE_END = dt.datetime(9999, 12, 31, tzinfo=dt.timezone.utc)
@@ -223,3 +224,19 @@ def kpi_suite_checks() -> list[RowCheck | AggCheck | TableCheck]:
 def kpi_quality_suite(tables: dict[str, DataFrame], thresholds=None) -> DataFrame:
     """Failures per check with warn and error flags (both: failures != 0 unless configured)."""
     return quality.quality_report(tables, kpi_suite_checks(), thresholds=thresholds)
+
+
+def active_ads_not_reporting(
+    versions: DataFrame, meta_insights: DataFrame, tiktok_reports: DataFrame, as_of: dt.datetime,
+    interval_days: int = 1, active: tuple[str, ...] = ("ACTIVE", "AD_STATUS_ENABLE"),
+) -> DataFrame:
+    """Ads that are switched on but whose newest report day is before the last full day.
+
+    Only the UTC date of ``as_of`` counts.  Ads that never had a report are left out.
+    """
+    threshold = F.lit(as_of.astimezone(dt.timezone.utc).date() - dt.timedelta(days=interval_days))
+    days = meta_insights.select(F.lit("meta").alias("platform"), "ad_id", F.to_date("date_start").alias("day")).unionByName(
+        tiktok_reports.select(F.lit("tiktok").alias("platform"), "ad_id", report_day(F.col("stat_time_day")).alias("day")))
+    newest = days.groupBy("platform", "ad_id").agg(F.max("day").alias("most_recent")).where(F.col("most_recent") < threshold)
+    return versions.where(F.col("status").isin(*active)).join(newest, ["platform", "ad_id"]).select(
+        "platform", "ad_id", "most_recent", threshold.alias("threshold"))

@@ -3,12 +3,16 @@ new-versus-returning sales."""
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from profitlens.operators import tables
 from profitlens.plans.orders import REFUNDED_STATUSES
 
+COMPARISONS = {"at least": operator.ge, "above": operator.gt, "at most": operator.le, "below": operator.lt}
 CUSTOMER_TEXT_COLUMNS = ["email", "first_name", "last_name", "phone", "state", "tags", "note", "total_spent"]
 
 
@@ -84,3 +88,39 @@ def cohort_ltv(cohorts: DataFrame) -> DataFrame:
         "cohort_month", "months_since", "cohort_size", "cumulative_net_sales",
         F.try_divide(F.col("cumulative_net_sales"), F.col("cohort_size").cast("double")).alias("ltv_per_customer"),
     )
+
+
+def repeat_purchase_interval(staged: DataFrame) -> DataFrame:
+    """Days between consecutive orders of a customer, summarised per month of the first order.
+
+    A customer's intervals add up to the days from the first to the last order, so one
+    aggregate per customer is enough and no customer's orders need sorting.  The median
+    is over each repeat customer's own mean.
+    """
+    per_customer = staged.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.min("order_date").alias("first"), F.datediff(F.max("order_date"), F.min("order_date")).alias("days"),
+        (F.count(F.lit(1)) - 1).alias("n"),
+    )
+    return per_customer.groupBy(F.trunc("first", "month").alias("cohort_month")).agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count_if(F.col("n") > 0).alias("repeat_customers"),
+        F.sum("n").alias("intervals"),
+        F.try_divide(F.sum("days").cast("double"), F.sum("n").cast("double")).alias("mean_days"),
+        F.median(F.try_divide(F.col("days").cast("double"), F.col("n").cast("double"))).alias("median_customer_days"),
+    )
+
+
+def customers_by_order_value(
+    staged: DataFrame, thresholds: Sequence[int] = (50, 100, 250, 500), comparison: str = "at least"
+) -> DataFrame:
+    """Per month: customers, and those with an order whose net sales meet each threshold.
+
+    Orders are reduced to one row per customer and month first, so the customers are a plain count.
+    """
+    meets = COMPARISONS[comparison]
+    monthly = staged.where(F.col("customer_id").isNotNull()).groupBy(
+        F.trunc("order_date", "month").alias("month_date"), "customer_id"
+    ).agg(*[F.bool_or(meets(F.col("net_sales"), F.lit(t))).alias(f"customers_{t}") for t in thresholds])
+    return monthly.groupBy("month_date").agg(
+        F.count(F.lit(1)).alias("customers"), *[F.count_if(f"customers_{t}").alias(f"customers_{t}") for t in thresholds]
+    )

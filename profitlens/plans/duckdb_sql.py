@@ -1013,3 +1013,74 @@ STATEMENTS.update({
     "refund_amounts_daily": REFUND_AMOUNTS_DAILY_SQL,
     "ad_spend_pacing": AD_SPEND_PACING_SQL,
 })
+
+REFUND_RATE_BY_PRODUCT_SQL = "WITH" + STAGED_ORDERS + """,
+before AS (
+  SELECT id, TRY_CAST(total_discounts AS DECIMAL(18,4)) AS discounts FROM shop_orders
+  WHERE financial_status NOT IN ('refunded', 'partially_refunded')
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC, loaded_at DESC) = 1
+),
+o AS (
+  SELECT CAST(date_trunc('month', order_date) AS DATE) AS month_date, product_id,
+         financial_status IN ('refunded', 'partially_refunded') AS refunded,
+         GREATEST(COALESCE(s.total_discounts - b.discounts, 0), 0) AS rise
+  FROM staged s LEFT JOIN before b ON b.id = s.order_id
+)
+SELECT month_date, product_id, COUNT(*) AS orders, COUNT(*) FILTER (refunded) AS refunded_orders,
+       COUNT(*) FILTER (refunded) / COUNT(*) AS refund_rate,
+       CAST(COALESCE(SUM(rise) FILTER (refunded), 0) AS DOUBLE) AS refunded_amount
+FROM o GROUP BY 1, 2"""
+
+REPEAT_PURCHASE_INTERVAL_SQL = "WITH" + STAGED_ORDERS + """,
+gaps AS (
+  SELECT customer_id, MIN(order_date) OVER (PARTITION BY customer_id) AS first_day,
+         order_date - lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date, order_id) AS days
+  FROM staged WHERE customer_id IS NOT NULL
+),
+c AS (SELECT customer_id, first_day, COUNT(days) AS n, SUM(days) AS total, AVG(days) AS mean FROM gaps GROUP BY 1, 2)
+SELECT CAST(date_trunc('month', first_day) AS DATE) AS cohort_month, COUNT(*) AS customers,
+       COUNT(*) FILTER (n > 0) AS repeat_customers, CAST(SUM(n) AS BIGINT) AS intervals,
+       CASE WHEN SUM(n) > 0 THEN SUM(total) / SUM(n) END AS mean_days, median(mean) AS median_customer_days
+FROM c GROUP BY 1"""
+
+CUSTOMERS_BY_ORDER_VALUE_SQL = "WITH" + STAGED_ORDERS + """
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month_date, COUNT(DISTINCT customer_id) AS customers,
+       COUNT(DISTINCT customer_id) FILTER (net_sales >= 50) AS customers_50,
+       COUNT(DISTINCT customer_id) FILTER (net_sales >= 100) AS customers_100,
+       COUNT(DISTINCT customer_id) FILTER (net_sales >= 250) AS customers_250,
+       COUNT(DISTINCT customer_id) FILTER (net_sales >= 500) AS customers_500
+FROM staged WHERE customer_id IS NOT NULL GROUP BY 1"""
+
+HOURLY_SALES_SQL = "WITH" + STAGED_ORDERS + "," + CARTS + """,
+hours AS (
+  SELECT unnest(generate_series(date_trunc('hour', MIN(created_at)), date_trunc('hour', MAX(created_at)), INTERVAL 1 HOUR)) AS hour_start
+  FROM staged
+),
+o AS (SELECT date_trunc('hour', created_at) AS hour_start, COUNT(*) AS orders, SUM(net_sales) AS net_sales FROM staged GROUP BY 1),
+c AS (SELECT date_trunc('hour', first_event_time) AS hour_start, COUNT(*) AS carts FROM carts GROUP BY 1)
+SELECT hour_start, COALESCE(orders, 0) AS orders, CAST(COALESCE(net_sales, 0) AS DOUBLE) AS net_sales, COALESCE(carts, 0) AS carts
+FROM hours LEFT JOIN o USING (hour_start) LEFT JOIN c USING (hour_start)"""
+
+PNL_LATEST_MONTH_SQL = "WITH" + ROLLUP + ", pnl AS (" + MONTHLY_PNL_SQL + """)
+SELECT month_date, gross_sales, returns_val, net_sales, cogs_val, ad_spend, shipping_val,
+       contribution_margin_val, fixed_opex_val, net_profit_val
+FROM rollup JOIN pnl USING (month_date) ORDER BY month_date DESC LIMIT 1"""
+
+ACTIVE_ADS_NOT_REPORTING_SQL = "WITH versions AS (" + LATEST_AD_VERSIONS_SQL + """),
+days AS (
+  SELECT 'meta' AS platform, ad_id, CAST(date_start AS DATE) AS day FROM meta_insights
+  UNION ALL
+  SELECT 'tiktok', ad_id, CAST(substr(stat_time_day, 1, 10) AS DATE) FROM tiktok_reports
+)
+SELECT platform, ad_id, MAX(day) AS most_recent, DATE '2025-12-31' AS threshold
+FROM days JOIN versions USING (platform, ad_id)
+WHERE status IN ('ACTIVE', 'AD_STATUS_ENABLE') GROUP BY 1, 2 HAVING MAX(day) < DATE '2025-12-31'"""
+
+STATEMENTS.update({
+    "refund_rate_by_product": REFUND_RATE_BY_PRODUCT_SQL,
+    "repeat_purchase_interval": REPEAT_PURCHASE_INTERVAL_SQL,
+    "customers_by_order_value": CUSTOMERS_BY_ORDER_VALUE_SQL,
+    "hourly_sales": HOURLY_SALES_SQL,
+    "pnl_latest_month": PNL_LATEST_MONTH_SQL,
+    "active_ads_not_reporting": ACTIVE_ADS_NOT_REPORTING_SQL,
+})

@@ -158,6 +158,27 @@ def cohort_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.cohort_ltv(customers.first_order_cohorts(ShopModel(spark, data_dir).staged_orders))
 
 
+def refund_rate_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refunded orders and amounts per product and month, to find products with quality problems."""
+    return orders.refund_rate_by_product(ShopModel(spark, data_dir).source.shop_orders)
+
+
+def repeat_purchase_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon customers buy again, per month of their first order."""
+    return customers.repeat_purchase_interval(ShopModel(spark, data_dir).staged_orders)
+
+
+def customers_by_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers per month who placed an order of at least 50, 100, 250 or 500."""
+    return customers.customers_by_order_value(ShopModel(spark, data_dir).staged_orders)
+
+
+def hourly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, net sales and started carts for every hour, empty hours included."""
+    m = ShopModel(spark, data_dir, pin=True)
+    return orders.hourly_sales(m.staged_orders, m.carts)
+
+
 # Carts and stock -------------------------------------------------------------------
 
 def cart_abandon_rate_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,6 +285,11 @@ def monthly_unit_economics(spark: SparkSession, data_dir: str, start=YEAR_WINDOW
     return reports.monthly_unit_economics(ShopModel(spark, data_dir, pin=True).monthly_rollup(start, end))
 
 
+def pnl_latest_month(spark: SparkSession, data_dir: str, start=YEAR_WINDOW[0], end=YEAR_WINDOW[1]) -> DataFrame:
+    """Profit and loss card of the latest month in range."""
+    return reports.pnl_latest_month(ShopModel(spark, data_dir, pin=True).monthly_rollup(start, end))
+
+
 def daily_kpis_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KPI mart as (day, measure, value) rows."""
     return reports.daily_kpis_long(ShopModel(spark, data_dir).daily_kpis)
@@ -402,6 +428,13 @@ def order_freshness(spark: SparkSession, data_dir: str, as_of=FRESHNESS_AS_OF) -
     return checks.order_freshness(ShopModel(spark, data_dir).current_orders, as_of)
 
 
+def active_ads_not_reporting(spark: SparkSession, data_dir: str, as_of=FRESHNESS_AS_OF) -> DataFrame:
+    """Ads that are switched on but have no report for the last full day."""
+    source = ShopModel(spark, data_dir).source
+    versions = ads.latest_ad_versions(source.meta_ads, source.tiktok_ads)
+    return checks.active_ads_not_reporting(versions, source.meta_insights, source.tiktok_reports, as_of)
+
+
 def product_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current orders whose product id is not in the product catalogue."""
     m = ShopModel(spark, data_dir)

@@ -152,3 +152,43 @@ def refund_amounts_daily(orders: DataFrame) -> DataFrame:
     return refunds.groupBy(F.to_date("updated_at").alias("date_day")).agg(
         F.count(F.lit(1)).alias("refunds"), F.sum("rise").cast("double").alias("refunded_amount")
     )
+
+
+def refund_rate_by_product(orders: DataFrame) -> DataFrame:
+    """Per order month and product: orders, refunded orders, their share and the refunded amount.
+
+    A refund raises ``total_discounts``, so its amount is the rise since the order's
+    newest version before it was refunded.  One aggregate over the landed versions
+    finds both; copies and late landings don't change it.
+    """
+    refunded = F.coalesce(F.col("financial_status").isin(*REFUNDED_STATUSES), F.lit(False))
+    discounts = money("total_discounts").alias("discounts")
+    version = ["updated_at", "loaded_at"]
+    per_order = orders.groupBy("id").agg(
+        F.max(F.struct(*version, "created_at", "product_id", refunded.alias("refunded"), discounts)).alias("now"),
+        F.max(F.when(~refunded, F.struct(*version, discounts))).alias("before"),
+    )
+    rise = F.greatest(F.coalesce(F.col("now.discounts") - F.col("before.discounts"), F.lit(0)), F.lit(0))
+    monthly = per_order.groupBy(
+        F.trunc(F.to_date("now.created_at"), "month").alias("month_date"), F.col("now.product_id").alias("product_id")
+    ).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if("now.refunded").alias("refunded_orders"),
+        F.sum(F.when(F.col("now.refunded"), rise).otherwise(F.lit(0))).cast("double").alias("refunded_amount"),
+    )
+    return monthly.select(
+        "month_date", "product_id", "orders", "refunded_orders",
+        (F.col("refunded_orders") / F.col("orders")).alias("refund_rate"), "refunded_amount",
+    )
+
+
+def hourly_sales(staged: DataFrame, carts: DataFrame) -> DataFrame:
+    """Orders, net sales and started carts for every UTC hour between the first and the last order."""
+    hourly = staged.groupBy(F.date_trunc("hour", "created_at").alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("net_sales").cast("double").alias("net_sales"))
+    started = carts.groupBy(F.date_trunc("hour", "first_event_time").alias("hour_start")).agg(F.count(F.lit(1)).alias("carts"))
+    ends = staged.agg(F.date_trunc("hour", F.min("created_at")).alias("lo"), F.date_trunc("hour", F.max("created_at")).alias("hi"))
+    hours = ends.select(F.explode(F.sequence("lo", "hi", F.expr("interval 1 hour"))).alias("hour_start"))
+    return hours.join(hourly, "hour_start", "left").join(started, "hour_start", "left").select(
+        "hour_start", F.coalesce("orders", F.lit(0).cast("bigint")).alias("orders"),
+        F.coalesce("net_sales", F.lit(0.0)).alias("net_sales"), F.coalesce("carts", F.lit(0).cast("bigint")).alias("carts"))

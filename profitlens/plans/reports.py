@@ -315,6 +315,15 @@ def monthly_pnl(rollup: DataFrame, a: Assumptions = DEFAULTS) -> DataFrame:
     )
 
 
+def pnl_latest_month(rollup: DataFrame, a: Assumptions = DEFAULTS) -> DataFrame:
+    """The latest month's profit and loss, from gross sales down to net profit (at most one row)."""
+    last = rollup.orderBy(F.col("month_date").desc()).limit(1)
+    return monthly_pnl(last, a).join(last.select("month_date", "net_sales", "ad_spend"), "month_date").select(
+        "month_date", "gross_sales", "returns_val", "net_sales", "cogs_val", "ad_spend", "shipping_val",
+        "contribution_margin_val", "fixed_opex_val", "net_profit_val",
+    )
+
+
 def monthly_unit_economics(rollup: DataFrame, a: Assumptions = DEFAULTS) -> DataFrame:
     """Simulated CAC and LTV per month, their ratio, and the assumed new/returning revenue split."""
     s, ad = F.col("net_sales"), F.col("ad_spend")
