@@ -105,6 +105,6 @@ def archived_pages(spark: SparkSession, data_dir: str, date: str = "2025-01-01T0
 
 
 def document_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How usual each document's wording is, by the word pairs of all other documents."""
+    """How usual each document's wording is, by the runs of up to three words in all other documents."""
     docs = table(spark, data_dir, "documents").select(F.col("doc_id").alias("key"), "text")
     return language_model.score_documents(docs).withColumnRenamed("key", "doc_id")

@@ -86,7 +86,7 @@ class Block:
             return np.bincount(self.doc, score, len(self.lengths)) / self.lengths
 
 
-def score_documents(docs: DataFrame, order: int = 2, block_texts: int = 1024, part_words: int = 2_000_000) -> DataFrame:
+def score_documents(docs: DataFrame, order: int = 3, block_texts: int = 1024, part_words: int = 2_000_000) -> DataFrame:
     """``key``, ``n_words`` and ``score`` for rows of (``key`` long, ``text``).
 
     ``score`` is the mean log10 score of a word, higher for more usual text; null
