@@ -118,20 +118,19 @@ class Segment:
                 break
         return found
 
-    def near(self, numbers: np.ndarray, span: int) -> list[tuple[int, int]]:
+    def near(self, numbers: np.ndarray, span: int) -> np.ndarray:
         """First and last place of stretches of ``span`` words or less that hold all the terms."""
         lists = sorted((self.places_of(n) for n in numbers), key=len)
-        found = []
-        for at in lists[0]:
-            around = [x[np.searchsorted(x, at - span + 1):np.searchsorted(x, at + span)] for x in lists]
-            if all(map(len, around)):
-                for first in np.unique(np.concatenate(around)):
-                    after = [x[np.searchsorted(x, first):][:1] for x in around]
-                    if all(map(len, after)) and (last := max(int(x[0]) for x in after)) - first < span:
-                        if self.document(int(first)) == self.document(last):
-                            found.append((int(first), last))
-                            break
-        return found
+        rare = lists[0]
+        for places in lists[1:]:
+            at = np.minimum(np.searchsorted(places, rare - span + 1), len(places) - 1)
+            rare = rare[np.abs(places[at] - rare) < span]
+        begin = np.unique(rare[:, None] - np.arange(span))
+        begin = begin[begin <= min(places[-1] for places in lists)]
+        following = np.array([places[np.searchsorted(places, begin)] for places in lists])
+        found = np.stack([following.min(axis=0), following.max(axis=0)], axis=1)
+        docs = np.searchsorted(self.starts, found, side="right")
+        return found[(found[:, 1] - found[:, 0] < span) & (docs[:, 0] == docs[:, 1])]
 
     def document(self, place: int) -> int:
         return int(np.searchsorted(self.starts, place, side="right")) - 1
@@ -156,11 +155,39 @@ def _blocks(items: DataFrame, most_words: int) -> Iterator[list[tuple[int | None
         yield block
 
 
-def _searcher(block: list[tuple[int | None, list[bytes]]], window: int, near_terms: int, span: int) -> Callable:
+def _rarest_first(index: DataFrame, block: list[tuple[int | None, list[bytes]]]) -> np.ndarray:
+    """The distinct terms of a block of items, those with the fewest places in the whole index first."""
+    terms = np.unique(hashes({w for _, item_words in block for w in item_words}))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                listed, n = np.frombuffer(row["terms"], np.uint64), np.diff(np.frombuffer(row["offsets"], np.int32))
+                _, term, at = np.intersect1d(terms, listed, assume_unique=True, return_indices=True)
+                yield pa.RecordBatch.from_arrays([pa.array(term, pa.int64()), pa.array(n[at].astype(np.int64))], ["term", "n"])
+
+    found = index.select("terms", "offsets").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    n_places = np.zeros(len(terms), np.int64)
+    n_places[found["term"].to_numpy()] = found["n"].to_numpy()
+    return terms[np.argsort(n_places, kind="stable")]
+
+
+def _rarest(windows: np.ndarray, rarest_first: np.ndarray, n: int) -> np.ndarray:
+    """The ``n`` rarest terms of each window as places in ``rarest_first``, equal choices once.
+
+    Windows with fewer distinct terms are filled up with the length of ``rarest_first``.
+    """
+    order = np.argsort(rarest_first)
+    ranks = np.sort(order[np.searchsorted(rarest_first, windows, sorter=order)], axis=1)
+    ranks[:, 1:][ranks[:, 1:] == ranks[:, :-1]] = len(rarest_first)
+    return np.unique(np.sort(ranks, axis=1)[:, :n], axis=0)
+
+
+def _searcher(block: list[tuple[int | None, list[bytes]]], window: int, rarest_first: np.ndarray | None, near_terms: int, span: int) -> Callable:
     """A function for ``mapInArrow`` that looks up a block of items in each segment."""
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         phrases = [(item, _windows(w, window)) for item, w in block]
-        rare = [(item, hashes(sorted(set(w), key=lambda t: (-len(t), t))[:near_terms])) for item, w in block]
+        rare = [(item, _rarest(grid, rarest_first, near_terms)) for item, grid in phrases] if near_terms else []
         for batch in batches:
             schema = pa.schema([
                 ("key", batch.schema.field("keys").type.value_type), ("item_id", pa.int64()), ("kind", pa.string()), ("first", pa.int64()), ("last", pa.int64())])
@@ -174,10 +201,14 @@ def _searcher(block: list[tuple[int | None, list[bytes]]], window: int, near_ter
                         gaps = np.flatnonzero(np.diff(at) > grid.shape[1]) + 1
                         for run in np.split(at, gaps):
                             out.append((item, "phrase", int(run[0]), int(run[-1]) + grid.shape[1] - 1))
-                for item, terms in rare if near_terms else ():
-                    numbers = segment.find(terms)
-                    if (numbers >= 0).all():
-                        out += [(item, "near", first, last) for first, last in segment.near(numbers, span)]
+                known = np.append(segment.find(rarest_first), -2) if near_terms else None
+                for item, choices in rare:
+                    numbers = known[choices]
+                    stretches = [segment.near(n[n >= 0], span) for n in numbers[(numbers != -1).all(axis=1)]]
+                    if stretches and len(at := np.unique(np.concatenate(stretches), axis=0)):
+                        gaps = np.flatnonzero(at[1:, 0] > np.maximum.accumulate(at[:-1, 1])) + 1
+                        for run in np.split(at, gaps):
+                            out.append((item, "near", int(run[0, 0]), int(run[:, 1].max())))
                 if out:
                     docs = [segment.document(first) for _, _, first, _ in out]
                     yield pa.RecordBatch.from_pylist([
@@ -188,18 +219,22 @@ def _searcher(block: list[tuple[int | None, list[bytes]]], window: int, near_ter
     return search
 
 
-def matches(index: DataFrame, items: DataFrame, window: int = 13, near_terms: int = 0, span: int = 26, block_words: int = 2_000_000) -> DataFrame:
+def matches(index: DataFrame, items: DataFrame, window: int = 13, near_terms: int = 8, span: int = 26, block_words: int = 2_000_000) -> DataFrame:
     """Where the index holds passages of ``items`` (``item_id``, ``text``): key, item_id, kind, first, last.
 
     ``phrase``: ``window`` consecutive words of an item, or all words of a shorter one;
-    overlapping occurrences of one item are joined.  ``near``: the ``near_terms``
-    longest words of an item, in any order within ``span`` words (0 turns this off).
+    overlapping occurrences of one item are joined.  ``near``: the ``near_terms`` words
+    of such a passage that are rarest in the index, in any order within ``span`` words
+    (0 turns this off), which also finds passages with reordered or inserted words.
     ``first`` and ``last`` count the words of the document from 0.  Items without
     words match nothing.  The items go to the executors in blocks of ``block_words``
     words, so their memory is bounded however many there are.
     """
     schema = MATCHES.format(key=_key_type(index))
-    found = [index.mapInArrow(_searcher(block, window, near_terms, span), schema) for block in _blocks(items, block_words)]
+    found = [
+        index.mapInArrow(_searcher(block, window, _rarest_first(index, block) if near_terms else None, near_terms, span), schema)
+        for block in _blocks(items, block_words)
+    ]
     out = index.sparkSession.createDataFrame([], schema)
     for part in found:
         out = out.unionAll(part)
@@ -227,16 +262,21 @@ def covered(spans: Column) -> Column:
     ))["n"]
 
 
-def contamination(index: DataFrame, items: DataFrame, one_in: int = 20) -> DataFrame:
-    """For every indexed document: key, n_words, n_hit, items (ids, sorted as strings) and contaminated.
+def contamination(index: DataFrame, items: DataFrame, one_in: int = 20, near_terms: int = 8) -> DataFrame:
+    """For every indexed document: key, n_words, n_hit, items (ids, sorted as strings), contaminated and near_items.
 
     A document is contaminated if at least one in ``one_in`` of its words lies inside
-    a benchmark passage.  Documents may share a key if their texts are equal.  An item without an id
+    a benchmark passage.  ``near_items`` are the items with a passage whose words may be
+    reordered or have others between them (see ``matches``); they don't count towards
+    the other columns.  Documents may share a key if their texts are equal.  An item without an id
     counts towards ``n_hit`` but isn't listed.
     """
-    found = matches(index, items).groupBy("key").agg(
-        covered(F.collect_list(F.struct("first", "last"))).alias("n_hit"),
-        F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("items"),
+    of_kind = lambda kind, value: F.when(F.col("kind") == kind, value)
+    item = F.col("item_id").cast("string")
+    found = matches(index, items, near_terms=near_terms).groupBy("key").agg(
+        covered(F.collect_list(of_kind("phrase", F.struct("first", "last")))).alias("n_hit"),
+        F.sort_array(F.collect_set(of_kind("phrase", item))).alias("items"),
+        F.sort_array(F.collect_set(of_kind("near", item))).alias("near_items"),
     ).withColumnRenamed("key", "hit_key")
     docs = sizes(index)
     return docs.join(found, F.col("key") == F.col("hit_key"), "left").select(
@@ -244,6 +284,7 @@ def contamination(index: DataFrame, items: DataFrame, one_in: int = 20) -> DataF
         F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),
         F.coalesce((F.col("n_hit") > 0) & (one_in * F.col("n_hit") >= F.col("n_words")), F.lit(False)).alias("contaminated"),
+        F.coalesce("near_items", F.array().cast("array<string>")).alias("near_items"),
     )
 
 
@@ -255,5 +296,5 @@ def remove_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """
     rows = packed(docs).withColumn("id", text_id(F.col("row.text")))
     index = build_index(rows.select(F.col("id").alias("key"), F.col("row.text").alias("text")))
-    bad = contamination(index, items).where("contaminated").select(F.col("key").alias("id")).distinct()
+    bad = contamination(index, items, near_terms=0).where("contaminated").select(F.col("key").alias("id")).distinct()
     return rows.join(pinned(bad, "contaminated-texts"), "id", "left_anti").select("row.*")

@@ -38,7 +38,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's words inside benchmark passages, the items they come from, and the verdict."""
+    """Each document's words inside benchmark passages, the items they come from, the verdict, and items found reworded."""
     docs = table(spark, data_dir, "documents").select(F.col("doc_id").alias("key"), "text")
     index = decontamination.build_index(docs)
     found = decontamination.contamination(index, table(spark, data_dir, "benchmark"))
@@ -46,6 +46,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("key").alias("doc_id"), "n_words", "n_hit",
         F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated",
+        F.array_join("near_items", ",").alias("near_items"),
     )
 
 

@@ -173,6 +173,36 @@ def test_proximity_matches(spark):
     assert sorted((r.key, r.first, r.last) for r in found) == [(1, 1, 5), (3, 0, 2)]
 
 
+def test_reworded_passages_are_reported(spark):
+    """Passages reordered, with words put in between, spread too far, and whole, of an item longer than a passage."""
+    rng = random.Random(5)
+    item = [f"w{i}" for i in range(12)] + ["extraordinarily", "common"] + [f"v{i}" for i in range(30)]
+    passage = item[5:25]
+    spread = lambda n: " ".join(w + " so" * n for w in passage)
+    texts = [" ".join(rng.sample(passage, len(passage))), spread(1), spread(9), " ".join(passage), "extraordinarily common " * 50]
+    index = decontamination.build_index(spark.createDataFrame(list(enumerate(texts)), "key long, text string").coalesce(1), segment_words=30)
+    rows = decontamination.contamination(index, spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")).collect()
+    assert {r.key: (r.n_hit, r.items, r.near_items) for r in rows} == {
+        0: (0, [], ["7"]), 1: (0, [], ["7"]), 2: (0, [], []), 3: (20, ["7"], ["7"]), 4: (0, [], [])}
+
+
+def test_proximity_uses_the_rarest_words_of_each_passage(spark):
+    rng = random.Random(6)
+    draw = lambda n: [str(int(rng.paretovariate(0.7))) for _ in range(n)]
+    texts, items = [draw(rng.randint(0, 60)) for _ in range(60)], [draw(rng.randint(1, 9)) for _ in range(30)]
+    count = Counter(w for t in texts for w in t)
+    ties = {w: int(decontamination.hashes([w.encode()])[0]) for t in texts + items for w in t}
+    expected = set()
+    for i, item in enumerate(items):
+        for at in range(max(1, len(item) - 4)):
+            rare = set(sorted(set(item[at:at + 5]), key=lambda w: (count[w], ties[w]))[:3])
+            expected |= {(k, i) for k, t in enumerate(texts) if any(rare <= set(t[j:j + 7]) for j in range(len(t)))}
+    table = lambda rows, key: spark.createDataFrame([(i, " ".join(r)) for i, r in enumerate(rows)], f"{key} long, text string")
+    index = decontamination.build_index(table(texts, "key").coalesce(2), segment_words=200)
+    found = decontamination.matches(index, table(items, "item_id"), window=5, near_terms=3, span=7, block_words=40).where("kind = 'near'")
+    assert {(r.key, r.item_id) for r in found.collect()} == expected and len(expected) > 50
+
+
 def test_mix_reaches_its_targets(spark):
     rng = random.Random(2)
     rows = [(i, rng.choice(["a", "a", "b", "c", None]), rng.randint(0, 90)) for i in range(3000)] + [(9999, "tiny", 4)]
