@@ -26,6 +26,7 @@ RECORDS = (
     "intact boolean, payload binary"
 )
 _EMPTY_MEMBER = gzip.compress(b"", mtime=0)
+_DIGESTS = ("md5", "sha1", "sha256", "sha384", "sha512")
 
 
 def _record(id: str, uri: str | None, date: str, payload: bytes, refers_to: str | None) -> bytes:
@@ -79,20 +80,24 @@ def write_archives(rows: DataFrame, folder: str, date: str) -> None:
 
 
 class _Stream:
-    """Bytes of an archive, inflated as they are asked for."""
+    """Bytes of an archive from a gzip member on, inflated as they are asked for.
 
-    def __init__(self, data: bytes, step: int = 1 << 16):
+    ``member`` is where the member being inflated begins, ``begun`` the one in which the
+    current record begins (None before its first byte).
+    """
+
+    def __init__(self, data: bytes, at: int = 0, step: int = 1 << 16):
+        self.member, self.begun = at, None
         self.chunks, self.ready = self._inflate(memoryview(data), step), bytearray()
 
-    @staticmethod
-    def _inflate(data: memoryview, step: int) -> Iterator[bytes]:
-        at, member = 0, zlib.decompressobj(31)
+    def _inflate(self, data: memoryview, step: int) -> Iterator[bytes]:
+        at, member = self.member, zlib.decompressobj(31)
         while at < len(data):
             chunk = data[at:at + step]
             yield member.decompress(chunk)
             at += len(chunk) - len(member.unused_data)
             if member.eof:
-                member = zlib.decompressobj(31)
+                self.member, member = at, zlib.decompressobj(31)
 
     def fill(self) -> bool:
         chunk = next(self.chunks, None)
@@ -110,7 +115,10 @@ class _Stream:
 
     def head(self) -> dict[str, str] | None:
         """The first line and fields up to an empty line; None at the end of the archive."""
-        seen = 0
+        seen, self.begun = 0, None
+        while not self.ready and self.fill():
+            pass
+        self.begun = self.member
         while (end := self.ready.find(b"\r\n\r\n", seen)) < 0:
             seen = max(0, len(self.ready) - 3)
             if not self.fill():
@@ -121,39 +129,94 @@ class _Stream:
 
 
 def _fields(head: bytes) -> dict[str, str]:
-    first, *lines = head.decode("utf-8", "surrogatepass").rstrip("\r\n").split("\r\n")
+    first, *lines = head.decode("utf-8", "replace").rstrip("\r\n").split("\r\n")
     return {"": first} | {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
 
 
-def records(data: bytes, payloads: bool = True) -> Iterator[dict]:
-    """The records of an archive in order; the last is marked if the archive is torn or damaged."""
-    stream = _Stream(data)
+def _declared(field: str) -> tuple[str | None, str]:
+    """Algorithm and hexadecimal value of a digest such as ``sha1:`` and base32 or hexadecimal digits.
+
+    The algorithm is None if it isn't known, the value empty if it isn't one of that algorithm.
+    """
+    name, _, value = field.partition(":")
+    name, value = name.strip().lower().replace("-", ""), value.strip().rstrip("=")
+    if name not in _DIGESTS:
+        return None, ""
+    size = hashlib.new(name).digest_size
     try:
-        while (fields := stream.head()) is not None:
-            if not fields[""].startswith("WARC/"):
-                raise ValueError("no record begins here")
-            head, _, payload = stream.take(int(fields["content-length"])).partition(b"\r\n\r\n")
-            ended = stream.take(4) == b"\r\n\r\n"
-            declared = base64.b32decode(fields.get("warc-payload-digest", "").removeprefix("sha1:")).hex()
-            revisit = fields.get("warc-type") == "revisit"
-            length = int(_fields(head).get("content-length", -1)) if revisit else len(payload)
-            digest = declared if revisit else hashlib.sha1(payload).hexdigest()
-            yield {
-                "id": fields.get("warc-record-id", "").strip("<>"), "type": fields.get("warc-type"), "uri": fields.get("warc-target-uri"),
-                "refers_to": fields["warc-refers-to"].strip("<>") if "warc-refers-to" in fields else None,
-                "payload_bytes": length, "payload_digest": digest, "intact": ended and digest == declared,
-                "payload": payload if payloads and not revisit else None,
-            }
-    except (EOFError, ValueError, KeyError, zlib.error):
-        yield {"intact": False}
+        found = bytes.fromhex(value) if len(value) == 2 * size else base64.b32decode(value.upper() + "=" * (-len(value) % 8))
+    except ValueError:
+        return name, ""
+    return name, found.hex() if len(found) == size else ""
+
+
+def _described(fields: dict[str, str], block: bytes, ended: bool, payloads: bool) -> dict:
+    revisit = fields.get("warc-type") == "revisit"
+    http = fields.get("content-type", "").lower().startswith("application/http")
+    head, _, payload = block.partition(b"\r\n\r\n") if http else (b"", b"", block)
+    length = _fields(head).get("content-length", "") if revisit else str(len(payload))
+    algorithm, declared = _declared(fields.get("warc-payload-digest", ""))
+    digest = declared if revisit else hashlib.new(algorithm or "sha1", payload).hexdigest()
+    return {
+        "id": fields.get("warc-record-id", "").strip("<>"), "type": fields.get("warc-type"), "uri": fields.get("warc-target-uri"),
+        "refers_to": fields["warc-refers-to"].strip("<>") if "warc-refers-to" in fields else None,
+        "payload_bytes": int(length) if re.fullmatch("[0-9]{1,18}", length) else None, "payload_digest": digest or None,
+        "intact": None if ended and not algorithm else ended and declared != "" and digest == declared,
+        "payload": payload if payloads and not revisit else None,
+    }
+
+
+def _next_member(data: bytes, at: int) -> int:
+    """Where to go on after the gzip member at ``at``: at its end or, if it is damaged, at the next that begins a record."""
+    view, end, member = memoryview(data), at, zlib.decompressobj(31)
+    try:
+        while end < len(data):
+            chunk = view[end:end + (1 << 16)]
+            member.decompress(chunk)
+            end += len(chunk) - len(member.unused_data)
+            if member.eof:
+                return end
+    except zlib.error:
+        pass
+    while (at := data.find(b"\x1f\x8b\x08", at + 1)) >= 0:
+        try:
+            if zlib.decompressobj(31).decompress(view[at:at + (1 << 16)], 5) == b"WARC/":
+                return at
+        except zlib.error:
+            pass
+    return len(data)
+
+
+def records(data: bytes, payloads: bool = True) -> Iterator[dict]:
+    """The records of an archive in order; one that can't be read is marked, and the next gzip member follows."""
+    at = 0
+    while at < len(data):
+        stream = _Stream(data, at)
+        try:
+            while (fields := stream.head()) is not None:
+                if not fields[""].startswith("WARC/"):
+                    raise ValueError("no record begins here")
+                block = stream.take(int(fields["content-length"]))
+                ended = stream.take(4) == b"\r\n\r\n"
+                yield _described(fields, block, ended, payloads)
+                if not ended:  # its length is wrong, so the next record isn't here
+                    break
+            else:
+                return
+        except (EOFError, ValueError, KeyError, zlib.error):
+            yield {"intact": False}
+        at = _next_member(data, stream.member if stream.begun is None else stream.begun)
 
 
 def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
     """One row per record of the archives in ``folder``, each read from front to back in one task.
 
-    ``intact`` tells whether the payload has the digest it was written with.  Where an
-    archive is cut off or damaged, a row with nothing but ``intact = false`` follows its
-    last whole record.  Archives can have up to 2 GB; ``payloads=False`` leaves these out.
+    ``intact`` tells whether the payload has the digest it was written with; it is null if
+    the record names none, or one of an unknown algorithm.  ``payload_digest`` is
+    hexadecimal, by the algorithm that the record names, else SHA-1.  The payload is what
+    follows the HTTP head, or the whole block of records that aren't HTTP messages.  A
+    record that is cut off or damaged leaves a row with nothing but ``intact = false``, and
+    reading goes on at the next gzip member.  Archives can have up to 2 GB; ``payloads=False`` leaves these out.
     """
     schema = pa.schema([
         *((n, pa.string()) for n in ("id", "type", "uri", "refers_to")), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
