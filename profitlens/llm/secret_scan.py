@@ -74,9 +74,9 @@ def _runs(parsed: Iterable) -> list[list[str | None]]:
             options = [[chr(c)] for _, c in value]
         else:
             options = [[None]]
+        if len(found) * len(options) > 64:  # too many branches to tell apart: ask for nothing here
+            options = [[None]]
         found = [a + b for a in found for b in options]
-        if len(found) > 64:  # too many branches to tell apart: ask for nothing
-            return [[None]]
     return found
 
 
