@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from profitlens.session import checkpoint_dir
+from profitlens.session import checkpoint_dir, pinned
 
 
 def previous_value(
@@ -36,3 +36,23 @@ def previous_value(
     return joined.withColumn(name, F.when(F.col("_pos") == 1, F.col("_carry")).otherwise(F.col("_lag"))).drop(
         "_range", "_pos", "_lag", "_carry"
     )
+
+
+def with_rank(df: DataFrame, group: Sequence[str], order: Sequence[str], name: str = "rank") -> DataFrame:
+    """Add ``name``: each row's place (from 1) within its ``group``, sorted by ``order``; nulls form a group and sort first.
+
+    A window per group would sort a hot group in one task.  Here the rows are
+    range-partitioned on group and order, so a large group lies in several ranges.
+    Each range numbers its own rows, and a group that began in an earlier range goes
+    on from there.  At most one group of a range did, which keeps that table tiny.
+    Rows that tie in ``order`` are numbered in any order.
+    """
+    ranged = pinned(df.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()), "ranked")
+    counts = ranged.groupBy("_range", *group).agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+    begun = counts.withColumn("_before", before).where("_before is not null").select(
+        F.col("_range").alias("_in"), F.struct(*group).alias("_of"), "_before")
+    place = F.row_number().over(Window.partitionBy("_range", *group).orderBy(*order))
+    same = (F.col("_range") == F.col("_in")) & F.struct(*group).eqNullSafe(F.col("_of"))
+    return ranged.withColumn(name, place).join(F.broadcast(begun), same, "left").withColumn(
+        name, (F.col(name) + F.coalesce("_before", F.lit(0))).cast("long")).drop("_range", "_in", "_of", "_before")
