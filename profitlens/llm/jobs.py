@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profitlens.llm import decontamination, language_id, language_model, line_dedup, mixing, quality_rules, secret_scan, simhash, web_archive
+from profitlens.llm import decontamination, embeddings, language_id, language_model, line_dedup, mixing, quality_rules, secret_scan, simhash, web_archive
 from profitlens.session import checkpoint_dir, pinned
 
 
@@ -58,6 +58,13 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("key").alias("doc_id"), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), F.col("component").alias("component_id"))
 
 
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many near-duplicates each embedding has under its label, its group, and whether it stands for the group."""
+    rows = table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("key"), "label", "embedding")
+    return embeddings.near_duplicates(rows).select(
+        F.col("key").alias("vec_id"), "n_links", F.col("component").alias("component_id"), F.col("key").eqNullSafe(F.col("component")).alias("kept"))
+
+
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its text after line deduplication, and how many lines went."""
     docs = table(spark, data_dir, "documents").select(F.col("doc_id").alias("key"), "text")

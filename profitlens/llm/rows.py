@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import hashlib
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,3 +55,28 @@ def one_of_each(docs: DataFrame, *more: str) -> DataFrame:
     repeated = pinned(rows.groupBy("id").count().where("count > 1").select("id"), "repeated-ids")
     first = rows.join(repeated, "id", "left_semi").groupBy("id").agg(F.first("row").alias("row"))
     return rows.join(repeated, "id", "left_anti").unionByName(first)
+
+
+def listed_digests(rows: DataFrame, by: list[str], value: str) -> DataFrame:
+    """``by`` and ``sha256``: a digest of each group's values in ascending order, joined by commas.
+
+    The values of a group stream past in order, so a group may be of any size.
+    """
+    def digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        now, digest = None, None
+        for batch in batches:
+            done = []
+            for key, values in batch.groupby(by, sort=False, dropna=False)[value]:
+                text = ",".join(map(str, values)).encode()
+                if key == now:
+                    digest.update(b"," + text)
+                    continue
+                done += [] if now is None else [(*now, digest.hexdigest())]
+                now, digest = key, hashlib.sha256(text)
+            yield pd.DataFrame(done, columns=[*by, "sha256"])
+        if now is not None:
+            yield pd.DataFrame([(*now, digest.hexdigest())], columns=[*by, "sha256"])
+
+    types = ", ".join(f"{name} {rows.schema[name].dataType.simpleString()}" for name in by)
+    dealt = rows.select(*by, value).repartition(*by).sortWithinPartitions(*by, value)
+    return dealt.mapInPandas(digests, f"{types}, sha256 string")
