@@ -25,9 +25,10 @@ from profitlens.session import pinned
 
 #: The letter groups from the top of the trie down.  Frequent letters stand alone and first, so that few branches stay open.
 GROUPS = ("e", "n", "t", "i", "a", "r", "s", "h", "o", "d", "l", "u", "c", "g", "mw", "bp", "fkv", "jqxyz")
-#: How many of these levels deal words out to tasks.
+#: How many of these levels deal words out to tasks.  They are single letters; letters that no group names share the levels below.
 UPPER = 4
-_GROUP_OF = np.array([next((k for k, group in enumerate(GROUPS) if chr(code) in group), code % len(GROUPS)) for code in range(256)])
+_GROUP_OF = np.array([
+    next((k for k, group in enumerate(GROUPS) if chr(code) in group), UPPER + code % (len(GROUPS) - UPPER)) for code in range(256)])
 
 
 def letter_runs(text: Column) -> Column:
