@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from profitlens.llm.rows import SPACES, let, packed, text_id, words_of
+from profitlens.llm.rows import SPACES, let, packed, words_of
 from profitlens.session import pinned
 
 WINDOW = 8
@@ -179,10 +179,9 @@ def filter_documents(docs: DataFrame) -> DataFrame:
     groups of their own.  Null, empty and very short texts go.  Repeated rows are
     judged alike.  An empty table stays empty.
     """
-    own = packed(docs)
-    text, group = F.col("row.text"), [F.col(f"row.{g}").alias(g) for g in GROUP]
-    # each text is measured once, and only the measures are written
-    rows = pinned(measured(own.select(text_id(text).alias("id"), text.alias("text"), *group)).drop("text"), "text-measures")
-    bad = pinned(judged(rows, thresholds(sketches(rows))).where("not kept").select("id", *GROUP).distinct(), "rejected-texts")
-    same = (text_id(text) == F.col("id")) & F.col("row.lang").eqNullSafe(F.col("lang")) & F.col("row.source").eqNullSafe(F.col("source"))
-    return own.join(bad, same, "left_anti").select("row.*")
+    own = packed(docs).select("row", F.col("row.text").alias("text"), *(F.col(f"row.{g}").alias(g) for g in GROUP))
+    limits = pinned(thresholds(pinned(sketches(measured(own.drop("row"))), "measure-sketches")), "usual-ranges")
+    # texts are measured again where they lie: that takes less than moving them to a list of verdicts.  The verdict
+    # names the measures many times; behind a generator they are computed once
+    again = measured(own).drop("text").withColumn("measures", F.explode(F.array("measures")))
+    return judged(again, limits).where("kept").select("row.*")
