@@ -152,20 +152,18 @@ def group_by_first(df: DataFrame, n: int, *aggs: Column) -> DataFrame:
 
 
 def date_spine(spark: SparkSession, start: dt.date, end: dt.date, datepart: str = "day") -> DataFrame:
-    """Calendar with column ``date_<datepart>`` from ``start`` (included) to ``end`` (excluded)."""
-    step = {"day": "1 day", "week": "7 days", "month": "1 month", "quarter": "3 months", "year": "1 year"}[datepart]
+    """Calendar with column ``date_<datepart>`` from ``start`` (included) to ``end`` (excluded).
+
+    Hours and minutes are timestamps and need ``start`` and ``end`` as such; longer parts are dates.
+    """
+    step = {"minute": "1 minute", "hour": "1 hour", "day": "1 day", "week": "7 days", "month": "1 month", "quarter": "3 months", "year": "1 year"}[datepart]
     name = f"date_{datepart}"
     if end <= start:
-        return spark.range(0).select(F.lit(None).cast("date").alias(name))
+        return spark.range(0).select(F.lit(start).alias(name))
     seq = F.sequence(F.lit(start), F.lit(end), F.expr(f"INTERVAL {step}"))
     return spark.range(1).select(F.explode(seq).alias(name)).where(F.col(name) < F.lit(end))
 
 
-def days_between(df: DataFrame, lo: str, hi: str, name: str = "date_day") -> DataFrame:
-    """Every date from ``lo`` to ``hi`` (both included) for each row of ``df``."""
-    return df.select(F.explode(F.sequence(F.col(lo), F.col(hi))).alias(name))
-
-
 def number_series(spark: SparkSession, upper_bound: int) -> DataFrame:
     """``generated_number`` from 1 to ``upper_bound``."""
     if upper_bound < 1:

@@ -183,3 +183,23 @@ def ad_spend_pacing(report_rows: DataFrame, meta_adsets: DataFrame, tiktok_adgro
         "platform", "group_id", "date_day", "spend", "daily_budget",
         F.try_divide(F.col("spend"), F.nullif(F.col("daily_budget"), F.lit(0.0))).alias("pacing"),
     )
+
+
+def objective_efficiency_monthly(report_rows: DataFrame, meta_campaigns: DataFrame, tiktok_campaigns: DataFrame) -> DataFrame:
+    """Per month, network and campaign objective: campaigns, sums, cost per conversion and ROAS.
+
+    An objective is that of the campaign's latest version, whatever its letter case;
+    unknown campaigns and blank objectives are NULL.  Reports are summed per month and
+    campaign first, so campaigns are looked up once a month, not once a row.
+    """
+    measures = ["spend", "clicks", "conversions", "conversion_value"]
+    monthly = report_rows.groupBy(F.trunc("date_day", "month").alias("month_date"), "platform", "campaign_id").agg(
+        *[F.sum(c).alias(c) for c in measures])
+    objective = F.nullif(F.upper(F.trim("objective")), F.lit("")).alias("objective")
+    known = [latest_dimension(rows).select(F.lit(name).alias("platform"), F.col("id").alias("campaign_id"), objective)
+             for name, rows in (("meta", meta_campaigns), ("tiktok", tiktok_campaigns))]
+    sums = monthly.join(known[0].unionAll(known[1]), ["platform", "campaign_id"], "left").groupBy("month_date", "platform", "objective").agg(
+        F.count("campaign_id").alias("campaigns"), *[F.sum(c).alias(c) for c in measures])
+    return sums.select(
+        "month_date", "platform", "objective", "campaigns", *measures,
+        div0("spend", "conversions").alias("cost_per_conversion"), div0("conversion_value", "spend").alias("roas"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from profitlens.operators import tables
-from profitlens.plans.orders import REFUNDED_STATUSES
+from profitlens.plans.marts import REFUNDED_STATUSES
 
 COMPARISONS = {"at least": operator.ge, "above": operator.gt, "at most": operator.le, "below": operator.lt}
 CUSTOMER_TEXT_COLUMNS = ["email", "first_name", "last_name", "phone", "state", "tags", "note", "total_spent"]
@@ -45,18 +45,18 @@ def customers_blank_to_null(current_customers: DataFrame) -> DataFrame:
 def first_order_cohorts(staged: DataFrame) -> DataFrame:
     """Cohort month of each customer's first order against each later month of activity.
 
-    The cohort is a per-customer minimum (a partial aggregate) joined back on
-    the customer; a hot customer is split by adaptive skew-join handling.
+    Orders are summed per customer and month first, so a customer with a large share
+    of all orders has one row a month when the first month is looked up.
     """
-    buyers = staged.where(F.col("customer_id").isNotNull())
-    cohorts = buyers.groupBy("customer_id").agg(F.trunc(F.min("order_date"), "month").alias("cohort_month"))
-    j = buyers.join(cohorts, "customer_id").withColumn("order_month", F.trunc("order_date", "month"))
+    monthly = staged.where(F.col("customer_id").isNotNull()).groupBy("customer_id", F.trunc("order_date", "month").alias("order_month")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("net_sales").alias("net_sales"))
+    j = monthly.withColumn("cohort_month", F.min("order_month").over(Window.partitionBy("customer_id")))
     months = (
         (F.year("order_month") - F.year("cohort_month")) * 12 + F.month("order_month") - F.month("cohort_month")
     ).cast("int")
     return j.groupBy("cohort_month", months.alias("months_since")).agg(
-        F.countDistinct("customer_id").alias("active_customers"),
-        F.count(F.lit(1)).alias("orders"),
+        F.count(F.lit(1)).alias("active_customers"),
+        F.sum("orders").alias("orders"),
         F.sum("net_sales").cast("double").alias("net_sales"),
     )
 

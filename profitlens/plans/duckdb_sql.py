@@ -1084,3 +1084,105 @@ STATEMENTS.update({
     "pnl_latest_month": PNL_LATEST_MONTH_SQL,
     "active_ads_not_reporting": ACTIVE_ADS_NOT_REPORTING_SQL,
 })
+
+# Costs, baskets, past states and rankings ------------------------------------------------
+
+DAILY_PROFIT_MEASURED_SQL = "WITH" + KPIS + """,
+items AS (
+  SELECT row_number() OVER () AS item, created_at, x.product_id AS product_id, COALESCE(x.quantity, 0) AS quantity,
+         COALESCE(TRY_CAST(x.price AS DECIMAL(18,4)), 0) AS price
+  FROM (SELECT created_at, unnest(line_items) AS x FROM current_orders)
+),
+matched AS (
+  SELECT item, TRY_CAST(c.unit_cost AS DECIMAL(18,4)) AS cost,
+         row_number() OVER (PARTITION BY item ORDER BY c.valid_from DESC, c.cost_id DESC) AS rn
+  FROM items i JOIN product_costs c ON c.product_id = i.product_id AND TRY_CAST(c.unit_cost AS DECIMAL(18,4)) IS NOT NULL
+   AND c.valid_from <= i.created_at AND (c.valid_to IS NULL OR i.created_at < c.valid_to)
+),
+costs AS (
+  SELECT CAST(timezone('UTC', created_at) AS DATE) AS date_day,
+         SUM(CASE WHEN cost IS NULL THEN 0.5 * quantity * price ELSE quantity * cost END) AS cogs,
+         SUM(CASE WHEN cost IS NULL THEN 0.5 * quantity * price ELSE 0 END) AS assumed_cogs
+  FROM items LEFT JOIN (SELECT item, cost FROM matched WHERE rn = 1) USING (item) GROUP BY 1
+)
+SELECT k.date_day, k.total_net_sales AS net_sales, CAST(COALESCE(c.cogs, 0) AS DOUBLE) AS cogs,
+       CAST(COALESCE(c.assumed_cogs, 0) AS DOUBLE) AS assumed_cogs, k.total_ad_spend AS ad_spend,
+       k.total_net_sales - COALESCE(c.cogs, 0) - COALESCE(s.total_shipping_cost, 0) - COALESCE(s.total_transaction_fee, 0)
+         - k.total_ad_spend AS contribution_margin
+FROM kpis k LEFT JOIN costs c USING (date_day) LEFT JOIN daily_sales s USING (date_day)"""
+
+PRODUCT_PAIRS_SQL = "WITH" + CURRENT_ORDERS + """,
+held AS (
+  SELECT DISTINCT id, x.product_id AS product FROM (SELECT id, unnest(line_items) AS x FROM current_orders)
+  WHERE x.product_id IS NOT NULL
+),
+n AS (SELECT product, COUNT(*) AS orders FROM held GROUP BY 1),
+pairs AS (
+  SELECT a.product AS product_a, b.product AS product_b, COUNT(*) AS orders_together
+  FROM held a JOIN held b ON a.id = b.id AND a.product < b.product GROUP BY 1, 2
+)
+SELECT product_a, product_b, orders_together, a.orders AS orders_a, b.orders AS orders_b,
+       CAST(orders_together AS DOUBLE) * (SELECT COUNT(DISTINCT id) FROM held) / (a.orders * b.orders) AS lift
+FROM pairs JOIN n a ON a.product = product_a JOIN n b ON b.product = product_b"""
+
+_KNOWN_TABLES = ", ".join(
+    f"{name} AS (SELECT * FROM main.{name} WHERE loaded_at < TIMESTAMPTZ '2026-01-01 00:00:00+00')"
+    for name in ("shop_orders", "meta_insights", "tiktok_reports"))
+
+KPI_RESTATEMENTS_SQL = f"""WITH known AS (WITH {_KNOWN_TABLES}, {KPIS} SELECT * FROM kpis),
+now AS (WITH {KPIS} SELECT * FROM kpis)
+SELECT k.date_day, k.total_net_sales AS net_sales_known, COALESCE(n.total_net_sales, 0) AS net_sales_now,
+       k.total_ad_spend AS ad_spend_known, COALESCE(n.total_ad_spend, 0) AS ad_spend_now,
+       COALESCE(n.contribution_margin, 0) - k.contribution_margin AS margin_change
+FROM known k LEFT JOIN now n USING (date_day)
+WHERE abs(k.total_net_sales - COALESCE(n.total_net_sales, 0)) >= 0.005
+   OR abs(k.total_ad_spend - COALESCE(n.total_ad_spend, 0)) >= 0.005"""
+
+ORDER_HISTORY_SQL = """WITH versions AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id, updated_at ORDER BY loaded_at DESC) AS rn FROM shop_orders) WHERE rn = 1
+)
+SELECT id AS order_id, timezone('UTC', updated_at) AS valid_from,
+       timezone('UTC', lead(updated_at) OVER (PARTITION BY id ORDER BY updated_at)) AS valid_to, financial_status, fulfillment_status,
+       CAST(TRY_CAST(total_price AS DECIMAL(18,4)) - TRY_CAST(total_discounts AS DECIMAL(18,4)) AS DOUBLE) AS net_sales
+FROM versions"""
+
+OBJECTIVE_EFFICIENCY_MONTHLY_SQL = "WITH" + REPORT_ROWS + f""",
+campaigns AS (
+  SELECT platform, id AS campaign_id, NULLIF(upper(trim(objective, ' ')), '') AS objective FROM (
+    SELECT *, row_number() OVER (PARTITION BY platform, id ORDER BY loaded_at DESC) AS rn FROM (
+      SELECT 'meta' AS platform, id, objective, loaded_at FROM meta_campaigns
+      UNION ALL SELECT 'tiktok', id, objective, loaded_at FROM tiktok_campaigns)) WHERE rn = 1
+),
+sums AS (
+  SELECT CAST(date_trunc('month', date_day) AS DATE) AS month_date, platform, objective,
+         COUNT(DISTINCT campaign_id) AS campaigns, SUM(spend) AS spend, CAST(SUM(clicks) AS BIGINT) AS clicks,
+         CAST(SUM(conversions) AS BIGINT) AS conversions, SUM(conversion_value) AS conversion_value
+  FROM report_rows LEFT JOIN campaigns USING (platform, campaign_id) GROUP BY 1, 2, 3
+)
+SELECT *, {_div0('spend', 'conversions')} AS cost_per_conversion, {_div0('conversion_value', 'spend')} AS roas FROM sums"""
+
+PRODUCT_RISK_RANKINGS_SQL = f"""WITH profits AS ({PRODUCT_PROFIT_RANKING_SQL}), cover AS ({STOCK_COVER_SQL}),
+rows AS (
+  SELECT 'profit' AS measure, product_id, profit AS value, COALESCE(profit <= 0, false) AS at_risk FROM profits
+  UNION ALL SELECT 'days_left', product_id, days_left, COALESCE(days_left <= 5, false) FROM cover
+)
+SELECT measure, product_id, value, at_risk,
+       CAST(rank() OVER (PARTITION BY measure ORDER BY round(value, 6) DESC NULLS LAST) AS INTEGER) AS position
+FROM rows"""
+
+AD_CAMPAIGNS_LOAD_SQL = """SELECT 'meta' AS platform, id, name, status, objective, timezone('UTC', created_time) AS created_time,
+       timezone('UTC', start_time) AS start_time, timezone('UTC', stop_time) AS stop_time,
+       timezone('UTC', updated_time) AS updated_time, account_id, timezone('UTC', loaded_at) AS loaded_at FROM meta_campaigns
+UNION ALL
+SELECT 'tiktok', id, name, status, objective, timezone('UTC', created_time), NULL, NULL,
+       timezone('UTC', updated_time), advertiser_id, timezone('UTC', loaded_at) FROM tiktok_campaigns"""
+
+STATEMENTS.update({
+    "daily_profit_measured": DAILY_PROFIT_MEASURED_SQL,
+    "product_pairs": PRODUCT_PAIRS_SQL,
+    "kpi_restatements": KPI_RESTATEMENTS_SQL,
+    "order_history": ORDER_HISTORY_SQL,
+    "objective_efficiency_monthly": OBJECTIVE_EFFICIENCY_MONTHLY_SQL,
+    "product_risk_rankings": PRODUCT_RISK_RANKINGS_SQL,
+    "ad_campaigns_load": AD_CAMPAIGNS_LOAD_SQL,
+})

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from profitlens.assumptions import FRESHNESS_AS_OF, HEALTH_WINDOW, STOCK_AS_OF, WEEK_WINDOW, YEAR_WINDOW
 from profitlens.operators import tables
-from profitlens.plans import ads, carts, checks, customers, marts, orders, reports, staging, stock
-from profitlens.plans import refresh
+from profitlens.plans import ads, baskets, carts, checks, costs, customers, forecast, history, marts, orders, refresh, reports, staging, stock
 from profitlens.plans.model import ShopModel
 from profitlens.sources import catalog, ingest
+from profitlens.sources.warehouse import Warehouse
 from profitlens.streaming import jobs as streams
 
 
@@ -65,13 +65,13 @@ def daily_ad_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KPI mart, published after its checks pass on the written table, newest day first."""
     mart = ShopModel(spark, data_dir).daily_kpis
-    published = refresh.publish_table(spark, data_dir, "daily_kpis", mart, check=True)
+    published = refresh.publish_table(spark, data_dir, "daily_kpis", mart, check=True, blocking=refresh.breaks_keys)
     return published.orderBy(F.col("date_day").desc())
 
 
 def ltv_cac_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily LTV:CAC with exact distinct daily customers instead of summed per-product counts."""
-    return ShopModel(spark, data_dir, pin=True).ltv_cac_exact
+    return ShopModel(spark, data_dir, pin="orders").ltv_cac_exact
 
 
 # Orders and customers ------------------------------------------------------------
@@ -175,10 +175,26 @@ def customers_by_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, net sales and started carts for every hour, empty hours included."""
-    m = ShopModel(spark, data_dir, pin=True)
+    m = ShopModel(spark, data_dir, pin="orders")
     return orders.hourly_sales(m.staged_orders, m.carts)
 
 
+def product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products bought together in one order, and how much more often than by chance."""
+    return baskets.product_pairs(ShopModel(spark, data_dir).current_orders)
+
+
+def customer_lifetime_value_forecast(spark: SparkSession, data_dir: str, days: int = 365) -> DataFrame:
+    """Each customer's expected net sales over the next twelve months, from how customers like them went on to buy."""
+    return forecast.forecast_sales(ShopModel(spark, data_dir).staged_orders, days)
+
+
+def order_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order's states with the periods in which they held, brought up to date with the landed loads."""
+    wh = Warehouse.for_source(spark, data_dir)
+    return history.load_order_history(spark, ShopModel(spark, data_dir).source.shop_orders, wh)
+
+
 # Carts and stock -------------------------------------------------------------------
 
 def cart_abandon_rate_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,7 +221,7 @@ def cart_to_order_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per calendar day: products running out within a week and stocked products with no recent sales."""
-    return ShopModel(spark, data_dir, pin=True).velocity_alerts
+    return ShopModel(spark, data_dir, pin="sales").velocity_alerts
 
 
 def stock_cover(spark: SparkSession, data_dir: str, as_of=STOCK_AS_OF) -> DataFrame:
@@ -216,43 +232,63 @@ def stock_cover(spark: SparkSession, data_dir: str, as_of=STOCK_AS_OF) -> DataFr
     )
 
 
+def product_risk_rankings(spark: SparkSession, data_dir: str, profit_sort: str = "desc", stock_sort: str = "desc") -> DataFrame:
+    """Products ranked by profit and by days of stock left, with the risky ones flagged."""
+    return reports.product_risk_rankings(
+        product_profit_ranking(spark, data_dir), stock_cover(spark, data_dir), profit_sort, stock_sort)
+
+
 # Dashboard reports ------------------------------------------------------------------
 
 def daily_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's daily table, published (replacing the previous version) and returned."""
-    return refresh.publish_table(spark, data_dir, "daily_health", ShopModel(spark, data_dir, pin=True).daily_health)
+    return refresh.publish_table(spark, data_dir, "daily_health", ShopModel(spark, data_dir, pin="sales").daily_health)
 
 
 def target_attainment_daily(spark: SparkSession, data_dir: str, start=HEALTH_WINDOW[0], end=HEALTH_WINDOW[1]) -> DataFrame:
     """Each health metric over its target per day in range, and whether all targets are met."""
-    return reports.target_attainment_daily(ShopModel(spark, data_dir, pin=True).daily_health, start, end)
+    return reports.target_attainment_daily(ShopModel(spark, data_dir, pin="sales").daily_health, start, end)
 
 
 def health_check_latest(spark: SparkSession, data_dir: str, start=HEALTH_WINDOW[0], end=HEALTH_WINDOW[1]) -> DataFrame:
     """The latest day in range with headline metrics and attainment."""
-    return reports.health_check_latest(ShopModel(spark, data_dir, pin=True).daily_health, start, end)
+    return reports.health_check_latest(ShopModel(spark, data_dir, pin="sales").daily_health, start, end)
 
 
 def metric_trend(
     spark: SparkSession, data_dir: str, metric: str = "net_sales", start=HEALTH_WINDOW[0], end=HEALTH_WINDOW[1]
 ) -> DataFrame:
     """Least-squares trend of a daily health metric over a range, with slope and direction."""
-    return reports.metric_trend(ShopModel(spark, data_dir, pin=True).daily_health, start, end, metric)
+    return reports.metric_trend(ShopModel(spark, data_dir, pin="sales").daily_health, start, end, metric)
+
+
+def daily_profit_measured(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily profit from what the goods really cost, published (replacing the previous version) and returned."""
+    m = ShopModel(spark, data_dir, pin="sales")
+    profit = costs.daily_profit_measured(
+        m.daily_kpis, m.daily_sales, costs.daily_item_costs(m.current_orders, m.source.product_costs, m.a.cogs_rate))
+    return refresh.publish_table(spark, data_dir, "daily_profit_measured", profit)
+
+
+def kpi_restatements(spark: SparkSession, data_dir: str, cutoff=FRESHNESS_AS_OF) -> DataFrame:
+    """Past days whose net sales or ad spend have changed since ``cutoff``, as known then and now."""
+    source = ShopModel(spark, data_dir).source
+    return history.restated_days(*history.kpi_states(source.shop_orders, source.meta_insights, source.tiktok_reports, cutoff))
 
 
 def period_totals(spark: SparkSession, data_dir: str, start=WEEK_WINDOW[0], end=WEEK_WINDOW[1]) -> DataFrame:
     """Sales, ad spend and implied orders over a reporting period."""
-    return ShopModel(spark, data_dir, pin=True).period_totals(start, end)
+    return ShopModel(spark, data_dir, pin="sales").period_totals(start, end)
 
 
 def channel_health(spark: SparkSession, data_dir: str, start=WEEK_WINDOW[0], end=WEEK_WINDOW[1]) -> DataFrame:
     """Assumed split of period sales, orders and spend over six channels, with funnel counts and unit costs."""
-    return ShopModel(spark, data_dir, pin=True).channel_health(start, end)
+    return ShopModel(spark, data_dir, pin="sales").channel_health(start, end)
 
 
 def funnel_totals(spark: SparkSession, data_dir: str, organic=None, paid=None) -> DataFrame:
     """Funnel sums per channel type over the selected channels."""
-    return reports.funnel_totals(ShopModel(spark, data_dir, pin=True).channel_health(*WEEK_WINDOW), organic, paid)
+    return reports.funnel_totals(ShopModel(spark, data_dir, pin="sales").channel_health(*WEEK_WINDOW), organic, paid)
 
 
 def funnel_steps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -262,7 +298,7 @@ def funnel_steps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def platform_comparison(spark: SparkSession, data_dir: str, start=WEEK_WINDOW[0], end=WEEK_WINDOW[1]) -> DataFrame:
     """Meta versus TikTok spend, ROAS, POAS, conversion rate and CAC for a period."""
-    return reports.platform_comparison(ShopModel(spark, data_dir, pin=True).daily_health, start, end)
+    return reports.platform_comparison(ShopModel(spark, data_dir, pin="sales").daily_health, start, end)
 
 
 def product_profit_ranking(spark: SparkSession, data_dir: str, start=WEEK_WINDOW[0], end=WEEK_WINDOW[1]) -> DataFrame:
@@ -272,22 +308,22 @@ def product_profit_ranking(spark: SparkSession, data_dir: str, start=WEEK_WINDOW
 
 def monthly_rollup(spark: SparkSession, data_dir: str, start=YEAR_WINDOW[0], end=YEAR_WINDOW[1]) -> DataFrame:
     """Monthly sums of sales, gross margin and spend, and the mean daily refund rate."""
-    return ShopModel(spark, data_dir, pin=True).monthly_rollup(start, end)
+    return ShopModel(spark, data_dir, pin="sales").monthly_rollup(start, end)
 
 
 def monthly_pnl(spark: SparkSession, data_dir: str, start=YEAR_WINDOW[0], end=YEAR_WINDOW[1]) -> DataFrame:
     """Monthly P&L from the rollup with month-over-month profit growth."""
-    return reports.monthly_pnl(ShopModel(spark, data_dir, pin=True).monthly_rollup(start, end))
+    return reports.monthly_pnl(ShopModel(spark, data_dir, pin="sales").monthly_rollup(start, end))
 
 
 def monthly_unit_economics(spark: SparkSession, data_dir: str, start=YEAR_WINDOW[0], end=YEAR_WINDOW[1]) -> DataFrame:
     """Monthly simulated CAC and LTV, their ratio and the assumed new/returning split."""
-    return reports.monthly_unit_economics(ShopModel(spark, data_dir, pin=True).monthly_rollup(start, end))
+    return reports.monthly_unit_economics(ShopModel(spark, data_dir, pin="sales").monthly_rollup(start, end))
 
 
 def pnl_latest_month(spark: SparkSession, data_dir: str, start=YEAR_WINDOW[0], end=YEAR_WINDOW[1]) -> DataFrame:
     """Profit and loss card of the latest month in range."""
-    return reports.pnl_latest_month(ShopModel(spark, data_dir, pin=True).monthly_rollup(start, end))
+    return reports.pnl_latest_month(ShopModel(spark, data_dir, pin="sales").monthly_rollup(start, end))
 
 
 def daily_kpis_long(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -297,7 +333,7 @@ def daily_kpis_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_kpis_gap_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KPI mart over every calendar day between its ends, missing days as zeros."""
-    return reports.daily_kpis_gap_filled(ShopModel(spark, data_dir, pin=True).daily_kpis)
+    return reports.daily_kpis_gap_filled(ShopModel(spark, data_dir, pin="sales").daily_kpis)
 
 
 # Ads --------------------------------------------------------------------------------
@@ -340,6 +376,12 @@ def campaign_spend_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return ads.campaign_spend_daily(ShopModel(spark, data_dir).ad_report_rows)
 
 
+def objective_efficiency_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each campaign objective costs and returns per month and network."""
+    m = ShopModel(spark, data_dir)
+    return ads.objective_efficiency_monthly(m.ad_report_rows, m.source.meta_campaigns, m.source.tiktok_campaigns)
+
+
 def meta_action_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per current Meta row and action type from the JSON action lists."""
     return ads.meta_action_metrics(ShopModel(spark, data_dir).current_meta)
@@ -465,13 +507,13 @@ def purchase_order_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def aggregate_shrink_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the KPI mart and staged orders; fails unless the mart is smaller."""
-    m = ShopModel(spark, data_dir, pin=True)
+    m = ShopModel(spark, data_dir, pin="orders")
     return checks.aggregate_shrink_check(m.daily_kpis, m.staged_orders)
 
 
 def daily_customers_equality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day rows where summed per-product customers differ from exact distinct customers."""
-    m = ShopModel(spark, data_dir, pin=True)
+    m = ShopModel(spark, data_dir, pin="orders")
     return checks.daily_customers_equality(m.daily_sales, m.ltv_cac_exact)
 
 
@@ -482,7 +524,7 @@ def margin_logic_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 32 data checks over staged tables and marts with failures and warn/error flags."""
-    return checks.kpi_quality_suite(ShopModel(spark, data_dir, pin=True).suite_tables())
+    return checks.kpi_quality_suite(ShopModel(spark, data_dir, pin="orders").suite_tables())
 
 
 # Loads, streams, export and the daily run ---------------------------------------------
@@ -512,6 +554,11 @@ def tiktok_ads_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.tiktok_ads_load(spark, data_dir)
 
 
+def ad_campaigns_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exactly-once append of each landed campaign load of both networks; returns the bronze campaigns."""
+    return ingest.ad_campaigns_load(spark, data_dir)
+
+
 def orders_stream_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming upsert of landed order versions into a bronze table, restartable from its checkpoint."""
     return streams.orders_stream_merge(spark, data_dir)

@@ -8,14 +8,12 @@ extra shuffle of the facts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from profitlens.functions.columns import div0
 
-PRODUCT_MONEY = [
-    "total_net_sales", "total_cogs", "total_shipping_cost", "total_transaction_fee", "total_discounts",
-]
+REFUNDED_STATUSES = ("refunded", "partially_refunded")
 DAILY_PRODUCT_COLUMNS = [
     "date_day", "product_id", "product_title", "total_net_sales", "total_cogs", "total_shipping_cost",
     "total_transaction_fee", "total_discounts", "product_revenue", "product_cogs", "product_quantity",
@@ -33,28 +31,34 @@ KPI_COLUMNS = [
 KPI_MEASURES = KPI_COLUMNS[1:]
 
 
-def daily_product_orders(ranked: DataFrame, cogs_rate: float = 0.5) -> DataFrame:
+def daily_product_orders(staged: DataFrame, cogs_rate: float = 0.5) -> DataFrame:
     """Per order day, product id and title (NULL one value each): sums of sales and costs,
-    quantities, orders, first orders (rank 1) and distinct customers.
-
-    Money sums stay decimal; ``as_output`` turns them into doubles.  Order ids are
-    unique among current orders, so orders are a plain count and the only distinct
-    count is customers, which Spark plans without an ``Expand``.
+    quantities, orders, customers' first orders and distinct customers.  For the reports
+    on refunds and stock it also has refunded orders and units of orders not voided.
+
+    Orders are first summed per customer, day and product, where they are.  A customer's
+    first order (by day, then order id; guests count as one customer) is the least of
+    these sums' own firsts, so no order needs a rank, and a customer with a third of all
+    orders has at most a row for each day and product.  Money sums stay decimal;
+    ``as_output`` turns them into doubles.
     """
     revenue = F.col("product_price") * F.col("product_quantity")
-    return ranked.groupBy(F.col("order_date").alias("date_day"), "product_id", "product_title").agg(
-        F.sum("net_sales").alias("total_net_sales"),
-        F.sum("cogs").alias("total_cogs"),
-        F.sum("shipping_cost").alias("total_shipping_cost"),
-        F.sum("transaction_fee").alias("total_transaction_fee"),
-        F.sum("total_discounts").alias("total_discounts"),
-        F.sum(revenue).alias("product_revenue"),
-        F.sum(revenue * F.lit(cogs_rate)).alias("product_cogs"),
-        F.sum("product_quantity").alias("product_quantity"),
-        F.count("order_id").alias("total_orders"),
-        F.count(F.when(F.col("customer_order_rank") == 1, F.lit(1))).alias("first_time_orders"),
-        F.countDistinct("customer_id").alias("total_customers"),
-    )
+    summed = {
+        "total_net_sales": F.col("net_sales"), "total_cogs": F.col("cogs"), "total_shipping_cost": F.col("shipping_cost"),
+        "total_transaction_fee": F.col("transaction_fee"), "total_discounts": F.col("total_discounts"), "product_revenue": revenue,
+        "product_cogs": revenue * F.lit(cogs_rate), "product_quantity": F.col("product_quantity"),
+        "units_sold": F.when(F.col("financial_status") != "voided", F.col("product_quantity")),
+    }
+    counted = {"total_orders": F.count("order_id"), "refunded_orders": F.count_if(F.col("financial_status").isin(*REFUNDED_STATUSES))}
+    keys = ["date_day", "product_id", "product_title"]
+    per_customer = staged.withColumnRenamed("order_date", "date_day").groupBy(*keys, "customer_id").agg(
+        *(F.sum(value).alias(name) for name, value in summed.items()), *(count.alias(name) for name, count in counted.items()),
+        F.min("order_id").alias("first_id"))
+    own = F.struct("date_day", "first_id")
+    first = F.min(own).over(Window.partitionBy("customer_id"))
+    return per_customer.withColumn("is_first", own.eqNullSafe(first)).groupBy(*keys).agg(
+        *(F.sum(name).alias(name) for name in (*summed, *counted)),
+        F.count_if("is_first").alias("first_time_orders"), F.count("customer_id").alias("total_customers"))
 
 
 def as_output(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -143,9 +147,9 @@ def daily_kpis(sales: DataFrame, spend: DataFrame) -> DataFrame:
     )
 
 
-def ltv_cac_exact(ranked: DataFrame, kpis: DataFrame) -> DataFrame:
+def ltv_cac_exact(staged: DataFrame, kpis: DataFrame) -> DataFrame:
     """LTV:CAC per KPI day with exact distinct daily customers instead of summed per-product counts."""
-    per_day = ranked.groupBy(F.col("order_date").alias("date_day")).agg(
+    per_day = staged.groupBy(F.col("order_date").alias("date_day")).agg(
         F.count("order_id").alias("total_orders"),
         F.countDistinct("customer_id").alias("total_customers_exact"),
     )

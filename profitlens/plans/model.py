@@ -3,7 +3,7 @@
 ``ShopModel`` defines each derived table once per instance and hands the same
 DataFrame to every consumer.  Spark still plans each consumer's branch on its
 own (column pruning makes the branches differ), which is why jobs with many
-order branches pin the staged orders once.
+order branches write what these share once.
 """
 
 from __future__ import annotations
@@ -24,16 +24,15 @@ ORDER_EXTRAS = ("total_price", "landing_site", "referring_site", "source_name",
 class ShopModel:
     """Derived tables over one folder of landed tables.
 
-    With ``pin`` the staged orders (one slim typed row per current order) are
-    computed once and written as Parquet to the cluster's shared checkpoint
-    folder (``profitlens.session.pinned``).  Jobs that read orders along many
-    branches (the health table, the period reports, the quality suite) then
-    shuffle the landed order versions once instead of once per branch, and
-    every branch restarts from reliable storage.
+    Jobs that read orders along many branches name in ``pin`` what these share:
+    ``"sales"``, the daily product sales, or ``"orders"``, the staged orders (one slim
+    typed row per current order), too.  It is written once as Parquet to the cluster's
+    shared checkpoint folder (``profitlens.session.pinned``), so the landed order
+    versions are read once, and every branch restarts from reliable storage.
     """
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, assumptions: Assumptions = DEFAULTS, pin: bool = False
+        self, spark: SparkSession, data_dir: str, assumptions: Assumptions = DEFAULTS, pin: str | None = None
     ):
         self.spark = spark
         self.data_dir = data_dir
@@ -59,7 +58,7 @@ class ShopModel:
     def staged_orders(self) -> DataFrame:
         """Staged orders with decimal money and the raw columns reports need."""
         staged = staging.stage_orders(self.current_orders, self.a.cogs_rate, extra=ORDER_EXTRAS)
-        return pinned(staged, "staged-orders") if self.pin else staged
+        return pinned(staged, "staged-orders") if self.pin == "orders" else staged
 
     @cached_property
     def ranked_orders(self) -> DataFrame:
@@ -76,7 +75,8 @@ class ShopModel:
     # Marts --------------------------------------------------------------------
     @cached_property
     def daily_product_orders(self) -> DataFrame:
-        return marts.daily_product_orders(self.ranked_orders, self.a.cogs_rate)
+        daily = marts.daily_product_orders(self.staged_orders, self.a.cogs_rate)
+        return pinned(daily, "product-sales") if self.pin else daily
 
     @cached_property
     def daily_sales(self) -> DataFrame:
@@ -96,7 +96,7 @@ class ShopModel:
 
     @cached_property
     def ltv_cac_exact(self) -> DataFrame:
-        return marts.ltv_cac_exact(self.ranked_orders, self.daily_kpis)
+        return marts.ltv_cac_exact(self.staged_orders, self.daily_kpis)
 
     # Other current views -------------------------------------------------------
     @cached_property
@@ -118,12 +118,12 @@ class ShopModel:
 
     @cached_property
     def refund_rate_daily(self) -> DataFrame:
-        return orders.refund_rate_daily(self.staged_orders, day="order_date")
+        return orders.refund_rate_daily(self.daily_product_orders)
 
     @cached_property
     def velocity_alerts(self) -> DataFrame:
         return stock.velocity_alerts(
-            self.staged_orders, self.source.inventory_levels, self.a.stock_lookback_days, self.a.high_velocity_days
+            self.daily_product_orders, self.source.inventory_levels, self.a.stock_lookback_days, self.a.high_velocity_days
         )
 
     # Dashboard ---------------------------------------------------------------------
@@ -156,7 +156,7 @@ class ShopModel:
             "staged_orders": self.staged_orders,
             "staged_meta_ads": self.staged_meta_ads,
             "staged_tiktok_ads": self.staged_tiktok_ads,
-            "daily_product_orders": self.daily_product_orders,
+            "daily_product_orders": self.daily_product_orders.select(*marts.DAILY_PRODUCT_COLUMNS),
             "daily_ad_spend": self.daily_ad_spend,
             "daily_kpis": self.daily_kpis,
         }

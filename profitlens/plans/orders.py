@@ -11,24 +11,16 @@ from pyspark.sql import functions as F
 from profitlens.functions.columns import equal_width_bucket, haversine_distance, money, url_host, url_parameter, url_path
 from profitlens.operators.versions import latest
 from profitlens.operators import tables
+from profitlens.plans.marts import REFUNDED_STATUSES
 
-REFUNDED_STATUSES = ("refunded", "partially_refunded")
 FINANCIAL_STATUSES = ("authorized", "paid", "partially_refunded", "pending", "refunded", "voided")
 PII_COLUMNS = ("Customer", "SHIPPING_ADDRESS", "note")
 
 
-def refund_rate_daily(orders: DataFrame, day: str | None = None) -> DataFrame:
-    """Per order day: current orders, refunded (fully or partly) and their share.
-
-    ``orders`` are current orders (day from ``created_at``) or staged orders
-    (``day="order_date"``).
-    """
-    refunded = F.col("financial_status").isin(*REFUNDED_STATUSES)
-    day_col = F.col(day) if day else F.to_date("created_at")
-    daily = orders.groupBy(day_col.alias("date_day")).agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.count_if(refunded).alias("refunded_orders"),
-    )
+def refund_rate_daily(product_orders: DataFrame) -> DataFrame:
+    """Per order day: current orders, refunded (fully or partly) and their share, from the daily product sales."""
+    daily = product_orders.groupBy("date_day").agg(
+        F.sum("total_orders").alias("orders"), F.sum("refunded_orders").alias("refunded_orders"))
     return daily.withColumn("refund_rate", F.col("refunded_orders") / F.col("orders"))
 
 

@@ -37,13 +37,20 @@ def is_blocking(check_name: str) -> bool:
     return check_name.startswith("unique_") or check_name.endswith(("_order_id", "_order_date", "_date_day"))
 
 
+def breaks_keys(check_name: str) -> bool:
+    """Checks that keep a single mart from being published: a missing or repeated day.
+
+    A day of ad credits without sales has a margin above its sales.  It is real, so it is reported and stays.
+    """
+    return check_name.startswith(("unique_", "not_null_"))
+
+
 def build_marts(orders: DataFrame, insights: DataFrame, reports: DataFrame, a: Assumptions = DEFAULTS) -> dict[str, DataFrame]:
     """Staged tables and marts from bronze orders (current, flattened) and appended ad reports."""
     staged = staging.stage_orders(orders, a.cogs_rate, extra=("total_price",))
-    ranked = staging.customer_order_rank(staged)
     staged_meta = staging.stage_meta_ads(versions.current_meta_rows(insights))
     staged_tiktok = staging.stage_tiktok_ads(versions.current_tiktok_rows(reports))
-    product_orders = marts.daily_product_orders(ranked, a.cogs_rate)
+    product_orders = marts.daily_product_orders(staged, a.cogs_rate)
     sales = marts.daily_sales(product_orders)
     spend = marts.daily_ad_spend(marts.meta_spend_by_platform(staged_meta), staged_tiktok)
     return {

@@ -282,22 +282,33 @@ def period_growth(df: DataFrame, period: str, column: str) -> DataFrame:
 
 
 def rank_products(df: DataFrame, measure: str, direction: str = "desc") -> DataFrame:
-    """Order products by a measure; anything but ``asc`` sorts descending (NULLs last)."""
-    key = F.col(measure).asc_nulls_last() if direction == "asc" else F.col(measure).desc_nulls_last()
-    return df.orderBy(key)
+    """Add each product's ``position`` by a measure; anything but ``asc`` ranks the highest first.
 
+    Values equal to six decimals share a position, and products without a value share the last.
+    The window orders one row per product.
+    """
+    rounded = F.round(measure, 6)
+    order = rounded.asc_nulls_last() if direction == "asc" else rounded.desc_nulls_last()
+    return df.withColumn("position", F.rank().over(Window.orderBy(order)).cast("int"))
 
-def monthly_pnl(rollup: DataFrame, a: Assumptions = DEFAULTS) -> DataFrame:
-    """Monthly P&L from the rollup, with month-over-month profit growth.
 
-    The growth window orders one row per month of the range.
-    """
+def product_risk_rankings(profits: DataFrame, cover: DataFrame, profit_sort: str = "desc", stock_sort: str = "desc", low_days: float = 5.0) -> DataFrame:
+    """Products ranked by profit and by days of stock left; a loss or ``low_days`` or fewer put one at risk."""
+    def ranked(df: DataFrame, measure: str, most: float, direction: str) -> DataFrame:
+        value = F.col(measure)
+        rows = df.select(F.lit(measure).alias("measure"), "product_id", value.alias("value"), F.coalesce(value <= most, F.lit(False)).alias("at_risk"))
+        return rank_products(rows, "value", direction)
+
+    return ranked(profits, "profit", 0.0, profit_sort).unionAll(ranked(cover, "days_left", low_days, stock_sort))
+
+
+def _profit_and_loss(rollup: DataFrame, a: Assumptions) -> DataFrame:
     s, g, ad, r = F.col("net_sales"), F.col("gross_margin"), F.col("ad_spend"), F.col("refund_rate")
     gross = safe_divide(s, F.lit(1.0) - r)
     contribution = g - ad - F.lit(a.shipping_share) * s
     net_profit = contribution - F.lit(a.opex_share) * s
-    base = rollup.select(
-        "month_date",
+    return rollup.select(
+        "month_date", "net_sales", "ad_spend",
         gross.alias("gross_sales"),
         (gross * r).alias("returns_val"),
         (s - g).alias("cogs_val"),
@@ -306,6 +317,14 @@ def monthly_pnl(rollup: DataFrame, a: Assumptions = DEFAULTS) -> DataFrame:
         (F.lit(a.opex_share) * s).alias("fixed_opex_val"),
         net_profit.alias("net_profit_val"),
     )
+
+
+def monthly_pnl(rollup: DataFrame, a: Assumptions = DEFAULTS) -> DataFrame:
+    """Monthly P&L from the rollup, with month-over-month profit growth.
+
+    The growth window orders one row per month of the range.
+    """
+    base = _profit_and_loss(rollup, a).drop("net_sales", "ad_spend")
     margins = base.withColumn("cm_pct", safe_divide("contribution_margin_val", "gross_sales")).withColumn(
         "net_margin_pct", safe_divide("net_profit_val", "gross_sales")
     )
@@ -318,7 +337,7 @@ def monthly_pnl(rollup: DataFrame, a: Assumptions = DEFAULTS) -> DataFrame:
 def pnl_latest_month(rollup: DataFrame, a: Assumptions = DEFAULTS) -> DataFrame:
     """The latest month's profit and loss, from gross sales down to net profit (at most one row)."""
     last = rollup.orderBy(F.col("month_date").desc()).limit(1)
-    return monthly_pnl(last, a).join(last.select("month_date", "net_sales", "ad_spend"), "month_date").select(
+    return _profit_and_loss(last, a).select(
         "month_date", "gross_sales", "returns_val", "net_sales", "cogs_val", "ad_spend", "shipping_val",
         "contribution_margin_val", "fixed_opex_val", "net_profit_val",
     )

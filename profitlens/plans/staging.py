@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from profitlens.functions.columns import MONEY, money
+from profitlens.operators.ordering import with_rank
 
 STAGED_ORDER_COLUMNS = [
     "order_id", "customer_id", "order_date", "financial_status", "net_sales", "cogs",
@@ -73,28 +74,11 @@ def customer_order_rank(staged: DataFrame) -> DataFrame:
     """Add ``customer_order_rank``: 1 + the customer's orders sorting before this one by
     (order date, order id), over all history; guest orders (NULL customer) form one group.
 
-    A single window per customer would send a hot customer (guest checkout or a
-    wholesale account) to one task.  Instead the rank is split in two: orders
-    before this day (a running sum over per-customer daily counts, at most one
-    row per customer and day) plus the position within the day.  Both steps and
-    the join use the same keys, so the large side is shuffled once.
+    The orders are dealt out by range, so a hot customer (guest checkout or a wholesale
+    account) is spread over tasks, and so is a single day of theirs.
     """
-    keyed = staged.withColumn("_guest", F.col("customer_id").isNull()).withColumn(
-        "_cust", F.coalesce(F.col("customer_id"), F.lit(0).cast("bigint"))
-    )
-    day_keys = ["_cust", "_guest", "order_date"]
-    within_day = Window.partitionBy(*day_keys).orderBy(F.col("order_id").asc())
-    positioned = keyed.withColumn("_pos", F.row_number().over(within_day))
-    per_day = keyed.groupBy(*day_keys).agg(F.count(F.lit(1)).alias("_n"))
-    earlier = (
-        Window.partitionBy("_cust", "_guest").orderBy("order_date").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    offsets = per_day.select(*day_keys, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    return (
-        positioned.join(offsets, day_keys, "inner")
-        .withColumn("customer_order_rank", (F.col("_before") + F.col("_pos")).cast("int"))
-        .drop("_cust", "_guest", "_pos", "_before")
-    )
+    ranked = with_rank(staged, ["customer_id"], ["order_date", "order_id"], "customer_order_rank")
+    return ranked.withColumn("customer_order_rank", F.col("customer_order_rank").cast("int"))
 
 
 def stage_meta_ads(current_rows: DataFrame) -> DataFrame:

@@ -1,103 +1,62 @@
 """Stock cover and velocity alerts from the stock history and current orders.
 
-A stock row holds from ``valid_from`` up to ``valid_to`` (open when NULL).  It
-counts for day ``d`` when ``valid_from`` is not after the end of ``d`` and
-``valid_to`` is after it, i.e. for the days ``date(valid_from)`` to
-``date(valid_to) - 1``.  Each row is expanded to those days (clipped to the
-calendar), overlaps are resolved per product, location and day by the newest
-``valid_from`` then ``level_id``, and locations are summed.  Units sold over a
-trailing window come from a per-product range window over daily units, whose
-partitions hold at most one row per calendar day.
+A stock row holds from ``valid_from`` up to ``valid_to`` (open when NULL) and counts for
+the days at whose end it holds.  Stock and the units sold over a trailing window both
+change on few days only, so they are kept as changes and added up along each product:
+the work follows the changes, not the days that they last.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from profitlens.operators import tables
+from profitlens.operators.periods import disjoint, running_totals
+from profitlens.operators.versions import latest
 
 
+def stock_changes(inventory: DataFrame) -> DataFrame:
+    """``product_id``, ``date_day`` and the ``change`` of its stock at the end of that day, over all locations.
 
-def _day_number(c: Column) -> Column:
-    return F.datediff(c, F.lit(dt.date(1970, 1, 1)))
+    Where rows of one location overlap, the later ``valid_from``, then ``level_id``, holds.
+    """
+    days = inventory.select(
+        "product_id", "location_id", "level_id", "valid_from", "available",
+        F.to_date("valid_from").alias("first"), F.to_date("valid_to").alias("after"))
+    held = disjoint(days, ["product_id", "location_id"], "first", "after", "available", ["valid_from", "level_id"])
+    starts = held.select("product_id", F.col("first").alias("date_day"), F.col("available").alias("change"))
+    ends = held.where("after is not null").select("product_id", F.col("after").alias("date_day"), (-F.col("available")).alias("change"))
+    return starts.unionAll(ends)
 
 
-def daily_stock(inventory: DataFrame, calendar: Column) -> DataFrame:
-    """Stock per (product, day) at the end of each day of ``calendar``, a struct of the
-    first (``lo``) and last (``hi``) day: literals or one scalar subquery."""
-    cal_start, cal_end = F.col("_cal.lo"), F.col("_cal.hi")
-    first = F.greatest(F.to_date("valid_from"), cal_start)
-    last = F.least(F.coalesce(F.date_sub(F.to_date("valid_to"), 1), cal_end), cal_end)
-    # Hash-partitioning the history by product spreads the day expansion over all
-    # tasks, and every later step (per location and day, per day, the per-product
-    # window) is clustered by product, so none of them shuffles again.  The
-    # partition count is explicit: adaptive execution would otherwise merge the
-    # small history into one task before the expansion multiplies it by the days.
-    # Rows of one product and location are numbered by (valid_from, level_id), so
-    # overlaps resolve with a max over a plain number, which Spark aggregates by hash.
-    newest_last = Window.partitionBy("product_id", "location_id").orderBy("valid_from", "level_id")
-    spans = (
-        inventory.repartition(int(inventory.sparkSession.conf.get("spark.sql.shuffle.partitions")), "product_id")
-        .withColumn("_cal", calendar)
-        .withColumn("_version", F.row_number().over(newest_last))
-        .select("product_id", "location_id", "_version", "available", first.alias("d0"), last.alias("d1"))
-        .where(F.col("d0") <= F.col("d1"))
-    )
-    per_day = spans.select(
-        "product_id", "location_id", "_version", "available", F.explode(F.sequence("d0", "d1")).alias("date_day")
-    )
-    resolved = per_day.groupBy("product_id", "location_id", "date_day").agg(
-        F.max_by("available", "_version").alias("available")
-    )
-    return resolved.groupBy("product_id", "date_day").agg(F.sum("available").alias("stock"))
-
-
-def order_day(orders: DataFrame):
-    """The order day of current orders (``created_at``) or staged orders (``order_date``)."""
-    return F.col("order_date") if "order_date" in orders.columns else F.to_date("created_at")
-
-
-def daily_units(orders: DataFrame) -> DataFrame:
-    """Units sold per (product, order day) over current orders that are not voided."""
-    sold = orders.where(F.col("product_id").isNotNull() & (F.col("financial_status") != F.lit("voided")))
-    return sold.groupBy("product_id", order_day(orders).alias("date_day")).agg(F.sum("product_quantity").alias("units"))
-
-
-def trailing_units(stock: DataFrame, units: DataFrame, days: int) -> DataFrame:
-    """Stock rows with the units sold in the ``days`` days ending on each day."""
-    joined = stock.join(units, ["product_id", "date_day"], "full")
-    w = Window.partitionBy("product_id").orderBy(_day_number(F.col("date_day"))).rangeBetween(-(days - 1), 0)
-    return joined.withColumn("units_window", F.coalesce(F.sum("units").over(w), F.lit(0)))
-
-
-def velocity_alerts(
-    current_orders: DataFrame, inventory: DataFrame, lookback_days: int = 30, horizon_days: float = 7.0
-) -> DataFrame:
+def velocity_alerts(product_orders: DataFrame, inventory: DataFrame, lookback_days: int = 30, horizon_days: float = 7.0) -> DataFrame:
     """Per calendar day (first to last order day): products running out within
-    ``horizon_days`` and stocked products with no sales in the lookback window."""
-    order_days = current_orders.select(order_day(current_orders).alias("d"))
-    ends = tables.scalars(order_days, lo=F.min("d"), hi=F.max("d"))
-    stock = daily_stock(inventory, ends)
-    units = daily_units(current_orders)
-    series = trailing_units(stock, units, lookback_days).where(F.col("stock").isNotNull())
-    rate = F.col("units_window") / F.lit(float(lookback_days))
-    high = (F.col("stock") > 0) & (F.col("units_window") > 0) & ((F.col("stock") / rate) <= F.lit(horizon_days))
-    low = (F.col("stock") > 0) & (F.col("units_window") == 0)
-    counts = series.groupBy("date_day").agg(
-        F.count_if(high).alias("high_velocity_alerts"), F.count_if(low).alias("low_velocity_alerts")
-    )
-    spark = current_orders.sparkSession
-    calendar = spark.range(1).withColumn("_cal", ends).select(
-        F.explode(F.sequence("_cal.lo", "_cal.hi")).alias("date_day")
-    )
-    return calendar.join(counts, "date_day", "left").select(
-        "date_day",
-        F.coalesce("high_velocity_alerts", F.lit(0)).cast("bigint").alias("high_velocity_alerts"),
-        F.coalesce("low_velocity_alerts", F.lit(0)).cast("bigint").alias("low_velocity_alerts"),
-    )
+    ``horizon_days`` and stocked products with no sales in the lookback window.
+
+    ``product_orders`` are the daily product sales.  An alert begins and ends with a
+    change of its product's stock or sales; the days add these up.
+    """
+    none = F.lit(0).cast("bigint")
+    sold = product_orders.where("product_id is not null and units_sold is not null").select("product_id", "date_day", F.col("units_sold").alias("units"))
+    stocked = stock_changes(inventory).select("product_id", "date_day", F.col("change").alias("stock"), none.alias("units"))
+    enter = sold.select("product_id", "date_day", none.alias("stock"), "units")
+    leave = sold.select("product_id", F.date_add("date_day", lookback_days).alias("date_day"), none.alias("stock"), (-F.col("units")).alias("units"))
+    steps = running_totals(stocked.unionAll(enter).unionAll(leave), ["product_id"], "date_day", ["stock", "units"])
+
+    rate = F.col("units") / F.lit(float(lookback_days))
+    high = (F.col("stock") > 0) & (F.col("units") > 0) & (F.try_divide(F.col("stock").cast("double"), rate) <= F.lit(horizon_days))
+    low = (F.col("stock") > 0) & (F.col("units") == 0)
+    flagged = steps.select("date_day", "until", F.coalesce(high, F.lit(False)).cast("bigint").alias("high"), F.coalesce(low, F.lit(False)).cast("bigint").alias("low"))
+    begin = flagged.where("high + low > 0")
+    end = begin.where("until is not null").select(F.col("until").alias("date_day"), (-F.col("high")).alias("high"), (-F.col("low")).alias("low"))
+
+    order_days = product_orders.agg(F.min("date_day").alias("lo"), F.max("date_day").alias("hi"))
+    calendar = order_days.select(F.explode(F.sequence("lo", "hi")).alias("date_day"))
+    changes = begin.select("date_day", "high", "low").unionAll(end).unionAll(calendar.select("date_day", none, none))
+    return calendar.join(running_totals(changes, [], "date_day", ["high", "low"]), "date_day").select(
+        "date_day", F.col("high").alias("high_velocity_alerts"), F.col("low").alias("low_velocity_alerts"))
 
 
 def stock_cover(
@@ -105,24 +64,19 @@ def stock_cover(
     low_days: float = 5.0,
 ) -> DataFrame:
     """Days of stock cover per stocked product as of a day; low-stock flag at ``low_days`` or fewer."""
-    day = F.struct(F.lit(as_of).alias("lo"), F.lit(as_of).alias("hi"))
-    stock = daily_stock(inventory, day).select("product_id", "stock")
-    start = as_of - dt.timedelta(days=lookback_days - 1)
-    units = (
-        daily_units(current_orders)
-        .where(F.col("date_day").between(F.lit(start), F.lit(as_of)))
-        .groupBy("product_id")
-        .agg(F.sum("units").alias("units_sold"))
-    )
+    none = F.lit(0).cast("bigint")
+    held = inventory.where((F.to_date("valid_from") <= F.lit(as_of)) & (F.col("valid_to").isNull() | (F.to_date("valid_to") > F.lit(as_of))))
+    stock = latest(held, ["product_id", "location_id"], ["valid_from", "level_id"]).groupBy("product_id").agg(F.sum("available").alias("stock"))
+    day, start = F.to_date("created_at"), as_of - dt.timedelta(days=lookback_days - 1)
+    units = current_orders.where(day.between(F.lit(start), F.lit(as_of)) & (F.col("financial_status") != "voided")).groupBy("product_id").agg(
+        F.sum("product_quantity").alias("units_sold"))
     products = inventory.select("product_id").distinct()
     j = products.join(stock, "product_id", "left").join(units, "product_id", "left")
-    units_sold = F.coalesce("units_sold", F.lit(0)).cast("bigint")
-    stock_col = F.coalesce("stock", F.lit(0)).cast("bigint")
+    units_sold = F.coalesce("units_sold", none).cast("bigint")
+    stock_col = F.coalesce("stock", none).cast("bigint")
     days_left = F.when(units_sold == 0, F.lit(None).cast("double")).otherwise(
         stock_col / (units_sold / F.lit(float(lookback_days)))
     )
     return j.select(
         "product_id", stock_col.alias("stock"), units_sold.alias("units_sold"), days_left.alias("days_left"),
     ).withColumn("low_stock", F.coalesce(F.col("days_left") <= F.lit(low_days), F.lit(False)))
-
-

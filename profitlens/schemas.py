@@ -153,6 +153,20 @@ INVENTORY_LEVELS = _struct(
     ("valid_from", T), ("valid_to", T),
 )
 
+META_CAMPAIGNS = _struct(
+    ("id", S), ("name", S), ("status", S), ("objective", S), ("created_time", T), ("start_time", T),
+    ("stop_time", T), ("updated_time", T), ("account_id", S), ("loaded_at", T),
+)
+
+TIKTOK_CAMPAIGNS = _struct(
+    ("id", S), ("name", S), ("status", S), ("objective", S), ("created_time", T), ("updated_time", T),
+    ("advertiser_id", S), ("loaded_at", T),
+)
+
+PRODUCT_COSTS = _struct(
+    ("cost_id", L), ("product_id", L), ("unit_cost", S), ("currency", S), ("valid_from", T), ("valid_to", T),
+)
+
 RAW_TABLES: dict[str, StructType] = {
     "shop_orders": SHOP_ORDERS,
     "shop_customers": SHOP_CUSTOMERS,
@@ -165,6 +179,9 @@ RAW_TABLES: dict[str, StructType] = {
     "tiktok_ads": TIKTOK_ADS,
     "tiktok_reports": TIKTOK_REPORTS,
     "inventory_levels": INVENTORY_LEVELS,
+    "meta_campaigns": META_CAMPAIGNS,
+    "tiktok_campaigns": TIKTOK_CAMPAIGNS,
+    "product_costs": PRODUCT_COSTS,
 }
 
 # JSON payloads kept as text in the ad tables.

@@ -109,3 +109,14 @@ def tiktok_ads_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
         wh,
     )
     return out["tiktok_reports"].select(*TIKTOK_REPORT_COLUMNS)
+
+
+def ad_campaigns_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Append each campaign load of both networks once; return both bronze tables in one shape."""
+    wh = warehouse or Warehouse.for_source(spark, data_dir)
+    out = loads.load_append({name: read_landed(spark, data_dir, name) for name in ("meta_campaigns", "tiktok_campaigns")}, wh)
+    never = F.lit(None).cast("timestamp")
+    tiktok = out["tiktok_campaigns"].withColumns({"start_time": never, "stop_time": never}).withColumnRenamed("advertiser_id", "account_id")
+    columns = ["id", "name", "status", "objective", "created_time", "start_time", "stop_time", "updated_time", "account_id", "loaded_at"]
+    return out["meta_campaigns"].select(F.lit("meta").alias("platform"), *columns).unionAll(
+        tiktok.select(F.lit("tiktok").alias("platform"), *columns))

@@ -19,10 +19,10 @@ tables carry the tag on their own folders, committed with the data.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
@@ -95,6 +95,19 @@ def with_lineage(df: DataFrame, key: Sequence[str], loaded_at: str = "loaded_at"
     return df.withColumn("_load_id", lid).withColumn("_row_id", F.sha2(F.concat_ws("|", *parts, lid), 256))
 
 
+def numbered_repeats(stamped: DataFrame, held: DataFrame | None) -> DataFrame:
+    """Give equal rows of a load different row ids.
+
+    The first keeps its own.  The others' ids also depend on their number, and on how
+    many rows of their load ``held`` has, so that repeats which land later differ too.
+    """
+    sizes = stamped.select("loaded_at").limit(0).withColumn("had", F.lit(0)) if held is None else load_sizes(held).withColumnRenamed("n", "had")
+    repeat = F.row_number().over(Window.partitionBy("_row_id").orderBy("_row_id"))
+    joined = stamped.withColumn("_repeat", repeat).join(sizes, "loaded_at", "left").withColumn("had", F.coalesce("had", F.lit(0)))
+    again = F.sha2(F.concat_ws("|", "_row_id", F.col("_repeat").cast("string"), F.col("had").cast("string")), 256)
+    return joined.withColumn("_row_id", F.when((F.col("_repeat") > 1) | (F.col("had") > 0), again).otherwise(F.col("_row_id"))).select(stamped.columns)
+
+
 def incremental(df: DataFrame, cursor: str, last_value) -> DataFrame:
     """Rows at or after the stored cursor value (inclusive, so boundary rows are read
     again and absorbed by the merge).  A plain column filter, pushed into the scan."""
@@ -112,10 +125,12 @@ def key_range(key: str, width: int) -> Column:
 
 
 def merge_partitioned(
-    wh: Warehouse, table: str, updates: DataFrame, key: Sequence[str], order: Sequence[str], part: Column
+    wh: Warehouse, table: str, updates: DataFrame, key: Sequence[str], order: Sequence[str], part: Column,
+    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> dict[str, str]:
     """Upsert ``updates`` into a partitioned table, rewriting only the partitions they touch.
 
+    ``finish`` may derive columns from all merged rows of these partitions.
     Returns the new folder of each touched partition, ready for ``wh.commit(parts=...)``.
     The list of touched partitions is collected to the driver; it holds one
     small number per partition, not rows.
@@ -128,20 +143,11 @@ def merge_partitioned(
     if old_folders:
         old = wh.spark.read.option("mergeSchema", "true").parquet(*old_folders).withColumn("_part", part)
         rows = old.unionByName(upd, allowMissingColumns=True)
-    merged = latest(rows, key, order)
+    merged = finish(latest(rows, key, order))
     folder = wh.stage(merged, table, partition_by=["_part"])
     return {str(p): f"{folder}/_part={p}" for p in touched}
 
 
-def merge_latest(target: DataFrame | None, batch: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Upsert: the newest row per key over the stored table and the batch.
-
-    Columns first seen in the batch are added and read as NULL for older rows.
-    """
-    rows = batch if target is None else target.unionByName(batch, allowMissingColumns=True)
-    return latest(rows, key, order)
-
-
 # Column hints of the shop resources: columns forced to a type (text, timestamp or
 # bigint) whatever the landed value, and present even when always empty.
 ORDER_HINTS = {
@@ -186,11 +192,11 @@ SHOP_CUSTOMERS = MergeResource("shop_customers", CUSTOMER_HINTS)
 SHOP_PRODUCTS = MergeResource("shop_products", PRODUCT_HINTS)
 
 
-def _load_sizes(rows: DataFrame) -> DataFrame:
+def load_sizes(rows: DataFrame) -> DataFrame:
     return rows.groupBy("loaded_at").agg(F.count("*").alias("n"))
 
 
-def _new_loads(landed: DataFrame, written: DataFrame | None) -> DataFrame:
+def new_loads(landed: DataFrame, written: DataFrame | None) -> DataFrame:
     """Landed rows of the loads that are new, or have grown since they were written.
 
     ``written`` has ``loaded_at`` and the number of rows ``n`` of each written load.
@@ -200,7 +206,7 @@ def _new_loads(landed: DataFrame, written: DataFrame | None) -> DataFrame:
     if written is None:
         return landed
     known = written.groupBy(F.col("loaded_at").alias("known")).agg(F.max("n").alias("had"))
-    new = _load_sizes(landed).join(known, F.col("loaded_at") == F.col("known"), "left").where(F.col("n") > F.coalesce("had", F.lit(0)))
+    new = load_sizes(landed).join(known, F.col("loaded_at") == F.col("known"), "left").where(F.col("n") > F.coalesce("had", F.lit(0)))
     oldest = new.agg(F.min("loaded_at").alias("t"), F.unix_micros(F.min("loaded_at")).alias("micros")).first()
     if oldest.t is None:
         return landed.limit(0)
@@ -219,7 +225,7 @@ def load_merge(landed: DataFrame, wh: Warehouse, res: MergeResource) -> DataFram
     """
     ledger = f"_loads_{res.name}"
     state = wh.read_state(res.name)
-    fresh_loads = _new_loads(landed, wh.read(ledger) if wh.exists(ledger) else None)
+    fresh_loads = new_loads(landed, wh.read(ledger) if wh.exists(ledger) else None)
     batch = incremental(fresh_loads, res.cursor, res.initial_cursor)
     identity = [res.key, *res.order]
     if batch.isEmpty():
@@ -250,7 +256,7 @@ def load_merge(landed: DataFrame, wh: Warehouse, res: MergeResource) -> DataFram
             folder = wh.stage(children, child_name, partition_by=["_part"])
             written = {p: f"{folder}/_part={p}" for p in touched}
             parts[child_name] = {p: (f if fs.exists(wh.spark, f) else None) for p, f in written.items()}
-    loads_done = wh.stage(_load_sizes(fresh_loads), ledger)
+    loads_done = wh.stage(load_sizes(fresh_loads), ledger)
     wh.commit(parts=parts)
     wh.commit(append={ledger: loads_done})
     top = batch.agg(F.date_format(F.max(res.cursor), "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")).first()[0]
@@ -270,13 +276,13 @@ def load_append(tables: dict[str, DataFrame], wh: Warehouse) -> dict[str, DataFr
     for name, landed in tables.items():
         bronze = f"bronze_{name}"
         held = wh.read(bronze) if wh.exists(bronze) else None
-        batch = _new_loads(landed, None if held is None else _load_sizes(held))
+        batch = new_loads(landed, None if held is None else load_sizes(held))
         if held is not None:
             same = [F.col(c) if c in held.columns else F.lit(None).cast(landed.schema[c].dataType).alias(c) for c in landed.columns]
             batch = batch.select(landed.columns).exceptAll(
                 held.join(batch.select("loaded_at").distinct(), "loaded_at", "left_semi").select(*same))
         if not batch.isEmpty():
-            stamped = with_lineage(batch, [c for c in batch.columns if c != "loaded_at"])
+            stamped = numbered_repeats(with_lineage(batch, [c for c in batch.columns if c != "loaded_at"]), held)
             wh.commit(append={bronze: wh.stage(stamped, bronze)})
         out[name] = wh.read(bronze) if wh.exists(bronze) else with_lineage(landed, ["loaded_at"]).limit(0)
     return out

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
-import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profitlens.functions.columns import normalized
 from profitlens.operators.versions import latest
-from profitlens.plans import marts
+from profitlens.plans import carts, marts
 from profitlens.plans.staging import report_day
 from profitlens.schemas import CART_EVENTS, META_INSIGHTS, SHOP_ORDERS, TIKTOK_REPORTS
 from profitlens.session import use_utc
@@ -119,101 +118,28 @@ def daily_spend_stream(spark: SparkSession, data_dir: str, warehouse: Warehouse
 
 CART_LATENESS = dt.timedelta(days=3)
 
-CART_DELTA_SCHEMA = "date_day date, carts long, abandoned_carts long"
-CART_STATE_SCHEMA = "first_event_time timestamp, last_event_time timestamp, purchased boolean"
 
-
-def cart_deltas(key, batches, state, ttl_ms: int | None = None):
-    """Per cart: fold this micro-batch's events into the cart's state and emit the change
-    of the daily counts (-1 on the cart's old day, +1 on its new day).
-
-    Runs once per cart with new events, on Arrow batches; the cart's state
-    (first and last event time, purchased) lives in Spark's state store.  With
-    ``ttl_ms`` the state of a cart is dropped once the event-time watermark
-    passes its last event plus the TTL; its counts stay in the daily table.
-    """
-    import pandas as pd
-
-    if state.hasTimedOut:
-        state.remove()
-        return
-    first = last = None
-    purchased = False
-    for pdf in batches:
-        if len(pdf):
-            lo, hi = pdf["event_time"].min(), pdf["event_time"].max()
-            first = lo if first is None or lo < first else first
-            last = hi if last is None or hi > last else last
-            purchased = purchased or bool(pdf["is_purchase"].fillna(False).any())
-    if first is None:
-        return
-    rows = []
-    if state.exists:
-        old_first, old_last, old_purchased = state.get
-        rows.append((old_first.date(), -1, -int(not old_purchased)))
-        first, last = min(first, old_first), max(last, old_last)
-        purchased = purchased or bool(old_purchased)
-    state.update((first, last, purchased))
-    if ttl_ms is not None:
-        state.setTimeoutTimestamp(int(pd.Timestamp(last).value // 1_000_000) + ttl_ms)
-    rows.append((first.date(), 1, int(not purchased)))
-    yield pd.DataFrame(rows, columns=["date_day", "carts", "abandoned_carts"])
-
-
-def cart_abandon_stream(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, state_ttl_days: int | None = None
-) -> DataFrame:
+def cart_abandon_stream(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Daily cart abandonment kept current from cart events; events arriving more than three
     days after they happened are ignored.
 
-    Per-cart state sits in Spark's state store (``applyInPandasWithState``),
-    so a micro-batch touches only the carts it has events for.  Each cart
-    emits the change it makes to the daily counts, and the daily table adds
-    the changes of one batch at a time.  The published daily version records
-    the batch it includes, so a batch replayed after a restart is not added
-    twice; repeated deliveries of an event never change a cart's state.
-
-    By default every cart keeps its state, which is exact whatever the data.
-    ``state_ttl_days`` bounds the state: an event-time watermark (three days,
-    the lateness allowed) drives timeouts, and a cart silent for that many
-    days is forgotten; an event for it after that would count as a new cart.
+    What counts of a cart is its earliest event and whether it was ever purchased.  Both
+    merge: each micro-batch appends its carts with these two columns, and the daily table
+    takes the least and the "or" over all rows of a cart.  So a batch doesn't read what
+    came before it, and neither a repeated event nor a batch that is applied twice after
+    a stop changes the result.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
     wh = warehouse or Warehouse.for_source(spark, data_dir)
-    daily_table = "cart_abandon_stream"
+    carts_table, daily_table = "cart_states_stream", "cart_abandon_stream"
+    merged = [F.min("first_event_time").alias("first_event_time"), F.bool_or("purchased").alias("purchased")]
     events = _read_stream(spark, data_dir, "cart_events", CART_EVENTS).where(
         F.col("received_at") <= F.col("event_time") + F.expr(f"INTERVAL {CART_LATENESS.days} DAYS")
-    ).select("cart_token", "event_time", (normalized("event_type") == F.lit("purchase")).alias("is_purchase"))
-    if state_ttl_days is None:
-        fold, timeout = cart_deltas, GroupStateTimeout.NoTimeout
-    else:
-        ttl_ms = state_ttl_days * 86_400_000
-        events = events.withWatermark("event_time", f"{CART_LATENESS.days} days")
-        fold, timeout = functools.partial(cart_deltas, ttl_ms=ttl_ms), GroupStateTimeout.EventTimeTimeout
-    deltas = events.groupBy("cart_token").applyInPandasWithState(
-        fold, CART_DELTA_SCHEMA, CART_STATE_SCHEMA, "append", timeout
-    )
+    ).select("cart_token", F.col("event_time").alias("first_event_time"), (normalized("event_type") == F.lit("purchase")).alias("purchased"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        done = wh.tag_of(daily_table)
-        if done is not None and int(done) >= batch_id:
-            return
-        change = batch.groupBy("date_day").agg(
-            F.sum("carts").alias("d_carts"), F.sum("abandoned_carts").alias("d_abandoned")
-        )
-        zero = F.lit(0).cast("bigint")
-        if wh.exists(daily_table):
-            current = wh.read(daily_table).select("date_day", "carts", "abandoned_carts")
-        else:
-            current = spark.createDataFrame([], "date_day date, carts long, abandoned_carts long")
-        merged = current.join(change, "date_day", "full").select(
-            "date_day",
-            (F.coalesce("carts", zero) + F.coalesce("d_carts", zero)).alias("carts"),
-            (F.coalesce("abandoned_carts", zero) + F.coalesce("d_abandoned", zero)).alias("abandoned_carts"),
-        ).where(F.col("carts") > 0)
-        daily = merged.withColumn("cart_abandon_rate", F.col("abandoned_carts") / F.col("carts"))
-        wh.commit(replace={daily_table: wh.stage(daily, daily_table, tag=str(batch_id))})
-
-    run_available(deltas, apply, wh.path("_checkpoints", daily_table), "cart_abandon_stream")
+        wh.commit(append={carts_table: wh.stage(batch.groupBy("cart_token").agg(*merged), carts_table)})
+        states = wh.read(carts_table).groupBy("cart_token").agg(*merged).withColumn("cart_day", F.to_date("first_event_time"))
+        wh.commit(replace={daily_table: wh.stage(carts.cart_abandon_rate_daily(states), daily_table)})
+
+    run_available(events, once_per_batch(wh, daily_table, apply), wh.path("_checkpoints", daily_table), "cart_abandon_stream")
     return wh.read(daily_table)

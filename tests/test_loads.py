@@ -159,7 +159,7 @@ def test_new_loads_are_found_by_a_filter_pushed_into_the_scan(spark):
     landed = read_table(spark, data_dir, "meta_insights")
     first = sorted(r.loaded_at for r in landed.select("loaded_at").distinct().collect())
     loads.load_append({"meta_insights": landed.where(F.col("loaded_at") <= F.lit(first[3]))}, wh)
-    pending = loads._new_loads(read_table(spark, data_dir, "meta_insights"), loads._load_sizes(wh.read("bronze_meta_insights")))
+    pending = loads.new_loads(read_table(spark, data_dir, "meta_insights"), loads.load_sizes(wh.read("bronze_meta_insights")))
     plan = pending._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(loaded_at" in plan
     assert pending.count() == landed.where(F.col("loaded_at") > F.lit(first[3])).count()

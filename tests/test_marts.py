@@ -181,12 +181,12 @@ def test_golden_day_kpis(spark):
     assert row.ltv_cac_ratio == pytest.approx(2.417386, rel=1e-6)
 
 
-def test_pinned_staged_orders_give_the_same_health_table(spark):
+def test_written_sales_give_the_same_health_table(spark):
     data_dir = os.path.join(data_root(), "sf0.001")
     plain = ShopModel(spark, data_dir).daily_health
-    pinned_model = ShopModel(spark, data_dir, pin=True)
+    pinned_model = ShopModel(spark, data_dir, pin="sales")
     pinned = pinned_model.daily_health
-    assert "profitlens-pinned" in pinned_model.staged_orders.inputFiles()[0]
+    assert "profitlens-pinned" in pinned_model.daily_product_orders.inputFiles()[0]
     assert plain.exceptAll(pinned).count() == 0 and pinned.exceptAll(plain).count() == 0
 
 

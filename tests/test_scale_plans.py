@@ -19,11 +19,12 @@ def _sf(name: str = "sf0.001") -> str:
     return os.path.join(data_root(), name)
 
 
-def test_customer_rank_never_gathers_a_customer_or_all_rows(spark):
-    plan = _plan(jobs.customer_order_rank(spark, _sf()))
-    assert "SinglePartition" not in plan
-    # Every window runs on (customer, guest flag[, day]) keys, never on the customer id alone.
-    assert "hashpartitioning(_cust" in plan
+def test_marts_read_the_orders_once_and_need_no_rank(spark):
+    model = ShopModel(spark, _sf())
+    plan = _plan(model.daily_kpis)
+    assert plan.count("shop_orders.parquet") == 1 and "row_number() windowspecdefinition(customer_id" not in plan
+    plan = _plan(ShopModel(spark, _sf(), pin="sales").daily_health)
+    assert "shop_orders.parquet" not in plan and "staged-orders" not in plan  # only the written daily sales
 
 
 def test_global_sequence_check_uses_range_partitions(spark):

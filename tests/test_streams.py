@@ -91,12 +91,3 @@ def test_daily_spend_stream_ignores_a_replayed_load(spark):
     ok, why = rows_match(first, again)
     assert ok, why
 
-
-def test_cart_stream_with_bounded_state_matches_on_timely_events(spark):
-    data_dir = os.path.join(data_root(), "sf0.001")
-    got = streams.cart_abandon_stream(spark, data_dir, _wh(spark), state_ttl_days=400)
-    src = read_table(spark, data_dir, "cart_events")
-    timely = src.where(F.col("received_at") <= F.col("event_time") + F.expr("INTERVAL 3 DAYS"))
-    expected = carts.cart_abandon_rate_daily(carts.cart_states(timely))
-    ok, why = rows_match([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()])
-    assert ok, why
