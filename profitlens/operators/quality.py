@@ -43,10 +43,6 @@ def accepted_values(df: DataFrame, column: str, values: Sequence[object]) -> Dat
     )
 
 
-def not_negative(df: DataFrame, column: str) -> DataFrame:
-    return df.where(F.col(column) < 0)
-
-
 def accepted_range(
     df: DataFrame, column: str, min_value=None, max_value=None, inclusive: bool = True
 ) -> DataFrame:

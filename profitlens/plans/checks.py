@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from profitlens.functions.columns import money, normalized
+from profitlens.functions.columns import money, normalized, safe_add
 from profitlens.operators import quality
 from profitlens.operators.ordering import previous_value
 from profitlens.operators.quality import AggCheck, RowCheck, TableCheck
@@ -24,11 +24,7 @@ OPEN_RANGE_END = dt.datetime(9999, 12, 31, tzinfo=dt.timezone.utc)
 def order_total_check(current_orders: DataFrame) -> DataFrame:
     """Orders whose total price differs from line items + shipping + tax (missing parts as 0)."""
     total = money("total_price")
-    expected = (
-        F.coalesce(money("total_line_items_price"), F.lit(0))
-        + F.coalesce(money("total_shipping_price_set.shop_money.amount"), F.lit(0))
-        + F.coalesce(money("total_tax"), F.lit(0))
-    )
+    expected = safe_add(*map(money, ("total_line_items_price", "total_shipping_price_set.shop_money.amount", "total_tax")))
     rows = current_orders.select(F.col("id").alias("order_id"), total.alias("t"), expected.alias("e"))
     return rows.where(F.col("t").isNotNull() & (F.col("t") != F.col("e"))).select(
         "order_id",
@@ -165,7 +161,7 @@ def daily_customers_equality(sales: DataFrame, exact: DataFrame) -> DataFrame:
 
 def margin_logic_check(kpis: DataFrame) -> DataFrame:
     """Days with a positive contribution margin but no positive net sales."""
-    return kpis.where((F.col("total_net_sales") <= 0) & (F.col("contribution_margin") > 0)).select(
+    return quality.expression_is_true(kpis, "total_net_sales > 0 or contribution_margin <= 0").select(
         "date_day", "total_net_sales", "contribution_margin"
     )
 

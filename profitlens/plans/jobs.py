@@ -14,6 +14,7 @@ from profitlens.assumptions import FRESHNESS_AS_OF, HEALTH_WINDOW, STOCK_AS_OF,
 from profitlens.operators import tables
 from profitlens.plans import ads, baskets, carts, checks, costs, customers, forecast, history, marts, orders, refresh, reports, staging, stock
 from profitlens.plans.model import ShopModel
+from profitlens.session import pinned
 from profitlens.sources import catalog, ingest
 from profitlens.sources.warehouse import Warehouse
 from profitlens.streaming import jobs as streams
@@ -221,7 +222,9 @@ def cart_to_order_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per calendar day: products running out within a week and stocked products with no recent sales."""
-    return ShopModel(spark, data_dir, pin="sales").velocity_alerts
+    m = ShopModel(spark, data_dir)
+    sold = pinned(m.daily_product_orders.select("product_id", "date_day", "units_sold"), "units-sold")
+    return stock.velocity_alerts(sold, m.source.inventory_levels, m.a.stock_lookback_days, m.a.high_velocity_days)
 
 
 def stock_cover(spark: SparkSession, data_dir: str, as_of=STOCK_AS_OF) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from profitlens.assumptions import DEFAULTS, Assumptions
-from profitlens.functions.columns import div0, safe_divide, utc_midnight_seconds
+from profitlens.functions.columns import div0, safe_divide, safe_subtract, utc_midnight_seconds
 from profitlens.operators import tables
 from profitlens.plans.marts import KPI_MEASURES
 
@@ -242,11 +242,7 @@ def product_profit_ranking(product_orders: DataFrame, start: dt.date, end: dt.da
 
     The ranking window runs over one row per product, after aggregation.
     """
-    z = F.lit(0)
-    profit = (
-        F.coalesce("total_net_sales", z) - F.coalesce("total_cogs", z)
-        - F.coalesce("total_shipping_cost", z) - F.coalesce("total_transaction_fee", z)
-    )
+    profit = safe_subtract("total_net_sales", "total_cogs", "total_shipping_cost", "total_transaction_fee")
     per_product = in_period(product_orders, start, end).groupBy("product_id").agg(
         F.max("product_title").alias("product_title"),
         F.sum("total_net_sales").cast("double").alias("net_sales"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from profitlens.operators.periods import disjoint, running_totals
@@ -26,9 +26,9 @@ def stock_changes(inventory: DataFrame) -> DataFrame:
         "product_id", "location_id", "level_id", "valid_from", "available",
         F.to_date("valid_from").alias("first"), F.to_date("valid_to").alias("after"))
     held = disjoint(days, ["product_id", "location_id"], "first", "after", "available", ["valid_from", "level_id"])
-    starts = held.select("product_id", F.col("first").alias("date_day"), F.col("available").alias("change"))
-    ends = held.where("after is not null").select("product_id", F.col("after").alias("date_day"), (-F.col("available")).alias("change"))
-    return starts.unionAll(ends)
+    change = lambda day, amount: F.struct(F.col(day).alias("date_day"), amount.alias("change"))
+    both = F.explode(F.array(change("first", F.col("available")), change("after", -F.col("available")))).alias("c")
+    return held.select("product_id", both).select("product_id", "c.*").where("date_day is not null")
 
 
 def velocity_alerts(product_orders: DataFrame, inventory: DataFrame, lookback_days: int = 30, horizon_days: float = 7.0) -> DataFrame:
@@ -39,24 +39,26 @@ def velocity_alerts(product_orders: DataFrame, inventory: DataFrame, lookback_da
     change of its product's stock or sales; the days add these up.
     """
     none = F.lit(0).cast("bigint")
-    sold = product_orders.where("product_id is not null and units_sold is not null").select("product_id", "date_day", F.col("units_sold").alias("units"))
+    sale = lambda day, amount: F.struct(day.alias("date_day"), none.alias("stock"), amount.alias("units"))
+    sold = product_orders.where("product_id is not null and units_sold is not null").select("product_id", F.explode(F.array(
+        sale(F.col("date_day"), F.col("units_sold")), sale(F.date_add("date_day", lookback_days), -F.col("units_sold")))).alias("c"))
     stocked = stock_changes(inventory).select("product_id", "date_day", F.col("change").alias("stock"), none.alias("units"))
-    enter = sold.select("product_id", "date_day", none.alias("stock"), "units")
-    leave = sold.select("product_id", F.date_add("date_day", lookback_days).alias("date_day"), none.alias("stock"), (-F.col("units")).alias("units"))
-    steps = running_totals(stocked.unionAll(enter).unionAll(leave), ["product_id"], "date_day", ["stock", "units"])
+    steps = running_totals(stocked.unionAll(sold.select("product_id", "c.*")), ["product_id"], "date_day", ["stock", "units"])
 
     rate = F.col("units") / F.lit(float(lookback_days))
     high = (F.col("stock") > 0) & (F.col("units") > 0) & (F.try_divide(F.col("stock").cast("double"), rate) <= F.lit(horizon_days))
     low = (F.col("stock") > 0) & (F.col("units") == 0)
-    flagged = steps.select("date_day", "until", F.coalesce(high, F.lit(False)).cast("bigint").alias("high"), F.coalesce(low, F.lit(False)).cast("bigint").alias("low"))
-    begin = flagged.where("high + low > 0")
-    end = begin.where("until is not null").select(F.col("until").alias("date_day"), (-F.col("high")).alias("high"), (-F.col("low")).alias("low"))
-
-    order_days = product_orders.agg(F.min("date_day").alias("lo"), F.max("date_day").alias("hi"))
-    calendar = order_days.select(F.explode(F.sequence("lo", "hi")).alias("date_day"))
-    changes = begin.select("date_day", "high", "low").unionAll(end).unionAll(calendar.select("date_day", none, none))
-    return calendar.join(running_totals(changes, [], "date_day", ["high", "low"]), "date_day").select(
-        "date_day", F.col("high").alias("high_velocity_alerts"), F.col("low").alias("low_velocity_alerts"))
+    count = lambda flag: F.coalesce(flag, F.lit(False)).cast("bigint")
+    flagged = steps.select("date_day", "until", count(high).alias("high"), count(low).alias("low")).where("high + low > 0")
+    alert = lambda day, sign: F.struct(F.col(day).alias("date_day"), (sign * F.col("high")).alias("high"), (sign * F.col("low")).alias("low"), F.lit(False).alias("asked"))
+    changes = flagged.select(F.explode(F.array(alert("date_day", 1), alert("until", -1))).alias("c")).select("c.*").where("date_day is not null")
+    calendar = product_orders.agg(F.min("date_day").alias("lo"), F.max("date_day").alias("hi")).select(F.explode(F.sequence("lo", "hi")), none, none, F.lit(True))
+    # from here on there is a row for each day
+    days = changes.unionAll(calendar).groupBy("date_day").agg(F.sum("high").alias("high"), F.sum("low").alias("low"), F.bool_or("asked").alias("asked"))
+    so_far = Window.orderBy("date_day").rowsBetween(Window.unboundedPreceding, 0)
+    return days.select(
+        "date_day", F.sum("high").over(so_far).alias("high_velocity_alerts"), F.sum("low").over(so_far).alias("low_velocity_alerts"), "asked"
+    ).where("asked").drop("asked")
 
 
 def stock_cover(

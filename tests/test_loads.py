@@ -191,3 +191,14 @@ def test_a_column_added_by_a_later_load_reaches_the_customers_table(spark, tmp_p
             file.rename(folder / f"{load}-{file.name}")
     out = ingest.shop_customers_load(spark, str(tmp_path), _wh(spark))
     assert {(r.id % 2, r.tier) for r in out.select("id", "tier").collect()} == {(0, None), (1, "gold")}
+
+
+def test_equal_rows_of_a_load_get_different_ids(spark):
+    """Two equal rows land together, and a third one of the same load later."""
+    from datetime import datetime
+
+    at, wh = datetime(2025, 1, 1), Warehouse(spark, tempfile.mkdtemp(prefix="profitlens-wh-"))
+    for n in (2, 3, 3):
+        landed = spark.createDataFrame([("ad", 1.5, at)] * n + [("other", None, at)], "id string, spend double, loaded_at timestamp")
+        bronze = loads.load_append({"ads": landed}, wh)["ads"]
+    assert bronze.count() == 4 and bronze.select("_row_id").distinct().count() == 4

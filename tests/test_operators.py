@@ -210,3 +210,29 @@ def test_daily_run_blocks_on_mart_and_key_checks_only(spark):
     assert "not_negative_staged_orders_net_sales" not in blocking
     assert "not_negative_daily_ad_spend_total_ad_spend" not in blocking  # ad networks give credits
     assert {"unique_daily_kpis_date_day", "assert_contribution_margin_logic", "unique_staged_orders_order_id"} <= blocking
+
+
+def test_group_by_first_columns(spark):
+    df = spark.createDataFrame([(1, "a", 2), (1, "a", 3), (1, "b", 4)], "k int, s string, v int")
+    assert sorted(map(tuple, T.group_by_first(df, 2, F.sum("v").alias("v")).collect())) == [(1, "a", 5), (1, "b", 4)]
+
+
+def test_expression_is_true_lets_nulls_pass(spark):
+    df = spark.createDataFrame([(1, 2), (3, 2), (None, 2)], "a int, b int")
+    assert [r.a for r in Q.expression_is_true(df, "a < b").collect()] == [3]
+
+
+def test_hours_between_two_times(spark):
+    start = dt.datetime(2025, 3, 30, 22, tzinfo=dt.timezone.utc)
+    hours = T.date_spine(spark, start, start + dt.timedelta(hours=5), "hour")
+    assert hours.columns == ["date_hour"] and hours.count() == 5
+    assert T.date_spine(spark, start, start, "hour").schema == hours.schema and T.date_spine(spark, start, start, "hour").count() == 0
+
+
+def test_source_of_an_environment(spark, tmp_path):
+    from profitlens.sources.tables import Source
+
+    locations = {"dev": str(tmp_path), "prod": "/elsewhere"}
+    assert Source.for_environment(spark, locations, "dev").data_dir == str(tmp_path)
+    with pytest.raises(KeyError):
+        Source.for_environment(spark, locations, "test")
