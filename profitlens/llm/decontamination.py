@@ -292,7 +292,8 @@ def remove_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents that aren't contaminated, with their columns as they are.
 
     Needs column ``text``.  Null and empty texts stay; repeated rows are judged alike;
-    without items or documents nothing goes.
+    without items or documents nothing goes.  Reworded passages don't count towards the
+    verdict, so they aren't searched for.
     """
     rows = packed(docs).withColumn("id", text_id(F.col("row.text")))
     index = build_index(rows.select(F.col("id").alias("key"), F.col("row.text").alias("text")))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profitlens.llm import decontamination, embeddings, language_id, language_model, line_dedup, mixing, quality_rules, secret_scan, simhash, web_archive
+from profitlens.llm.rows import text_id
 from profitlens.session import checkpoint_dir, pinned
 
 
@@ -38,12 +39,15 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's words inside benchmark passages, the items they come from, the verdict, and items found reworded."""
-    docs = table(spark, data_dir, "documents").select(F.col("doc_id").alias("key"), "text")
+    """Each document's words inside benchmark passages, the items they come from, the verdict, and items found reworded.
+
+    Documents without an id, or with the same one, are judged by their own texts.
+    """
+    docs = table(spark, data_dir, "documents").select(F.struct("doc_id", text_id(F.col("text")).alias("text_id")).alias("key"), "text")
     index = decontamination.build_index(docs)
     found = decontamination.contamination(index, table(spark, data_dir, "benchmark"))
     return found.select(
-        F.col("key").alias("doc_id"), "n_words", "n_hit",
+        F.col("key.doc_id"), "n_words", "n_hit",
         F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated",
         F.array_join("near_items", ",").alias("near_items"),
@@ -66,12 +70,17 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with its text after line deduplication, and how many lines went."""
-    docs = table(spark, data_dir, "documents").select(F.col("doc_id").alias("key"), "text")
+    """Every document with its text after line deduplication, and how many lines went.
+
+    Documents without an id come first, in an order that follows from their texts; equal ones count as one.
+    """
+    # a negative number made from the text stands for a missing id
+    key = F.coalesce("doc_id", F.xxhash64("text").bitwiseOR(F.lit(-2**63)))
+    docs = table(spark, data_dir, "documents").select("doc_id", key.alias("key"), "text")
     removed = line_dedup.repeated_lines(docs)
     return docs.join(removed, "key", "left").select(
-        F.col("key").alias("doc_id"),
-        F.coalesce(F.size("removed"), F.lit(0)).cast("long").alias("n_removed"),
+        "doc_id",
+        F.coalesce(F.size(F.array_distinct("removed")), F.lit(0)).cast("long").alias("n_removed"),
         line_dedup.without(F.col("text"), F.col("removed")).alias("text"),
     )
 
