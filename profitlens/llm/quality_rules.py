@@ -128,18 +128,19 @@ def merged(tables: DataFrame, group: tuple[str, ...] = GROUP) -> DataFrame:
     )
 
 
-def thresholds(summary: DataFrame, group: tuple[str, ...] = GROUP, spread: float = 6.0, least_texts: int = 50) -> DataFrame:
+def thresholds(summary: DataFrame, group: tuple[str, ...] = GROUP, spread: float = 4.0, least_texts: int = 50) -> DataFrame:
     """The range of usual values for each rule and group.
 
     The range reaches from the median to both sides by ``spread`` times the distance
-    between the median and the nearer of the two quartiles, and by the rule's least
-    distance at least: up to half of a group can be bad without widening its range.
+    between the median and the nearer of the 5th and 95th percentile, and by the rule's
+    least distance at least.  Bad texts tend to lie on one side of the median, so up to
+    half of a group can be bad on that side without widening its range.
     A group of fewer than ``least_texts`` texts gets the range of its language.
     """
     def ranges(table: DataFrame) -> list[Column]:
         def one(rule: Rule) -> Column:
             quantile = lambda p: F.kll_sketch_get_quantile_double(F.col(rule.measure), F.lit(p))
-            return let(F.struct(quantile(0.25).alias("low"), quantile(0.5).alias("mid"), quantile(0.75).alias("high")),
+            return let(F.struct(quantile(0.05).alias("low"), quantile(0.5).alias("mid"), quantile(0.95).alias("high")),
                        lambda q: let(F.greatest(F.lit(rule.least_distance), spread * F.least(q["mid"] - q["low"], q["high"] - q["mid"])),
                                      lambda d: F.struct((q["mid"] - d).alias("least"), (q["mid"] + d).alias("most")))).alias(rule.measure)
         return [F.struct(*map(one, RULES)).alias("usual"), "n_texts"]

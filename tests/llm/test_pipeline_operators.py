@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 from collections import Counter
@@ -57,6 +58,25 @@ def test_thresholds_follow_the_group(spark):
     assert [r.id for r in judged.where("not kept").collect()] == [200]
 
 
+def test_usual_range_widens_with_the_group(spark):
+    """Made-up words of one length in one source and of many lengths in another, judged as by exact quantiles."""
+    rng = random.Random(5)
+    text = lambda length: " ".join("".join(rng.choices("bdfgklmn", k=length)) for _ in range(30))
+    lengths = [("even", 6)] * 59 + [("even", 12)] + [("mixed", 2 + i % 11) for i in range(99)] + [("mixed", 60)]
+    docs = [(i, "en", source, text(n), float(n)) for i, (source, n) in enumerate(lengths)]
+    rows = quality_rules.measured(spark.createDataFrame(docs, "id int, lang string, source string, text string, length double"))
+    least = next(r.least_distance for r in quality_rules.RULES if r.measure == "chars_per_word")
+
+    def expected(source, length):
+        group = sorted(n for s, n in lengths if s == source)
+        low, mid, high = (group[math.ceil(p * len(group)) - 1] for p in (0.05, 0.5, 0.95))
+        return abs(length - mid) <= max(least, 4 * min(mid - low, high - mid))
+
+    got = quality_rules.judged(rows, quality_rules.thresholds(quality_rules.sketches(rows))).collect()
+    assert {r.id: r.kept for r in got} == {i: expected(source, n) for i, (source, n) in enumerate(lengths)}
+    assert [r.id for r in got if not r.kept] == [59, 159]
+
+
 def test_sketches_merge(docs):
     rows = quality_rules.measured(docs)
     whole = quality_rules.sketches(rows)
