@@ -10,10 +10,12 @@ small and fall back to a shuffle join when they are not.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from profitlens.functions.columns import div0, surrogate_key
+from profitlens.functions.columns import div0, surrogate_key, url_parameter
 from profitlens.operators.versions import latest_dimension
 from profitlens.plans.staging import report_day
 from profitlens.schemas import AD_ACTIONS, META_TARGETING, TIKTOK_TARGETING
@@ -203,3 +205,40 @@ def objective_efficiency_monthly(report_rows: DataFrame, meta_campaigns: DataFra
     return sums.select(
         "month_date", "platform", "objective", "campaigns", *measures,
         div0("spend", "conversions").alias("cost_per_conversion"), div0("conversion_value", "spend").alias("roas"))
+
+
+#: Channels by Meta's publisher platform and by the source tag of an order's landing URL.
+META_CHANNELS = {"facebook": "FB Ads", "instagram": "Instagram Ads"}
+TAGGED_CHANNELS = {"fb": "FB Ads", "facebook": "FB Ads", "ig": "Instagram Ads", "instagram": "Instagram Ads", "tiktok": "TikTok Ads"}
+
+
+def _channel(value: Column, names: dict[str, str]) -> Column:
+    return F.element_at(F.create_map(*(F.lit(x) for pair in names.items() for x in pair)), F.lower(value))
+
+
+def channel_returns(current_meta: DataFrame, current_tiktok: DataFrame, staged: DataFrame) -> DataFrame:
+    """Per week (from Monday) and ad channel: spend, what the networks claim to have sold, and what tagged orders brought.
+
+    An order belongs to the channel that its ``utm_source`` tag names; orders without such
+    a tag are left out.  Report rows of other Meta platforms are ``Other Meta``.  A customer's first order is the
+    least by day and order id, so it needs no rank; guests count as one customer.
+    """
+    claimed = ["date_day", "channel", "spend", F.col("conversions").alias("claimed_orders"), F.col("conversion_value").alias("claimed_sales")]
+    meta = meta_report_rows(current_meta).withColumn("channel", F.coalesce(_channel(F.col("publisher_platform"), META_CHANNELS), F.lit("Other Meta")))
+    tiktok = current_tiktok.withColumn("date_day", report_day(F.col("stat_time_day"))).withColumn("channel", F.lit("TikTok Ads"))
+    sold = staged.select("customer_id", "order_id", F.col("order_date").alias("date_day"), "net_sales",
+                         _channel(url_parameter("landing_site", "utm_source"), TAGGED_CHANNELS).alias("channel"))
+    firsts = sold.groupBy("customer_id").agg(F.min(F.struct("date_day", "order_id", "channel")).alias("first")).select("first.date_day", "first.channel")
+    parts = [
+        meta.select(*claimed), tiktok.select(*claimed),
+        sold.select("date_day", "channel", F.lit(1).alias("orders"), "net_sales"),
+        firsts.withColumn("first_time_orders", F.lit(1)),
+    ]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).where("channel is not null")
+    total = lambda name, kind: F.coalesce(F.sum(name).cast(kind), F.lit(0).cast(kind)).alias(name)
+    return rows.groupBy(F.to_date(F.date_trunc("week", "date_day")).alias("week_start"), "channel").agg(
+        total("spend", "double"), total("claimed_orders", "bigint"), total("claimed_sales", "double"),
+        total("orders", "bigint"), total("net_sales", "double"), total("first_time_orders", "bigint"),
+    ).withColumns({
+        "claimed_roas": div0("claimed_sales", "spend"), "roas": div0("net_sales", "spend"), "nc_cpa": div0("spend", "first_time_orders"),
+    })

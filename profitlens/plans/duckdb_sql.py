@@ -1186,3 +1186,65 @@ STATEMENTS.update({
     "product_risk_rankings": PRODUCT_RISK_RANKINGS_SQL,
     "ad_campaigns_load": AD_CAMPAIGNS_LOAD_SQL,
 })
+
+_LANDED = " UNION ALL ".join(
+    f"SELECT '{name}' AS t, {key} AS k, CAST(timezone('UTC', loaded_at) AS DATE) AS d FROM {name}"
+    for name, key in {
+        **dict.fromkeys(("shop_orders", "shop_customers", "shop_products", "meta_campaigns", "meta_adsets", "meta_ads",
+                         "tiktok_campaigns", "tiktok_adgroups", "tiktok_ads"), "to_json([id])"),
+        "meta_insights": "to_json([ad_id, CAST(date_start AS VARCHAR), publisher_platform])",
+        "tiktok_reports": "to_json([ad_id, CAST(stat_time_day AS VARCHAR)])",
+    }.items())
+LOAD_AUDIT_SQL = f"""WITH landed AS ({_LANDED}),
+days AS (
+  SELECT t, CAST(unnest(generate_series(MIN(d), (SELECT MAX(d) FROM landed), INTERVAL 1 DAY)) AS DATE) AS d FROM landed GROUP BY t),
+keys AS (SELECT t, k, d, d = MIN(d) OVER (PARTITION BY t, k) AS is_new FROM (SELECT DISTINCT * FROM landed)),
+counts AS (
+  SELECT t, d, (SELECT COUNT(*) FROM landed l WHERE l.t = days.t AND l.d = days.d) AS n,
+         (SELECT COUNT(*) FROM keys k WHERE k.t = days.t AND k.d = days.d AND is_new) AS new_keys,
+         (SELECT COUNT(*) FROM keys k WHERE k.t = days.t AND k.d = days.d AND NOT is_new) AS known_keys
+  FROM days),
+usual AS (SELECT *, median(n) OVER (PARTITION BY t ORDER BY d ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING) AS usual_rows FROM counts)
+SELECT t AS table_name, d AS load_date, n AS landed_rows, new_keys, known_keys, usual_rows, COALESCE(n < usual_rows / 2, false) AS too_small
+FROM usual"""
+
+STOCKOUT_LOSSES_SQL = "WITH" + VELOCITY + """,
+empty AS (SELECT product_id, d, d - CAST(row_number() OVER (PARTITION BY product_id ORDER BY d) AS INTEGER) AS run FROM stock WHERE stock <= 0),
+outs AS (SELECT product_id, MIN(d) AS first_day, MAX(d) AS last_day, COUNT(*) AS days FROM empty GROUP BY product_id, run),
+units AS (
+  SELECT *, CAST(COALESCE((SELECT SUM(q) FROM sold s WHERE s.product_id = outs.product_id AND od BETWEEN first_day AND last_day), 0) AS BIGINT) AS units_sold,
+         COALESCE((SELECT SUM(q) FROM sold s WHERE s.product_id = outs.product_id AND od BETWEEN first_day - 30 AND first_day - 1), 0) AS before
+  FROM outs),
+prices AS (
+  SELECT id AS product_id, TRY_CAST(price AS DOUBLE) AS price FROM shop_products
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC, loaded_at DESC) = 1)
+SELECT product_id, first_day, last_day, days, units_sold, GREATEST(days * before / 30.0 - units_sold, 0) AS lost_units,
+       GREATEST(days * before / 30.0 - units_sold, 0) * price AS lost_sales
+FROM units LEFT JOIN prices USING (product_id)"""
+
+AD_CHANNEL_RETURNS_SQL = "WITH" + REPORT_ROWS + "," + RANKED_ORDERS + f""",
+rows AS (
+  SELECT date_day AS d, CASE WHEN platform = 'tiktok' THEN 'TikTok Ads' WHEN lower(publisher_platform) = 'facebook' THEN 'FB Ads'
+         WHEN lower(publisher_platform) = 'instagram' THEN 'Instagram Ads' ELSE 'Other Meta' END AS channel,
+         spend, conversions, conversion_value, 0 AS orders, 0 AS net_sales, 0 AS firsts
+  FROM report_rows
+  UNION ALL
+  SELECT order_date, CASE WHEN tag IN ('fb', 'facebook') THEN 'FB Ads' WHEN tag IN ('ig', 'instagram') THEN 'Instagram Ads' ELSE 'TikTok Ads' END,
+         0, 0, 0, 1, net_sales, CASE WHEN customer_order_rank = 1 THEN 1 ELSE 0 END
+  FROM (SELECT *, lower(regexp_extract(landing_site, '[?&]utm_source=([^&]*)', 1)) AS tag FROM ranked)
+  WHERE tag IN ('fb', 'facebook', 'ig', 'instagram', 'tiktok')
+),
+sums AS (
+  SELECT CAST(date_trunc('week', d) AS DATE) AS week_start, channel, COALESCE(SUM(spend), 0) AS spend,
+         CAST(COALESCE(SUM(conversions), 0) AS BIGINT) AS claimed_orders, COALESCE(SUM(conversion_value), 0) AS claimed_sales,
+         CAST(SUM(orders) AS BIGINT) AS orders, CAST(COALESCE(SUM(net_sales), 0) AS DOUBLE) AS net_sales, CAST(SUM(firsts) AS BIGINT) AS first_time_orders
+  FROM rows GROUP BY 1, 2
+)
+SELECT *, {_div0('claimed_sales', 'spend')} AS claimed_roas, {_div0('net_sales', 'spend')} AS roas, {_div0('spend', 'first_time_orders')} AS nc_cpa
+FROM sums"""
+
+STATEMENTS.update({
+    "load_audit": LOAD_AUDIT_SQL,
+    "stockout_losses": STOCKOUT_LOSSES_SQL,
+    "ad_channel_returns": AD_CHANNEL_RETURNS_SQL,
+})

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from profitlens.assumptions import FRESHNESS_AS_OF, HEALTH_WINDOW, STOCK_AS_OF, WEEK_WINDOW, YEAR_WINDOW
 from profitlens.operators import tables
-from profitlens.plans import ads, baskets, carts, checks, costs, customers, forecast, history, marts, orders, refresh, reports, staging, stock
+from profitlens.plans import ads, audit, baskets, carts, checks, costs, customers, forecast, history, marts, orders, refresh, reports, staging, stock
 from profitlens.plans.model import ShopModel
 from profitlens.session import pinned
 from profitlens.sources import catalog, ingest
@@ -235,6 +235,13 @@ def stock_cover(spark: SparkSession, data_dir: str, as_of=STOCK_AS_OF) -> DataFr
     )
 
 
+def stockout_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Past stock-outs per product with the units and sales they probably cost."""
+    m = ShopModel(spark, data_dir)
+    sold = pinned(m.daily_product_orders.select("product_id", "date_day", "units_sold"), "units-sold")
+    return stock.stockout_losses(sold, m.source.inventory_levels, m.current_products, m.a.stock_lookback_days)
+
+
 def product_risk_rankings(spark: SparkSession, data_dir: str, profit_sort: str = "desc", stock_sort: str = "desc") -> DataFrame:
     """Products ranked by profit and by days of stock left, with the risky ones flagged."""
     return reports.product_risk_rankings(
@@ -385,6 +392,12 @@ def objective_efficiency_monthly(spark: SparkSession, data_dir: str) -> DataFram
     return ads.objective_efficiency_monthly(m.ad_report_rows, m.source.meta_campaigns, m.source.tiktok_campaigns)
 
 
+def ad_channel_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly return of each ad channel by the shop's own orders, beside what the networks claim."""
+    m = ShopModel(spark, data_dir)
+    return ads.channel_returns(m.current_meta, m.current_tiktok, m.staged_orders)
+
+
 def meta_action_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per current Meta row and action type from the JSON action lists."""
     return ads.meta_action_metrics(ShopModel(spark, data_dir).current_meta)
@@ -525,6 +538,12 @@ def margin_logic_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.margin_logic_check(ShopModel(spark, data_dir).daily_kpis)
 
 
+def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and new keys landed per table and day, with missing and unusually small loads flagged."""
+    source = ShopModel(spark, data_dir).source
+    return audit.load_audit({name: (source.table(name), keys) for name, keys in audit.LANDED_KEYS.items()})
+
+
 def kpi_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 32 data checks over staged tables and marts with failures and warn/error flags."""
     return checks.kpi_quality_suite(ShopModel(spark, data_dir, pin="orders").suite_tables())
