@@ -52,10 +52,12 @@ def build_tree(counts: list[int]) -> list[int]:
     return tree
 
 
-def edited(text: str, sizes: list[int], tree: list[int], edits: list[tuple[int, int, str]], encode) -> tuple[str, list[int], list[int], int]:
+def edited(text: str, sizes: list[int], tree: list[int], edits: list[tuple[int, int, str]], encode, leaf_size: int = 128) -> tuple[str, list[int], list[int], int]:
     """The text after ``edits``, its leaf sizes and tree, and how many characters were encoded again.
 
-    Edits (start, end, new text) count characters of the old text and don't overlap.
+    Edits (start, end, new text) count characters of the old text and don't overlap.  What
+    grows beyond twice ``leaf_size`` is cut anew, so later edits there stay cheap; if it
+    needs more leaves than it had, the sums are built again from the counts of all leaves.
     """
     sizes, tree, width = list(sizes) or [0], list(tree), len(tree) // 2
     starts = [0]
@@ -75,6 +77,7 @@ def edited(text: str, sizes: list[int], tree: list[int], edits: list[tuple[int,
         else:
             spans.append([leaf, last, [(start, end, new)]])
     pieces, done, again = [], 0, 0
+    changed: list[tuple[int, int, list[tuple[int, int]]]] = []  # first leaf, last leaf, new sizes and counts
     for first, last, inside in spans:
         at, region = starts[first], []
         for start, end, new in inside:
@@ -83,13 +86,23 @@ def edited(text: str, sizes: list[int], tree: list[int], edits: list[tuple[int,
         region = "".join([*region, text[at:starts[last + 1]]])
         pieces += [text[done:starts[first]], region]
         done, again = starts[last + 1], again + len(region)
-        for i in range(first, last + 1):  # the first leaf takes over the others' text
-            sizes[i] = len(region) if i == first else 0
-            node = width + i
-            change = (len(encode(region)) if i == first else 0) - tree[node]
-            while node and change:
-                tree[node] += change
-                node //= 2
+        parts = leaves(region, leaf_size) if len(region) > 2 * leaf_size else [region]
+        changed.append((first, last, [(len(part), len(encode(part))) for part in parts]))
+    if any(len(new) > last - first + 1 for first, last, new in changed):
+        kept = list(zip(sizes, tree[width:]))
+        for first, last, new in reversed(changed):
+            kept[first:last + 1] = new
+        kept = [leaf for leaf in kept if leaf[0]]
+        sizes, tree = [size for size, _ in kept], build_tree([count for _, count in kept])
+    else:
+        for first, last, new in changed:
+            for i, (size, count) in enumerate(new + [(0, 0)] * (last - first + 1 - len(new)), first):
+                sizes[i] = size
+                node = width + i
+                change = count - tree[node]
+                while node and change:
+                    tree[node] += change
+                    node //= 2
     return "".join([*pieces, text[done:]]), sizes, tree, again
 
 
@@ -112,7 +125,7 @@ def counted(text: Column, ranks: bytes, leaf: int = 128) -> Column:
     return count(text)
 
 
-def recounted(text: Column, state: Column, edits: Column, ranks: bytes) -> Column:
+def recounted(text: Column, state: Column, edits: Column, ranks: bytes, leaf: int = 128) -> Column:
     """Apply ``edits`` (array of structs ``start``, ``end``, ``new``) to a text and its state.
 
     Gives a struct of the new ``text``, ``sizes`` and ``tree``, and ``encoded``: the
@@ -123,7 +136,7 @@ def recounted(text: Column, state: Column, edits: Column, ranks: bytes) -> Colum
         encode = _encoding(ranks).encode_ordinary
         for texts, states, changes in batches:
             rows = [
-                edited(t or "", s, tree, [(e["start"], e["end"], e["new"] or "") for e in (c if c is not None else ())], encode)
+                edited(t or "", s, tree, [(e["start"], e["end"], e["new"] or "") for e in (c if c is not None else ())], encode, leaf)
                 for t, s, tree, c in zip(texts, states["sizes"], states["tree"], changes)
             ]
             yield pd.DataFrame(rows, columns=["text", "sizes", "tree", "encoded"])
